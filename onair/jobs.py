@@ -9,8 +9,11 @@ what they stored or decided.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from onair.plans import conform, reports
+from onair.operators import graphs, sketches
+from onair.operators.dedupe import latest_delivery
+from onair.plans import airplay, checks, conform, reports
 from onair.session import ensure_utc
 from onair.sources.tables import RawTables
 
@@ -94,3 +97,183 @@ def conform_dailysongs(spark: SparkSession, folder: str) -> DataFrame:
 
 def normalise_artist_name(spark: SparkSession, folder: str) -> DataFrame:
     return conform.normalise_artist_name(_tables(spark, folder).artists)
+
+
+# ---------------------------------------------------------------- checks and guards
+
+def _all(spark: SparkSession, folder: str, names: list[str]) -> dict:
+    t = _tables(spark, folder)
+    return {n: t[n] for n in names}
+
+
+_CATALOGUE = ["artists", "genres", "albums", "songs", "employees", "artist_song", "genre_song",
+              "presenters", "shows", "show_presenter", "dailysongs"]
+
+
+def check_not_null(spark: SparkSession, folder: str) -> DataFrame:
+    return checks.not_null(_all(spark, folder, _CATALOGUE))
+
+
+def check_type_fit(spark: SparkSession, folder: str) -> DataFrame:
+    return checks.type_fit(_all(spark, folder, _CATALOGUE))
+
+
+def check_primary_key(spark: SparkSession, folder: str) -> DataFrame:
+    return checks.primary_key(_all(spark, folder, _CATALOGUE))
+
+
+def check_composite_key(spark: SparkSession, folder: str) -> DataFrame:
+    return checks.composite_key(_all(spark, folder, _CATALOGUE))
+
+
+def check_unique_artist_name(spark: SparkSession, folder: str) -> DataFrame:
+    return checks.unique_artist_name(_tables(spark, folder).artists)
+
+
+def check_foreign_key(spark: SparkSession, folder: str) -> DataFrame:
+    return checks.foreign_key(_all(spark, folder, _CATALOGUE))
+
+
+def check_self_reference(spark: SparkSession, folder: str) -> DataFrame:
+    return checks.self_reference(_tables(spark, folder).artists)
+
+
+def check_date_range(spark: SparkSession, folder: str) -> DataFrame:
+    return checks.date_range(_all(spark, folder, _CATALOGUE))
+
+
+def check_time_range(spark: SparkSession, folder: str) -> DataFrame:
+    return checks.time_range(_all(spark, folder, _CATALOGUE))
+
+
+def check_numeric_range(spark: SparkSession, folder: str) -> DataFrame:
+    return checks.numeric_range(_all(spark, folder, _CATALOGUE))
+
+
+def check_allowed_values(spark: SparkSession, folder: str) -> DataFrame:
+    return checks.allowed_values(_tables(spark, folder).employees)
+
+
+def guard_play_interval(spark: SparkSession, folder: str) -> DataFrame:
+    return checks.play_interval(_tables(spark, folder).dailysongs)
+
+
+def guard_hire_date(spark: SparkSession, folder: str) -> DataFrame:
+    return checks.hire_date(_tables(spark, folder).employees)
+
+
+def guard_show_hours(spark: SparkSession, folder: str) -> DataFrame:
+    return checks.show_hours(_tables(spark, folder).shows)
+
+
+# ---------------------------------------------------------------- play-log analytics
+
+def dedupe_play_log(spark: SparkSession, folder: str) -> DataFrame:
+    return airplay.dedupe_play_log(_tables(spark, folder).dailysongs)
+
+
+def plays_per_song(spark: SparkSession, folder: str) -> DataFrame:
+    return airplay.plays_per_song(_tables(spark, folder).dailysongs)
+
+
+def top_songs_by_listeners(spark: SparkSession, folder: str) -> DataFrame:
+    t = _tables(spark, folder)
+    return airplay.top_songs_by_listeners(t.dailysongs, t.songs, k=10)
+
+
+def genre_airplay_share(spark: SparkSession, folder: str) -> DataFrame:
+    t = _tables(spark, folder)
+    return airplay.genre_airplay_share(t.dailysongs, t.genre_song, t.genres)
+
+
+def artist_airplay_ranking(spark: SparkSession, folder: str) -> DataFrame:
+    t = _tables(spark, folder)
+    return airplay.artist_airplay_ranking(t.dailysongs, t.artist_song, t.artists, n=3)
+
+
+def presenter_airtime(spark: SparkSession, folder: str) -> DataFrame:
+    t = _tables(spark, folder)
+    return airplay.presenter_airtime(t.dailysongs, t.show_presenter)
+
+
+def daily_show_airplay(spark: SparkSession, folder: str) -> DataFrame:
+    return airplay.daily_show_airplay(_tables(spark, folder).dailysongs)
+
+
+def show_listener_moving_average(spark: SparkSession, folder: str) -> DataFrame:
+    return airplay.show_listener_moving_average(_tables(spark, folder).dailysongs)
+
+
+def late_play_report(spark: SparkSession, folder: str) -> DataFrame:
+    return airplay.late_play_report(_tables(spark, folder).dailysongs, late_after=3600)
+
+
+def plays_outside_show_hours(spark: SparkSession, folder: str) -> DataFrame:
+    t = _tables(spark, folder)
+    return airplay.plays_outside_show_hours(t.dailysongs, t.shows)
+
+
+def overlapping_plays(spark: SparkSession, folder: str) -> DataFrame:
+    return airplay.overlapping_plays(_tables(spark, folder).dailysongs)
+
+
+def top_genres_per_month(spark: SparkSession, folder: str) -> DataFrame:
+    t = _tables(spark, folder)
+    return airplay.top_genres_per_month(t.dailysongs, t.genre_song, n=3)
+
+
+def play_listener_corrections(spark: SparkSession, folder: str) -> DataFrame:
+    return airplay.play_listener_corrections(_tables(spark, folder).dailysongs)
+
+
+def songs_never_played(spark: SparkSession, folder: str) -> DataFrame:
+    t = _tables(spark, folder)
+    return airplay.songs_never_played(t.songs, t.dailysongs)
+
+
+def artists_without_airplay(spark: SparkSession, folder: str) -> DataFrame:
+    t = _tables(spark, folder)
+    return airplay.artists_without_airplay(t.artists, t.artist_song, t.dailysongs)
+
+
+def roster_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    t = _tables(spark, folder)
+    return airplay.roster_coverage(t.shows, t.show_presenter)
+
+
+def salary_by_job_title(spark: SparkSession, folder: str) -> DataFrame:
+    return airplay.salary_by_job_title(_tables(spark, folder).employees)
+
+
+# ---------------------------------------------------------------- sketches and graphs
+
+def approx_distinct_songs_per_show(spark: SparkSession, folder: str) -> DataFrame:
+    plays = _tables(spark, folder).dailysongs.where(F.col("show_id").isNotNull())
+    return sketches.approx_distinct(plays, ["show_id"], "song_id", out="distinct_songs")
+
+
+def approx_listener_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    kept = latest_delivery(_tables(spark, folder).dailysongs).where(F.col("show_id").isNotNull())
+    out = sketches.approx_quantiles(kept, ["show_id"], "num_of_listeners", [0.5, 0.9], ["p50", "p90"])
+    return out.select("show_id", "n", F.col("p50").cast("int"), F.col("p90").cast("int"))
+
+
+def heavy_hitter_songs(spark: SparkSession, folder: str) -> DataFrame:
+    return sketches.heavy_hitters(_tables(spark, folder).dailysongs, "song_id", phi=0.01)
+
+
+def artist_collaboration_components(spark: SparkSession, folder: str) -> DataFrame:
+    credits = _tables(spark, folder).artist_song.select("song_id", "artist_id").distinct()
+    lead = credits.groupBy("song_id").agg(F.min("artist_id").alias("v"))
+    edges = credits.join(lead, "song_id").select(F.col("artist_id").alias("u"), "v")
+    comp = graphs.connected_components(credits.select(F.col("artist_id").alias("node")), edges)
+    sizes = comp.groupBy("component_id").agg(F.count(F.lit(1)).alias("component_size"))
+    return comp.join(sizes, "component_id").select(F.col("node").alias("artist_id"), "component_id",
+                                                   F.col("component_size").cast("long"))
+
+
+def favourite_cycles(spark: SparkSession, folder: str) -> DataFrame:
+    artists = _tables(spark, folder).artists
+    edges = artists.select(F.col("artist_id").alias("src"), F.col("favorit_artist").alias("dst"))
+    comp = graphs.strongly_connected_components(edges)
+    return comp.select(F.col("node").alias("artist_id"), "component_id", "component_size")
