@@ -13,8 +13,11 @@ from pyspark.sql import functions as F
 
 from onair.operators import graphs, sketches
 from onair.operators.dedupe import latest_delivery
-from onair.plans import airplay, checks, conform, reports
-from onair.session import ensure_utc
+from onair.operators.numbering import dense_number
+from onair.plans import airplay, audit, checks, conform, loads, reports
+from onair.session import ensure_utc, scratch_path
+from onair.sources.schemas import AUDITED, KEY, LOAD_ORDER
+from onair.sources.store import Store
 from onair.sources.tables import RawTables
 
 
@@ -277,3 +280,108 @@ def favourite_cycles(spark: SparkSession, folder: str) -> DataFrame:
     edges = artists.select(F.col("artist_id").alias("src"), F.col("favorit_artist").alias("dst"))
     comp = graphs.strongly_connected_components(edges)
     return comp.select(F.col("node").alias("artist_id"), "component_id", "component_size")
+
+
+# ---------------------------------------------------------------- loads and audits
+
+def _load_job(spark: SparkSession, folder: str, table: str) -> DataFrame:
+    """Load one raw batch into a fresh store whose parents hold the given tables, typed."""
+    t = _tables(spark, folder)
+    store = Store(spark, scratch_path(spark, f"load_{table}"))
+    parents = {p: conform.typed(p, t[p]) for p in loads.PARENTS[table]}
+    result = loads.load_batch(store, table, t[table], load_id=1, parents=parents, raise_on_reject=False)
+    return result.violations
+
+
+def load_artists(spark: SparkSession, folder: str) -> DataFrame:
+    return _load_job(spark, folder, "artists")
+
+
+def load_genres(spark: SparkSession, folder: str) -> DataFrame:
+    return _load_job(spark, folder, "genres")
+
+
+def load_albums(spark: SparkSession, folder: str) -> DataFrame:
+    return _load_job(spark, folder, "albums")
+
+
+def load_songs(spark: SparkSession, folder: str) -> DataFrame:
+    return _load_job(spark, folder, "songs")
+
+
+def load_employees(spark: SparkSession, folder: str) -> DataFrame:
+    return _load_job(spark, folder, "employees")
+
+
+def load_artist_song(spark: SparkSession, folder: str) -> DataFrame:
+    return _load_job(spark, folder, "artist_song")
+
+
+def load_genre_song(spark: SparkSession, folder: str) -> DataFrame:
+    return _load_job(spark, folder, "genre_song")
+
+
+def load_presenters(spark: SparkSession, folder: str) -> DataFrame:
+    return _load_job(spark, folder, "presenters")
+
+
+def load_shows(spark: SparkSession, folder: str) -> DataFrame:
+    return _load_job(spark, folder, "shows")
+
+
+def load_show_presenter(spark: SparkSession, folder: str) -> DataFrame:
+    return _load_job(spark, folder, "show_presenter")
+
+
+def load_dailysongs(spark: SparkSession, folder: str) -> DataFrame:
+    return _load_job(spark, folder, "dailysongs")
+
+
+def load_station_catalogue(spark: SparkSession, folder: str) -> DataFrame:
+    """Load all eleven tables parent-first into a fresh store; one outcome row per table."""
+    t = _tables(spark, folder)
+    store = Store(spark, scratch_path(spark, "catalogue"))
+    results = loads.load_catalogue(store, {n: t[n] for n in LOAD_ORDER})
+    rows = [(r.table, r.batch_rows, r.violation_rows, r.stored, r.batch_rows if r.stored else 0)
+            for r in results]
+    return spark.createDataFrame(
+        rows, "table_name string, batch_rows bigint, violations bigint, stored boolean, stored_rows bigint")
+
+
+def reject_batch(spark: SparkSession, folder: str) -> DataFrame:
+    """Violations per table and rule; a table listed here may not be stored."""
+    t = _tables(spark, folder)
+    return loads.reject_summary({n: t[n] for n in LOAD_ORDER})
+
+
+def _audit_job(spark: SparkSession, folder: str, table: str) -> DataFrame:
+    t = _tables(spark, folder)
+    store = Store(spark, scratch_path(spark, f"audit_{table}"))
+    audit_table = AUDITED[table]
+    rows = audit.audit_rows(t[table], KEY[table], f"{audit_table}_id", order=loads.INSERT_ORDER.get(table))
+    store.write(audit_table, rows, load_id=1)
+    return store.read(audit_table)
+
+
+def audit_plays(spark: SparkSession, folder: str) -> DataFrame:
+    return _audit_job(spark, folder, "dailysongs")
+
+
+def audit_songs(spark: SparkSession, folder: str) -> DataFrame:
+    return _audit_job(spark, folder, "songs")
+
+
+def audit_employees(spark: SparkSession, folder: str) -> DataFrame:
+    return _audit_job(spark, folder, "employees")
+
+
+def audit_shows(spark: SparkSession, folder: str) -> DataFrame:
+    return _audit_job(spark, folder, "shows")
+
+
+def auto_increment(spark: SparkSession, folder: str, last_key: int = 0) -> DataFrame:
+    """Dense new keys for every arriving play, continuing after ``last_key``, in arrival order."""
+    plays = _tables(spark, folder).dailysongs.select("daily_song_id", "received_at", "num_of_listeners")
+    order = [F.col(c).asc_nulls_first() for c in loads.INSERT_ORDER["dailysongs"]]
+    return (dense_number(plays, order, "new_id", start=last_key)
+            .select("new_id", "daily_song_id", "received_at"))
