@@ -14,11 +14,13 @@ from pyspark.sql import functions as F
 from onair.operators import graphs, sketches
 from onair.operators.dedupe import latest_delivery
 from onair.operators.numbering import dense_number
-from onair.plans import airplay, audit, checks, conform, loads, reports
+from onair.plans import airplay, audit, checks, conform, loads, reports, updates
 from onair.session import ensure_utc, scratch_path
 from onair.sources.schemas import AUDITED, KEY, LOAD_ORDER
 from onair.sources.store import Store
 from onair.sources.tables import RawTables
+from onair.streaming import airplay as stream_airplay
+from onair.streaming import hourly, ingest
 
 
 def _tables(spark: SparkSession, folder: str) -> RawTables:
@@ -385,3 +387,60 @@ def auto_increment(spark: SparkSession, folder: str, last_key: int = 0) -> DataF
     order = [F.col(c).asc_nulls_first() for c in loads.INSERT_ORDER["dailysongs"]]
     return (dense_number(plays, order, "new_id", start=last_key)
             .select("new_id", "daily_song_id", "received_at"))
+
+
+# ---------------------------------------------------------------- keyed updates
+
+def _salaried(employees: DataFrame) -> DataFrame:
+    return conform.employees(employees)
+
+
+def apply_row_updates(spark: SparkSession, folder: str) -> DataFrame:
+    """Apply the keyed updates in issue order; write the updated tables; one status per update."""
+    t = _tables(spark, folder)
+    statuses, new_artists, new_employees = updates.apply_updates(
+        t.row_updates, t.artists, _salaried(t.employees))
+    root = scratch_path(spark, "updated")
+    new_artists.write.parquet(f"{root}/artists")
+    new_employees.write.parquet(f"{root}/employees")
+    return statuses
+
+
+def update_salary_through_view(spark: SparkSession, folder: str) -> DataFrame:
+    """Apply salary changes through the salary view; the view afterwards, best paid first."""
+    t = _tables(spark, folder)
+    view = updates.salary_changes_through_view(t.row_updates, _salaried(t.employees))
+    employees = _salaried(t.employees)
+    changed = (employees.drop("monthly_salary")
+               .join(view.select("employee_id", "monthly_salary"), "employee_id")
+               .select(*employees.columns))
+    path = scratch_path(spark, "employees")
+    changed.write.parquet(path)
+    stored = spark.read.schema(employees.schema).parquet(path)
+    return (stored.select("employee_id", "first_name", "last_name", "monthly_salary")
+                  .orderBy(F.col("monthly_salary").desc_nulls_last(), F.col("employee_id").asc()))
+
+
+# ---------------------------------------------------------------- streams
+
+PLAY_FILES = "dailysongs.parquet"
+
+
+def stream_play_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Ingest the play folder as a stream; the stored plays after the whole stream."""
+    t = _tables(spark, folder)
+    store = ingest.ingest_plays(spark, folder, scratch_path(spark, "ingest"), t.songs, t.shows, glob=PLAY_FILES)
+    return store.read("dailysongs")
+
+
+def hourly_listeners_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Plays and listeners per hour of airing from the streamed play log."""
+    _tables(spark, folder)
+    return hourly.hourly_listeners(spark, folder, scratch_path(spark, "hourly"), glob=PLAY_FILES)
+
+
+def stream_airplay_by_country(spark: SparkSession, folder: str) -> DataFrame:
+    """The country airplay report kept current over the streamed play log."""
+    t = _tables(spark, folder)
+    return stream_airplay.airplay_by_country_stream(spark, folder, scratch_path(spark, "airplay"), t.songs,
+                                                    t.artist_song, t.artists, glob=PLAY_FILES)

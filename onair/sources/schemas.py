@@ -58,6 +58,12 @@ STORED = {
     "songs_audit": _schema(("songs_audit_id", L), ("song_id", L), ("who", S), ("when", TS)),
     "employees_audit": _schema(("employees_audit_id", L), ("employee_id", L), ("who", S), ("when", TS)),
     "shows_audit": _schema(("shows_audit_id", L), ("show_id", L), ("who", S), ("when", TS)),
+    # Streaming ingest: rejected play rows with the rules they broke, and play ids already seen.
+    "dailysongs_quarantine": T.StructType(list(RAW["dailysongs"].fields)
+                                          + [T.StructField("rules", T.ArrayType(S), True)]),
+    "seen_plays": _schema(("daily_song_id", L)),
+    "hourly_deltas": _schema(("hour_start", TS), ("plays", L), ("listeners", L)),
+    "country_deltas": _schema(("country", S), ("n", L), ("secs", I)),
 }
 
 # Key column of each table (the first column), and the audit table fed by inserts.
