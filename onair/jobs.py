@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from onair.operators import graphs, sketches
 from onair.operators.dedupe import latest_delivery
 from onair.operators.numbering import dense_number
-from onair.plans import airplay, audit, checks, conform, loads, reports, updates
+from onair.plans import airplay, audit, checks, conform, learning, loads, reports, updates
 from onair.session import ensure_utc, scratch_path
 from onair.sources.schemas import AUDITED, KEY, LOAD_ORDER
 from onair.sources.store import Store
@@ -444,3 +444,24 @@ def stream_airplay_by_country(spark: SparkSession, folder: str) -> DataFrame:
     t = _tables(spark, folder)
     return stream_airplay.airplay_by_country_stream(spark, folder, scratch_path(spark, "airplay"), t.songs,
                                                     t.artist_song, t.artists, glob=PLAY_FILES)
+
+
+# ---------------------------------------------------------------- learned suggestions
+
+def listener_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Audience predictions for plays from July 2023, learned from earlier plays; the model is stored."""
+    t = _tables(spark, folder)
+    return learning.listener_forecast(t.dailysongs, model_path=scratch_path(spark, "listener_model"))
+
+
+def untagged_song_genres(spark: SparkSession, folder: str) -> DataFrame:
+    """One suggested genre per untagged or held-out song; the model is stored."""
+    t = _tables(spark, folder)
+    return learning.untagged_song_genres(t.songs, t.genre_song, t.genres, t.artist_song, t.albums,
+                                         model_path=scratch_path(spark, "genre_model"))
+
+
+def relaxed_time_reading(spark: SparkSession, folder: str) -> DataFrame:
+    """Play times, durations, hours and dates read in every looser accepted form, beside the strict reading."""
+    t = _tables(spark, folder)
+    return conform.relaxed_readings({n: t[n] for n in ["dailysongs", "songs", "albums", "shows"]})

@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from onair.functions import read_flag, read_hms, read_play_time, read_salary, upper_name
+from onair.functions.relaxed import relaxed_seconds, relaxed_timestamp
+from onair.functions.timecodes import format_hms
 
 
 def artists(raw: DataFrame) -> DataFrame:
@@ -60,3 +62,37 @@ BY_TABLE = {
 
 def typed(table: str, raw: DataFrame) -> DataFrame:
     return BY_TABLE[table](raw)
+
+
+def relaxed_readings(tables: dict[str, DataFrame]) -> DataFrame:
+    """Every time-like text value with its strict and relaxed reading, as canonical text.
+
+    Columns: table_name, row_key, column_name, value, strict_reading,
+    relaxed_reading.  Durations and hours show as ``HH:MM:SS``; play times as
+    ``yyyy-MM-dd HH:mm:ss``; release dates (already dates) as ``yyyy-MM-dd``.
+    """
+    specs = [
+        ("dailysongs", "daily_song_id", "start_time", "ts"), ("dailysongs", "daily_song_id", "end_time", "ts"),
+        ("songs", "song_id", "duration", "dur"), ("albums", "album_id", "total_duration", "dur"),
+        ("shows", "show_id", "start_hour", "tod"), ("shows", "show_id", "end_hour", "tod"),
+        ("songs", "song_id", "release_date", "date"), ("albums", "album_id", "release_date", "date"),
+    ]
+    fmt = "yyyy-MM-dd HH:mm:ss"
+    parts = []
+    for table, key, col, kind in specs:
+        v = F.col(col)
+        if kind == "ts":
+            strict, relaxed = F.date_format(read_play_time(v), fmt), F.date_format(relaxed_timestamp(v), fmt)
+        elif kind == "date":
+            strict = relaxed = F.date_format(v, "yyyy-MM-dd")
+        else:
+            tod = kind == "tod"
+            strict, relaxed = format_hms(read_hms(v, time_of_day=tod)), format_hms(relaxed_seconds(v, tod))
+        parts.append(tables[table].where(v.isNotNull()).select(
+            F.lit(table).alias("table_name"), F.col(key).cast("long").alias("row_key"),
+            F.lit(col).alias("column_name"), v.cast("string").alias("value"),
+            strict.alias("strict_reading"), relaxed.alias("relaxed_reading")))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
