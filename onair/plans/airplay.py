@@ -75,11 +75,11 @@ def artist_airplay_ranking(plays: DataFrame, credits: DataFrame, artists: DataFr
                           .groupBy("artist_id").agg(F.sum("_plays").alias("plays")))
     country = artists.groupBy("artist_id").agg(F.min("country").alias("country"))
     rows = per_artist.join(country, "artist_id").withColumn("_k", fold("country"))
-    spelling = rows.groupBy("_k").agg(F.min("country").alias("_shown"))
-    w = Window.partitionBy("_k").orderBy(_c("plays").desc(), _c("artist_id").asc())
-    top = rows.withColumn("rank", F.row_number().over(w)).where(_c("rank") <= n)
-    return (top.join(spelling, "_k")
-               .select(_c("_shown").alias("country"), _c("rank").cast("int").alias("rank"), "artist_id",
+    group = Window.partitionBy("_k")
+    w = group.orderBy(_c("plays").desc(), _c("artist_id").asc())
+    top = (rows.withColumn("_shown", F.min("country").over(group))
+               .withColumn("rank", F.row_number().over(w)).where(_c("rank") <= n))
+    return (top.select(_c("_shown").alias("country"), _c("rank").cast("int").alias("rank"), "artist_id",
                        _c("plays").cast("long").alias("plays")))
 
 
