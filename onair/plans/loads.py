@@ -232,9 +232,10 @@ def show_presenter_violations(batch: DataFrame, stored: Mapping[str, DataFrame])
 
 
 def dailysongs_violations(batch: DataFrame, stored: Mapping[str, DataFrame]) -> DataFrame:
-    start = read_play_time("start_time")
-    end = read_play_time("end_time")
-    rows = row_violations(batch, [
+    timed = batch.select("daily_song_id", "start_time", "end_time", "num_of_listeners",
+                         read_play_time("start_time").alias("_start"), read_play_time("end_time").alias("_end"))
+    start, end = _c("_start"), _c("_end")
+    rows = row_violations(timed, [
         RowRule("start_time", "type_fit", _unreadable("start_time", start)),
         RowRule("end_time", "type_fit", _unreadable("end_time", end)),
         RowRule("num_of_listeners", "numeric_range", _c("num_of_listeners") <= 0),
@@ -302,7 +303,7 @@ def load_batch(store: Store, table: str, batch: DataFrame, load_id: int, who: st
     stored = {table: store.read(table)}
     for p in PARENTS[table]:
         stored[p] = parents[p] if parents and p in parents else store.read(p)
-    found = violations(table, batch, stored)
+    found = _write_rejects(store, table, violations(table, batch, stored), load_id)
     counts = count_by_rule(found)
     batch_rows = batch.count()
     if counts:
@@ -316,6 +317,19 @@ def load_batch(store: Store, table: str, batch: DataFrame, load_id: int, who: st
     return LoadResult(table, batch_rows, {}, spark.createDataFrame([], VIOLATION))
 
 
+def _write_rejects(store: Store, table: str, found: DataFrame, load_id: int) -> DataFrame:
+    """Store the violation rows of this load once; counts and callers read them back.
+
+    Evaluating the rules is the costly part of a load (scans, key
+    aggregations, anti joins), so it runs one time only.  An accepted batch
+    stores an empty partition.
+    """
+    name = f"{table}_rejects"
+    store.write(name, found, load_id)
+    return (store.read(name, with_load_id=True)
+                 .where(F.col("load_id") == F.lit(load_id)).drop("load_id"))
+
+
 def write_audit(store: Store, table: str, inserted: DataFrame, load_id: int, who: str | None,
                 at: _dt.datetime | None, order: list | None = None) -> None:
     """Append one audit row per inserted row, ids continuing after the largest stored audit id."""
