@@ -16,8 +16,13 @@ PLAY_KEY = "daily_song_id"
 _TIE_BREAK = ["song_id", "show_id", "start_time", "end_time"]
 
 
+def tie_break(df: DataFrame) -> list:
+    """Sort keys that separate deliveries of one play tied on time and audience."""
+    return [F.col(c).asc_nulls_first() for c in _TIE_BREAK if c in df.columns]
+
+
 def _keep_first(df: DataFrame, order: list) -> DataFrame:
-    rest = [F.col(c).asc_nulls_first() for c in _TIE_BREAK if c in df.columns]
+    rest = tie_break(df)
     w = Window.partitionBy(PLAY_KEY).orderBy(*order, *rest)
     return df.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1).drop("_rank")
 

@@ -15,11 +15,11 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from onair.functions import read_play_time
-from onair.operators.dedupe import first_arrival
+from onair.operators.dedupe import arrival_order, tie_break
 from onair.plans.audit import audit_rows, load_time, loading_user
 from onair.session import cut_lineage
 from onair.sources.store import Store
@@ -39,8 +39,7 @@ class PlayIngest:
 
     def _checked(self, batch: DataFrame) -> DataFrame:
         start, end = read_play_time("start_time"), read_play_time("end_time")
-        rows = (batch.withColumn("_row", F.monotonically_increasing_id())
-                     .withColumn("_start", start).withColumn("_end", end)
+        rows = (batch.withColumn("_start", start).withColumn("_end", end)
                      .join(self.song_ids, F.col("song_id") == F.col("_song"), "left")
                      .join(self.show_ids, F.col("show_id") == F.col("_show"), "left"))
         c = F.col
@@ -54,13 +53,26 @@ class PlayIngest:
         )
         return rows.withColumn("rules", F.array_distinct(F.filter(failing, lambda r: r.isNotNull())))
 
+    def _decided(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """Every row of the batch with ``_accepted``: its play id's first acceptable, unseen arrival.
+
+        One shuffle on the play id: rows that pass every rule and whose id no
+        earlier batch accepted rank first, in arrival order with a full
+        tie-break, so the choice is the same on any recomputation.
+        """
+        seen = (earlier(self.store, "dailysongs", batch_id)
+                .select("daily_song_id", F.lit(True).alias("_seen")).distinct())
+        checked = self._checked(batch).join(seen, "daily_song_id", "left")
+        candidate = (F.size("rules") == 0) & F.col("_seen").isNull()
+        w = Window.partitionBy("daily_song_id").orderBy(candidate.desc(), *arrival_order(), *tie_break(batch))
+        return (checked.withColumn("_candidate", candidate)
+                       .withColumn("_accepted", F.col("_candidate") & (F.row_number().over(w) == 1)))
+
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        checked = cut_lineage(self._checked(batch))
-        accepted_before = earlier(self.store, "dailysongs", batch_id).select("daily_song_id")
-        candidates = checked.where(F.size("rules") == 0).join(accepted_before, "daily_song_id", "left_anti")
-        accepted = cut_lineage(first_arrival(candidates))
-        rejected = (checked.join(accepted.select("_row"), "_row", "left_anti")
+        decided = cut_lineage(self._decided(batch, batch_id))
+        accepted = decided.where("_accepted")
+        rejected = (decided.where(~F.col("_accepted"))
                            .withColumn("rules", F.when(F.size("rules") == 0, F.array(F.lit("primary_key")))
                                                  .otherwise(F.col("rules"))))
         self.store.write("dailysongs", accepted.withColumn("start_time", F.col("_start"))
