@@ -231,6 +231,17 @@ def play_listener_corrections(spark: SparkSession, folder: str) -> DataFrame:
     return airplay.play_listener_corrections(_tables(spark, folder).dailysongs)
 
 
+def song_rotation_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Per song, the longest stretch between consecutive plays, to spot songs dropped from rotation."""
+    return airplay.song_rotation_gaps(_tables(spark, folder).dailysongs)
+
+
+def album_duration_mismatch(spark: SparkSession, folder: str) -> DataFrame:
+    """Albums whose stated length or track count differs from the songs that name them."""
+    t = _tables(spark, folder)
+    return checks.album_duration_mismatch(t.albums, t.songs)
+
+
 def songs_never_played(spark: SparkSession, folder: str) -> DataFrame:
     t = _tables(spark, folder)
     return airplay.songs_never_played(t.songs, t.dailysongs)

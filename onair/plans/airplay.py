@@ -247,3 +247,40 @@ def salary_by_job_title(employees: DataFrame) -> DataFrame:
                     _c("max_salary").cast("decimal(10,2)").alias("max_salary"),
                     _c("total_salary").cast("decimal(20,2)").alias("total_salary"),
                     F.when(_c("paid") > 0, avg).cast("decimal(14,2)").alias("avg_salary"))
+
+
+def song_rotation_gaps(plays: DataFrame, bucket_seconds: int = 3600) -> DataFrame:
+    """Per song: plays, first and last start, and the longest stretch between consecutive starts.
+
+    Columns: song_id, plays, first_play, last_play, longest_gap_seconds (NULL
+    for a single play) and gap_start, the start that opens the longest gap
+    (the earliest such start on ties).
+
+    Gaps are found in two levels so that no song's plays meet in one task:
+    consecutive starts inside each (song, time bucket) first, then one row per
+    bucket carries its first and last start, and the gaps across bucket
+    boundaries come from a window over a song's buckets, whose number is
+    bounded by the log's time span rather than by its volume.
+    """
+    kept = (_kept_with_start(plays).where(_c("song_id").isNotNull() & _c("start_ts").isNotNull())
+            .select("song_id", F.unix_timestamp("start_ts").alias("t")))
+    kept = kept.withColumn("b", F.floor(_c("t") / bucket_seconds))
+    inner_w = Window.partitionBy("song_id", "b").orderBy("t")
+    inner = kept.withColumn("_prev", F.lag("t").over(inner_w))
+    gap = F.struct((_c("t") - _c("_prev")).alias("g"), (-_c("_prev")).alias("neg_start"))
+    per_bucket = (inner.groupBy("song_id", "b")
+                       .agg(F.count(F.lit(1)).alias("n"), F.min("t").alias("lo"), F.max("t").alias("hi"),
+                            F.max(F.when(_c("_prev").isNotNull(), gap)).alias("inner_gap")))
+    across_w = Window.partitionBy("song_id").orderBy("b")
+    boundary = F.struct((_c("lo") - F.lag("hi").over(across_w)).alias("g"),
+                        (-F.lag("hi").over(across_w)).alias("neg_start"))
+    with_boundary = per_bucket.withColumn("_edge", F.when(F.lag("hi").over(across_w).isNotNull(), boundary))
+    best = F.greatest("inner_gap", "_edge")
+    per_song = (with_boundary.groupBy("song_id")
+                             .agg(F.sum("n").alias("plays"), F.min("lo").alias("lo"), F.max("hi").alias("hi"),
+                                  F.max(best).alias("_best")))
+    return per_song.select(
+        "song_id", _c("plays").cast("long").alias("plays"),
+        F.timestamp_seconds("lo").alias("first_play"), F.timestamp_seconds("hi").alias("last_play"),
+        _c("_best.g").cast("long").alias("longest_gap_seconds"),
+        F.timestamp_seconds(-_c("_best.neg_start")).alias("gap_start"))

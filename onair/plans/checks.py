@@ -236,3 +236,30 @@ def show_hours(shows: DataFrame) -> DataFrame:
     return (shows.select("show_id", read_hms("start_hour", time_of_day=True).alias("start_seconds"),
                          read_hms("end_hour", time_of_day=True).alias("end_seconds"))
                  .where(_c("start_seconds") >= _c("end_seconds")))
+
+
+def album_duration_mismatch(albums: DataFrame, songs: DataFrame) -> DataFrame:
+    """Albums whose stated length or track count differs from the songs that name them.
+
+    Nothing in the rules ties an album's ``total_duration`` and
+    ``num_of_songs`` to its songs, so this is a report, not a load rule.
+    Songs are summed per album first (unreadable durations are left out of
+    the sum and counted apart), then joined to the albums; a NULL on one side
+    and a value on the other counts as a difference.
+    """
+    per_album = (songs.where(_c("album_id").isNotNull())
+                      .select("album_id", read_hms("duration").alias("_secs"))
+                      .groupBy("album_id")
+                      .agg(F.count(F.lit(1)).alias("songs_found"),
+                           F.sum("_secs").alias("songs_seconds"),
+                           F.count(F.when(_c("_secs").isNull(), 1)).alias("unreadable_songs")))
+    stated = albums.select("album_id", read_hms("total_duration").alias("total_seconds"),
+                           _c("num_of_songs").cast("long").alias("num_of_songs"))
+    joined = stated.join(per_album, "album_id", "left").select(
+        "album_id", "total_seconds", _c("songs_seconds").cast("long").alias("songs_seconds"),
+        "num_of_songs", F.coalesce("songs_found", F.lit(0)).cast("long").alias("songs_found"),
+        F.coalesce("unreadable_songs", F.lit(0)).cast("long").alias("unreadable_songs"))
+    differs = (~_c("total_seconds").cast("long").eqNullSafe(_c("songs_seconds"))
+               | ~_c("num_of_songs").eqNullSafe(_c("songs_found")))
+    return joined.where(differs).select("album_id", _c("total_seconds").cast("long").alias("total_seconds"),
+                                        "songs_seconds", "num_of_songs", "songs_found", "unreadable_songs")
