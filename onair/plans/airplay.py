@@ -149,28 +149,42 @@ def plays_outside_show_hours(plays: DataFrame, shows: DataFrame) -> DataFrame:
 def overlapping_plays(plays: DataFrame, bucket_seconds: int = 180) -> DataFrame:
     """Pairs of plays in the same show whose air times overlap (touching ends do not).
 
-    An interval join on (show, time bucket): each play is listed in every
-    bucket it covers, and a pair is reported only in the bucket holding the
-    later start, which both plays cover, so each pair appears exactly once.
-    Candidates per bucket stay near the plays actually airing together.
+    An interval join on (show, level, time bucket).  Level l has buckets of
+    ``bucket_seconds * 2**l``; a play's own level is the smallest whose bucket
+    is at least as long as the play, so it covers at most two buckets there.
+    Each play is also listed, in at most two buckets, at every coarser level
+    that some play of the data owns.  A pair is found at the own level of its
+    longer play, in the one bucket holding the later start, which both cover;
+    so each pair appears once, rows per play grow with the number of levels
+    present (a handful), never with the play's length, and a bucket's
+    candidates stay near the plays actually airing together.
     """
     kept = (_kept_with_start(plays).withColumn("end_ts", read_play_time("end_time"))
             .where(_c("show_id").isNotNull() & _c("start_ts").isNotNull() & _c("end_ts").isNotNull()
                    & (_c("start_ts") < _c("end_ts"))))
     s = F.unix_timestamp("start_ts")
     e = F.unix_timestamp("end_ts")
-    spans = kept.select("show_id", "daily_song_id", s.alias("s"), e.alias("e"),
-                        F.explode(F.sequence(F.floor(s / bucket_seconds), F.floor((e - 1) / bucket_seconds)))
-                        .alias("b"))
-    a = spans.select("show_id", "b", _c("daily_song_id").alias("first_id"), _c("s").alias("s1"),
-                     _c("e").alias("e1"))
-    o = spans.select("show_id", "b", _c("daily_song_id").alias("second_id"), _c("s").alias("s2"),
-                     _c("e").alias("e2"))
+    own = F.greatest(F.lit(0), F.ceil(F.log2((e - s) / F.lit(float(bucket_seconds))))).cast("int")
+    spans = kept.select("show_id", "daily_song_id", s.alias("s"), e.alias("e"), own.alias("own"))
+    levels = spans.select(_c("own").alias("level")).distinct()
+    width = F.lit(bucket_seconds).cast("long") * F.expr("shiftleft(CAST(1 AS BIGINT), level)")
+
+    def listed(df: DataFrame) -> DataFrame:
+        return df.select("*", F.explode(F.array_distinct(F.array(
+            F.floor(_c("s") / width), F.floor((_c("e") - 1) / width)))).alias("b"))
+
+    longer = listed(spans.withColumn("level", _c("own")))
+    shorter = listed(spans.join(levels, _c("level") >= _c("own")))
+    a = longer.select("show_id", "level", "b", _c("daily_song_id").alias("id1"), _c("s").alias("s1"),
+                      _c("e").alias("e1"), _c("own").alias("own1"))
+    o = shorter.select("show_id", "level", "b", _c("daily_song_id").alias("id2"), _c("s").alias("s2"),
+                       _c("e").alias("e2"), _c("own").alias("own2"))
     later = F.greatest("s1", "s2")
-    return (a.join(o, ["show_id", "b"])
-             .where((_c("first_id") < _c("second_id")) & (_c("s1") < _c("e2")) & (_c("s2") < _c("e1"))
-                    & (F.floor(later / bucket_seconds) == _c("b")))
-             .select("show_id", "first_id", "second_id",
+    once = (_c("own2") < _c("own1")) | ((_c("own2") == _c("own1")) & (_c("id1") < _c("id2")))
+    return (a.join(o, ["show_id", "level", "b"])
+             .where(once & (_c("s1") < _c("e2")) & (_c("s2") < _c("e1"))
+                    & (F.floor(later / width) == _c("b")))
+             .select("show_id", F.least("id1", "id2").alias("first_id"), F.greatest("id1", "id2").alias("second_id"),
                      (F.least("e1", "e2") - later).cast("long").alias("overlap_seconds")))
 
 
