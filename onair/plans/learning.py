@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from onair.functions import read_play_time, upper_name
 from onair.operators.dedupe import latest_delivery
+from onair.session import cut_lineage
 
 TEST_FROM = "2023-07-01"
 VALID_FROM = "2023-06-01"
@@ -88,27 +89,45 @@ def fit_listener_model(train: DataFrame, grouping: list[str], shrinkage: int) ->
     return ListenerModel(grouping, shrinkage, float(overall), groups)
 
 
-def _abs_log_error(scored: DataFrame) -> Column:
-    return F.avg(F.abs(F.log("predicted") - _log_y()))
-
-
 def select_listener_model(train: DataFrame) -> ListenerModel:
-    """Pick grouping and shrinkage on the last month of training, then refit on all of it."""
+    """Pick grouping and shrinkage on the last month of training, then refit on all of it.
+
+    Every candidate is scored in one pass: the validation rows are left
+    joined once to each grouping's medians (tables with one row per group),
+    and one aggregation averages the errors of all (grouping, shrinkage)
+    pairs, so a single row of scores reaches the driver.
+    """
     early = train.where(_c("start_ts") < F.lit(VALID_FROM).cast("timestamp"))
     valid = train.where(_c("start_ts") >= F.lit(VALID_FROM).cast("timestamp"))
+    overall = early.agg(F.percentile_approx(_log_y(), 0.5, 10000)).first()[0]
+    if overall is None:
+        return fit_listener_model(train, [], 0)
+    base = F.lit(float(overall))
+    scored = valid.select(*{c for g in GROUPINGS for c in g}, _log_y().alias("_y"))
+    candidates = [([], 0, base)]
+    for i, grouping in enumerate(g for g in GROUPINGS if g):
+        groups = (early.groupBy(*grouping)
+                       .agg(F.percentile_approx(_log_y(), 0.5, 10000).alias(f"_m{i}"),
+                            F.count(F.lit(1)).cast("double").alias(f"_n{i}")))
+        scored = scored.join(groups, grouping, "left")
+        n = F.coalesce(_c(f"_n{i}"), F.lit(0.0))
+        for k in SHRINKAGE:
+            kk = F.lit(float(k))
+            shrunk = (n * F.coalesce(_c(f"_m{i}"), base) + kk * base) / F.greatest(n + kk, F.lit(1.0))
+            candidates.append((grouping, k, F.when(n > 0, shrunk).otherwise(base)))
+    errors = scored.agg(*[F.avg(F.abs(pred - _c("_y"))).alias(f"_e{j}")
+                          for j, (_, _, pred) in enumerate(candidates)]).first()
     scores = []
-    for grouping in GROUPINGS:
-        for k in (SHRINKAGE if grouping else [0]):
-            model = fit_listener_model(early, grouping, k)
-            err = model.predict(valid).agg(_abs_log_error(valid)).first()[0]
-            scores.append((float("inf") if err is None else err, len(grouping), k, grouping))
+    for j, (grouping, k, _) in enumerate(candidates):
+        err = errors[f"_e{j}"]
+        scores.append((float("inf") if err is None else err, len(grouping), k, grouping))
     best = min(scores, key=lambda s: (s[0], s[1], s[2]))
     return fit_listener_model(train, best[3], best[2])
 
 
 def listener_forecast(plays: DataFrame, model_path: str | None = None) -> DataFrame:
     """Predicted audience for every test play (starts from ``TEST_FROM``), trained on earlier plays."""
-    rows = forecast_rows(plays)
+    rows = cut_lineage(forecast_rows(plays))
     cut = F.lit(TEST_FROM).cast("timestamp")
     train = rows.where((_c("start_ts") < cut) & (_c("num_of_listeners") > 0))
     test = rows.where((_c("start_ts") >= cut) & (_c("num_of_listeners") > 0)).drop("num_of_listeners")
@@ -204,10 +223,46 @@ def fit_genre_model(labels: DataFrame, features: DataFrame, genres: DataFrame,
     return GenreModel(smoothing, priors, counts)
 
 
-def _hit_rate(suggested: DataFrame, labels: DataFrame) -> float:
-    hits = suggested.join(labels, ["song_id", "genre_id"], "left_semi").count()
-    total = suggested.count()
-    return hits / total if total else 0.0
+def validation_hit_rates(model: GenreModel, check_songs: DataFrame, check_labels: DataFrame,
+                         features: DataFrame, smoothings: list[float | None]) -> dict[float | None, float]:
+    """Share of ``check_songs`` whose suggestion is among their labels, for every smoothing at once.
+
+    The fitted counts do not depend on the smoothing, so each candidate adds
+    one sum to the same evidence aggregation and one ``max_by`` to the same
+    per-song pick; a single row of hit counts reaches the driver.
+    """
+    p = model.priors
+    top = p.orderBy(_c("log_prior").desc(), _c("genre_id").asc()).limit(1).select(
+        _c("genre_id").alias("_top"), _c("log_prior").alias("_top_prior"))
+    feats = features.join(check_songs, "song_id", "left_semi")
+    nfeat = feats.groupBy("song_id").agg(F.count(F.lit(1)).alias("_f"))
+    base = (check_songs.join(nfeat, "song_id", "left").join(F.broadcast(top), how="left")
+                       .select("song_id", F.coalesce("_f", F.lit(0)).alias("_f"), "_top", "_top_prior"))
+    real = [a for a in smoothings if a is not None]
+    gains = [F.sum(F.log1p(_c("c") / (F.lit(float(a)) * F.exp("log_prior")))).alias(f"_g{i}")
+             for i, a in enumerate(real)]
+    evidence = (feats.join(model.counts, "feature").join(p, "genre_id")
+                     .groupBy("song_id", "genre_id").agg(F.first("log_prior").alias("log_prior"), *gains)
+                     .join(base.select("song_id", "_f"), "song_id"))
+    fallback = base.select("song_id", _c("_top").alias("genre_id"), "_f", _c("_top_prior").alias("log_prior"),
+                           *[F.lit(0.0).alias(f"_g{i}") for i in range(len(real))])
+    both = evidence.unionByName(fallback)
+    prior_score = (1 + _c("_f")) * _c("log_prior")
+    picks = both.groupBy("song_id").agg(
+        F.count(F.lit(1)).alias("_candidates"),
+        *[F.max_by("genre_id", F.struct(prior_score + _c(f"_g{i}"), -_c("genre_id"))).alias(f"_pick{i}")
+          for i in range(len(real))])
+    labels = check_labels.groupBy("song_id").agg(F.collect_set("genre_id").alias("_tags"))
+    scored = base.select("song_id", "_top").join(picks, "song_id", "left").join(labels, "song_id", "left")
+    hit = lambda col: F.sum(F.coalesce(F.array_contains("_tags", _c(col)), F.lit(False)).cast("int"))
+    row = scored.agg(F.count(F.lit(1)).alias("n"), hit("_top").alias("_h_prior"),
+                     *[hit(f"_pick{i}").alias(f"_h{i}") for i in range(len(real))]).first()
+    n = row["n"] or 0
+    rates: dict[float | None, float] = {}
+    for a in smoothings:
+        h = row["_h_prior"] if a is None else row[f"_h{real.index(a)}"]
+        rates[a] = (h or 0) / n if n else 0.0
+    return rates
 
 
 def untagged_song_genres(songs: DataFrame, tags: DataFrame, genres: DataFrame, credits: DataFrame,
@@ -218,18 +273,15 @@ def untagged_song_genres(songs: DataFrame, tags: DataFrame, genres: DataFrame, c
     tagged = valid_tags.join(catalogue, "song_id", "left_semi")
     held = _c("song_id") % 10 == 0
     train = tagged.where(~held)
-    features = song_features(songs, credits, albums)
+    features = cut_lineage(song_features(songs, credits, albums))
     # validation split of the training songs picks the smoothing
     inner = _c("song_id") % 10 == 5
     fit_part, check_part = train.where(~inner), train.where(inner)
     check_songs = check_part.select("song_id").distinct()
-    best = None
-    for smoothing in SMOOTHINGS:
-        model = fit_genre_model(fit_part, features, genres, smoothing)
-        rate = _hit_rate(model.suggest(check_songs, features), check_part)
-        if best is None or rate > best[0]:
-            best = (rate, smoothing)
-    model = fit_genre_model(train, features, genres, best[1])
+    rates = validation_hit_rates(fit_genre_model(fit_part, features, genres, None), check_songs, check_part,
+                                 features, SMOOTHINGS)
+    chosen = max(SMOOTHINGS, key=lambda a: (rates[a], -SMOOTHINGS.index(a)))
+    model = fit_genre_model(train, features, genres, chosen)
     if model_path:
         model.save(songs.sparkSession, model_path)
         model = GenreModel.load(songs.sparkSession, model_path)
