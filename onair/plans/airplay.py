@@ -164,9 +164,16 @@ def overlapping_plays(plays: DataFrame, bucket_seconds: int = 180) -> DataFrame:
                    & (_c("start_ts") < _c("end_ts"))))
     s = F.unix_timestamp("start_ts")
     e = F.unix_timestamp("end_ts")
-    own = F.greatest(F.lit(0), F.ceil(F.log2((e - s) / F.lit(float(bucket_seconds))))).cast("int")
-    spans = kept.select("show_id", "daily_song_id", s.alias("s"), e.alias("e"), own.alias("own"))
-    levels = spans.select(_c("own").alias("level")).distinct()
+
+    def own_level(start: Column, end: Column) -> Column:
+        return F.greatest(F.lit(0), F.ceil(F.log2((end - start) / F.lit(float(bucket_seconds))))).cast("int")
+
+    spans = kept.select("show_id", "daily_song_id", s.alias("s"), e.alias("e"), own_level(s, e).alias("own"))
+    # Levels owned by some raw play: a superset of the kept plays' levels (an extra level only
+    # lists plays where nothing matches), found by a plain scan without the dedupe shuffle.
+    # Durations below 2**63 seconds give at most 64 levels, so the table is safe to broadcast.
+    rs, re_ = F.unix_timestamp(read_play_time("start_time")), F.unix_timestamp(read_play_time("end_time"))
+    levels = F.broadcast(plays.where(rs < re_).select(own_level(rs, re_).alias("level")).distinct())
     width = F.lit(bucket_seconds).cast("long") * F.expr("shiftleft(CAST(1 AS BIGINT), level)")
 
     def listed(df: DataFrame) -> DataFrame:
