@@ -231,6 +231,12 @@ def play_listener_corrections(spark: SparkSession, folder: str) -> DataFrame:
     return airplay.play_listener_corrections(_tables(spark, folder).dailysongs)
 
 
+def presenter_double_bookings(spark: SparkSession, folder: str) -> DataFrame:
+    """Presenters rostered on one weekday to two shows whose hours overlap."""
+    t = _tables(spark, folder)
+    return airplay.presenter_double_bookings(t.shows, t.show_presenter)
+
+
 def song_rotation_gaps(spark: SparkSession, folder: str) -> DataFrame:
     """Per song, the longest stretch between consecutive plays, to spot songs dropped from rotation."""
     return airplay.song_rotation_gaps(_tables(spark, folder).dailysongs)

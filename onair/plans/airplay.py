@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from onair.functions import fold, read_hms, read_play_time, read_salary
 from onair.operators.dedupe import latest_delivery
+from onair.operators.intervals import overlapping_pairs, own_level
 
 
 def _c(name: str) -> Column:
@@ -149,50 +150,20 @@ def plays_outside_show_hours(plays: DataFrame, shows: DataFrame) -> DataFrame:
 def overlapping_plays(plays: DataFrame, bucket_seconds: int = 180) -> DataFrame:
     """Pairs of plays in the same show whose air times overlap (touching ends do not).
 
-    An interval join on (show, level, time bucket).  Level l has buckets of
-    ``bucket_seconds * 2**l``; a play's own level is the smallest whose bucket
-    is at least as long as the play, so it covers at most two buckets there.
-    Each play is also listed, in at most two buckets, at every coarser level
-    that some play of the data owns.  A pair is found at the own level of its
-    longer play, in the one bucket holding the later start, which both cover;
-    so each pair appears once, rows per play grow with the number of levels
-    present (a handful), never with the play's length, and a bucket's
-    candidates stay near the plays actually airing together.
+    An interval join on show and levelled time buckets (see
+    :mod:`onair.operators.intervals`), so a show holding a third of all plays
+    is still split into many small bucket groups.
     """
     kept = (_kept_with_start(plays).withColumn("end_ts", read_play_time("end_time"))
             .where(_c("show_id").isNotNull() & _c("start_ts").isNotNull() & _c("end_ts").isNotNull()
                    & (_c("start_ts") < _c("end_ts"))))
-    s = F.unix_timestamp("start_ts")
-    e = F.unix_timestamp("end_ts")
-
-    def own_level(start: Column, end: Column) -> Column:
-        return F.greatest(F.lit(0), F.ceil(F.log2((end - start) / F.lit(float(bucket_seconds))))).cast("int")
-
-    spans = kept.select("show_id", "daily_song_id", s.alias("s"), e.alias("e"), own_level(s, e).alias("own"))
+    spans = kept.select("show_id", "daily_song_id", F.unix_timestamp("start_ts").alias("s"),
+                        F.unix_timestamp("end_ts").alias("e"))
     # Levels owned by some raw play: a superset of the kept plays' levels (an extra level only
     # lists plays where nothing matches), found by a plain scan without the dedupe shuffle.
-    # Durations below 2**63 seconds give at most 64 levels, so the table is safe to broadcast.
     rs, re_ = F.unix_timestamp(read_play_time("start_time")), F.unix_timestamp(read_play_time("end_time"))
-    levels = F.broadcast(plays.where(rs < re_).select(own_level(rs, re_).alias("level")).distinct())
-    width = F.lit(bucket_seconds).cast("long") * F.expr("shiftleft(CAST(1 AS BIGINT), level)")
-
-    def listed(df: DataFrame) -> DataFrame:
-        return df.select("*", F.explode(F.array_distinct(F.array(
-            F.floor(_c("s") / width), F.floor((_c("e") - 1) / width)))).alias("b"))
-
-    longer = listed(spans.withColumn("level", _c("own")))
-    shorter = listed(spans.join(levels, _c("level") >= _c("own")))
-    a = longer.select("show_id", "level", "b", _c("daily_song_id").alias("id1"), _c("s").alias("s1"),
-                      _c("e").alias("e1"), _c("own").alias("own1"))
-    o = shorter.select("show_id", "level", "b", _c("daily_song_id").alias("id2"), _c("s").alias("s2"),
-                       _c("e").alias("e2"), _c("own").alias("own2"))
-    later = F.greatest("s1", "s2")
-    once = (_c("own2") < _c("own1")) | ((_c("own2") == _c("own1")) & (_c("id1") < _c("id2")))
-    return (a.join(o, ["show_id", "level", "b"])
-             .where(once & (_c("s1") < _c("e2")) & (_c("s2") < _c("e1"))
-                    & (F.floor(later / width) == _c("b")))
-             .select("show_id", F.least("id1", "id2").alias("first_id"), F.greatest("id1", "id2").alias("second_id"),
-                     (F.least("e1", "e2") - later).cast("long").alias("overlap_seconds")))
+    levels = plays.where(rs < re_).select(own_level(rs, re_, bucket_seconds).alias("level")).distinct()
+    return overlapping_pairs(spans, ["show_id"], "daily_song_id", bucket_seconds, levels)
 
 
 def top_genres_per_month(plays: DataFrame, tags: DataFrame, n: int = 3) -> DataFrame:
@@ -305,3 +276,25 @@ def song_rotation_gaps(plays: DataFrame, bucket_seconds: int = 3600) -> DataFram
         F.timestamp_seconds("lo").alias("first_play"), F.timestamp_seconds("hi").alias("last_play"),
         _c("_best.g").cast("long").alias("longest_gap_seconds"),
         F.timestamp_seconds(-_c("_best.neg_start")).alias("gap_start"))
+
+
+def presenter_double_bookings(shows: DataFrame, show_presenter: DataFrame, bucket_seconds: int = 3600) -> DataFrame:
+    """Presenters assigned on one weekday to two different shows whose hours overlap.
+
+    Columns: presenter_id, week_day, first_show_id, second_show_id (smaller
+    first), overlap_seconds.  Repeated assignment rows count once; shows
+    whose hours do not read or do not start before they end are left out.
+    The pairs come from the same levelled interval join as overlapping plays,
+    grouped by presenter and weekday.
+    """
+    hours = (shows.select("show_id", read_hms("start_hour", time_of_day=True).alias("s"),
+                          read_hms("end_hour", time_of_day=True).alias("e"))
+                  .where(_c("s") < _c("e")))
+    slots = (show_presenter.where(_c("presenter_id").isNotNull() & _c("week_day").isNotNull()
+                                  & _c("show_id").isNotNull())
+                           .select("presenter_id", "week_day", "show_id").distinct()
+                           .join(hours, "show_id"))
+    pairs = overlapping_pairs(slots, ["presenter_id", "week_day"], "show_id", bucket_seconds)
+    return pairs.select("presenter_id", _c("week_day").cast("int").alias("week_day"),
+                        _c("first_id").alias("first_show_id"), _c("second_id").alias("second_show_id"),
+                        "overlap_seconds")
