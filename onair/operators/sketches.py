@@ -7,8 +7,8 @@ is combined on each executor before anything is shuffled:
 * quantiles use Spark's Greenwald-Khanna sketch (``percentile_approx``),
   which returns values present in the data;
 * heavy hitters count exactly per item (a hash aggregate whose output has one
-  row per distinct item) and compare against the total from a scalar
-  subquery, so no row set is ever collected to the driver.
+  row per distinct item) and compare against the total row count, one number
+  fetched by its own small job; no row set is collected to the driver.
 """
 
 from __future__ import annotations
