@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from onair.functions import read_date_text, read_salary, too_long
 from onair.plans.loads import GENDER_CODES, MARITAL_CODES, code_not_allowed
+from onair.session import cut_lineage
 
 # Updatable columns of each table, with their key column.
 COLUMNS = {
@@ -168,7 +169,7 @@ def apply_updates(updates: DataFrame, artists: DataFrame, employees: DataFrame):
 
     ``employees.monthly_salary`` must already be read as decimal(10,2).
     """
-    statuses = update_statuses(updates, artists, employees)
+    statuses = cut_lineage(update_statuses(updates, artists, employees))
     return (statuses.select("update_id", "status"), _apply("artists", artists, statuses),
             _apply("employees", employees, statuses))
 
