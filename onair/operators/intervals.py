@@ -16,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from onair.session import cut_lineage
+
 
 def _c(name: str) -> Column:
     return F.col(name)
@@ -35,8 +37,10 @@ def overlapping_pairs(spans: DataFrame, group: list[str], id_col: str, bucket_se
     spans own; by default they are the spans' own levels.  Either way it has
     at most 64 rows (durations below 2**63 seconds), so it is broadcast.
     """
-    spans = spans.select(*group, _c(id_col).alias("_id"), "s", "e",
-                         own_level(_c("s"), _c("e"), bucket_seconds).alias("own"))
+    # Both sides of the self join read the spans: materialise them once, so whatever produced
+    # them (a dedupe shuffle of the play log, say) runs one time only.
+    spans = cut_lineage(spans.select(*group, _c(id_col).alias("_id"), "s", "e",
+                                     own_level(_c("s"), _c("e"), bucket_seconds).alias("own")))
     if levels is None:
         levels = spans.select(_c("own").alias("level")).distinct()
     width = F.lit(bucket_seconds).cast("long") * F.expr("shiftleft(CAST(1 AS BIGINT), level)")
