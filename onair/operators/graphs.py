@@ -15,6 +15,8 @@ lost executor recomputes one round, not the whole history.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -108,14 +110,51 @@ def _backward_from_roots(edges: DataFrame, colour: DataFrame) -> DataFrame:
         reached, size = nxt, n
 
 
+def functional_cycles(edges: DataFrame) -> DataFrame:
+    """Cycles of a graph in which no node has two out-edges, by pointer doubling.
+
+    ``edges`` (src, dst) must give each src one dst.  Then the components
+    with a cycle are exactly the cycles.  With n nodes that have an out-edge
+    and K = ceil(log2(n + 1)), jumping 2**K steps from any node whose path
+    does not end lands on a cycle, and every cycle node is such a landing
+    point, so K squaring rounds find all cycle nodes; K more rounds of
+    doubling take the smallest node over 2**K >= n steps around each cycle.
+    Rounds grow with log n, not with the longest chain.
+    """
+    succ = cut_lineage(edges.select(F.col("src").alias("node"), F.col("dst").alias("to")))
+    n = succ.count()
+    rounds = max(1, math.ceil(math.log2(n + 1)))
+    jump = succ
+    for _ in range(rounds):
+        nxt = jump.alias("a").join(jump.alias("b"), F.col("a.to") == F.col("b.node"))
+        jump = cut_lineage(nxt.select(F.col("a.node").alias("node"), F.col("b.to").alias("to")))
+    on_cycle = jump.select(F.col("to").alias("node")).distinct()
+    # state: node, to = 2**k steps ahead, low = smallest node within those steps
+    state = cut_lineage(succ.join(on_cycle, "node", "left_semi")
+                            .select("node", "to", F.least("node", "to").alias("low")))
+    for _ in range(rounds):
+        nxt = state.alias("a").join(state.alias("b"), F.col("a.to") == F.col("b.node"))
+        state = cut_lineage(nxt.select(F.col("a.node").alias("node"), F.col("b.to").alias("to"),
+                                       F.least("a.low", "b.low").alias("low")))
+    low = state.select("node", "low")
+    sizes = low.groupBy("low").agg(F.count(F.lit(1)).alias("component_size"))
+    return low.join(sizes, "low").select("node", F.col("low").alias("component_id"),
+                                         F.col("component_size").cast("long").alias("component_size"))
+
+
 def strongly_connected_components(edges: DataFrame) -> DataFrame:
     """``node``, ``component_id``, ``component_size`` of components that contain a cycle.
 
     A component qualifies with two or more nodes, or one node with an edge to
-    itself; nodes on no cycle are absent.
+    itself; nodes on no cycle are absent.  When no node has two out-edges
+    (one row's favourite per artist, say), :func:`functional_cycles` answers
+    in logarithmically many rounds; otherwise trimming and colouring run.
     """
     spark = edges.sparkSession
     e = cut_lineage(edges.select("src", "dst").where(F.col("dst").isNotNull()).distinct())
+    widest = e.groupBy("src").agg(F.count(F.lit(1)).alias("_out")).agg(F.max("_out")).first()[0]
+    if widest is not None and widest <= 1:
+        return functional_cycles(e)
     loops = e.where(F.col("src") == F.col("dst")).select(F.col("src").alias("node"))
     found = []
     while True:
