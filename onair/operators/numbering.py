@@ -29,9 +29,15 @@ def dense_number(df: DataFrame, order: list, id_col: str, start=0,
     """
     spark = df.sparkSession
     n = partitions or shuffle_partitions(spark)
-    ranged = (df.repartitionByRange(n, *order)
-                .sortWithinPartitions(*order)
-                .withColumn("_tag", F.monotonically_increasing_id()))
+    # A seeded random last key lets the range partitioner split rows that tie on the whole
+    # order (a key repeated over a third of the rows, say) across ranges; the checkpoint
+    # below fixes the resulting order, so a retry cannot renumber anything.
+    keyed = df.withColumn("_salt", F.rand(17))
+    full = [*order, F.col("_salt")]
+    ranged = (keyed.repartitionByRange(n, *full)
+                   .sortWithinPartitions(*full)
+                   .withColumn("_tag", F.monotonically_increasing_id())
+                   .drop("_salt"))
     ranged = cut_lineage(ranged)
     part = F.shiftright(F.col("_tag"), _POS_BITS)
     pos = F.col("_tag").bitwiseAND((1 << _POS_BITS) - 1)
