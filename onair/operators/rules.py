@@ -68,9 +68,9 @@ def rows_with_repeated_key(batch: DataFrame, keys: list[str], stored: DataFrame
     """The key of every batch row whose key repeats in the batch or is already stored.
 
     Batch and stored keys are counted together in one aggregation (combined
-    map-side, so a hot key costs one row per task before the shuffle); each
-    offending key is then repeated once per batch row holding it.  NULL keys
-    never match.
+    map-side, so a hot key costs one row per task before the shuffle); the
+    batch keys are then semi-joined to the offending keys, a join whose hot
+    keys AQE splits across tasks.  NULL keys never match.
     """
     mine = batch.select(*keys, F.lit(1).alias("_b"))
     if stored is not None:
@@ -80,8 +80,8 @@ def rows_with_repeated_key(batch: DataFrame, keys: list[str], stored: DataFrame
         no_null = no_null & F.col(k).isNotNull()
     counted = (mine.where(no_null)
                    .groupBy(*keys).agg(F.sum("_b").alias("_n"), F.count(F.lit(1)).alias("_all")))
-    bad = counted.where((F.col("_n") > 0) & (F.col("_all") > 1))
-    return bad.select(*keys, F.explode(F.array_repeat(F.lit(1), F.col("_n").cast("int"))).alias("_one")).drop("_one")
+    bad = counted.where((F.col("_n") > 0) & (F.col("_all") > 1)).select(*keys)
+    return batch.select(*keys).join(bad, keys, "left_semi")
 
 
 def missing_references(child: DataFrame, column: str, parent_keys: DataFrame, parent_column: str) -> DataFrame:
