@@ -11,11 +11,13 @@ Sub-packages:
 * ``functions``  -- column expressions: reading time codes, money and flags,
   upper-casing names and folding text for case- and accent-blind comparison.
 * ``operators``  -- reusable DataFrame operators: play-log de-duplication,
-  dense key numbering, rule primitives, graph components and sketches.
+  dense key numbering, rule primitives, append by name, the interval overlap
+  join, graph components and sketches.
 * ``sources``    -- declared schemas of the raw tables and a Parquet store.
 * ``plans``      -- the jobs' logic: conforming, checks, loads, audits,
   updates, reports, airplay analytics and learned suggestions.
-* ``streaming``  -- Structured Streaming ingest of the play log.
+* ``streaming``  -- Structured Streaming jobs over the play log: ingest,
+  hourly listeners and the country report.
 * ``jobs``       -- one entry point per job taking ``(spark, folder)``.
 """
 
