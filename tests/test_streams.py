@@ -55,3 +55,29 @@ def test_ingest_accepts_quarantines_and_resumes(spark):
     assert quarantined.count() == 2
     audit = sorted((r.dailysongs_audit_id, r.daily_song_id) for r in store.read("dailysongs_audit").collect())
     assert audit == [(1, 5), (2, 1), (3, 6)]
+
+
+def test_hourly_listeners_across_batches_and_restarts(spark):
+    from onair.streaming.hourly import hourly_listeners
+    spark.conf.set("spark.sql.session.timeZone", "UTC")
+    source = scratch_path(spark, "hourly-in")
+    root = scratch_path(spark, "hourly-store")
+    first = [
+        (1, 1, "2023-07-01 10:05:00", None, 7, 100, T0),
+        (2, 1, "2023-07-01 11:10", None, 7, 50, T0),
+        (2, 1, "2023-07-01 11:10", None, 7, 60, T0 + dt.timedelta(minutes=1)),   # re-delivery
+    ]
+    _plays(spark, first).write.mode("append").parquet(source)
+    hourly_listeners(spark, source, root)
+    later = [
+        (1, 1, "2023-07-01 10:05:00", None, 7, 500, T0 + dt.timedelta(hours=2)),  # re-delivery, later batch
+        (3, 1, "2023-06-30 09:30:00", None, 7, 7, T0 + dt.timedelta(hours=2)),    # a day late
+        (4, 1, "2023-07-01 10:59:59", None, 7, None, T0 + dt.timedelta(hours=2)),
+        (5, 1, "soon", None, 7, 9, T0 + dt.timedelta(hours=2)),                   # unreadable start
+    ]
+    _plays(spark, later).write.mode("append").parquet(source)
+    hourly_listeners(spark, source, root)
+    got = hourly_listeners(spark, source, root)   # a restart with nothing new
+    rows = sorted((r.hour_start, r.plays, r.listeners) for r in got.collect())
+    assert rows == [(dt.datetime(2023, 6, 30, 9), 1, 7), (dt.datetime(2023, 7, 1, 10), 2, 100),
+                    (dt.datetime(2023, 7, 1, 11), 1, 50)]
