@@ -81,3 +81,25 @@ def test_hourly_listeners_across_batches_and_restarts(spark):
     rows = sorted((r.hour_start, r.plays, r.listeners) for r in got.collect())
     assert rows == [(dt.datetime(2023, 6, 30, 9), 1, 7), (dt.datetime(2023, 7, 1, 10), 2, 100),
                     (dt.datetime(2023, 7, 1, 11), 1, 50)]
+
+
+def test_country_stream_does_not_depend_on_batches(spark):
+    from onair.sources.tables import RawTables
+    from onair.streaming.airplay import airplay_by_country_stream
+    from tests.conftest import folder
+    spark.conf.set("spark.sql.session.timeZone", "UTC")
+    t = RawTables(spark, folder("sf0.01"))
+    plays = t.dailysongs
+    mid = plays.select(F.percentile_approx(F.unix_timestamp("received_at"), 0.5)).first()[0]
+    early = plays.where(F.unix_timestamp("received_at") <= mid)
+    late = plays.where(F.unix_timestamp("received_at") > mid)
+
+    split_source, whole_source = scratch_path(spark, "country-split"), scratch_path(spark, "country-whole")
+    split_root, whole_root = scratch_path(spark, "country-split-store"), scratch_path(spark, "country-whole-store")
+    early.write.mode("append").parquet(split_source)
+    airplay_by_country_stream(spark, split_source, split_root, t.songs, t.artist_song, t.artists)
+    late.write.mode("append").parquet(split_source)
+    split = airplay_by_country_stream(spark, split_source, split_root, t.songs, t.artist_song, t.artists)
+    plays.write.mode("append").parquet(whole_source)
+    whole = airplay_by_country_stream(spark, whole_source, whole_root, t.songs, t.artist_song, t.artists)
+    assert [tuple(r) for r in split.collect()] == [tuple(r) for r in whole.collect()]
