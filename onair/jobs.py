@@ -231,6 +231,12 @@ def play_listener_corrections(spark: SparkSession, folder: str) -> DataFrame:
     return airplay.play_listener_corrections(_tables(spark, folder).dailysongs)
 
 
+def presenter_weekly_airtime(spark: SparkSession, folder: str) -> DataFrame:
+    """Scheduled seconds beside aired plays and seconds, per presenter and weekday."""
+    t = _tables(spark, folder)
+    return airplay.presenter_weekly_airtime(t.dailysongs, t.shows, t.show_presenter)
+
+
 def presenter_double_bookings(spark: SparkSession, folder: str) -> DataFrame:
     """Presenters rostered on one weekday to two shows whose hours overlap."""
     t = _tables(spark, folder)

@@ -84,19 +84,24 @@ def artist_airplay_ranking(plays: DataFrame, credits: DataFrame, artists: DataFr
                        _c("plays").cast("long").alias("plays")))
 
 
-def presenter_airtime(plays: DataFrame, show_presenter: DataFrame, first_day: int = 1) -> DataFrame:
-    """Plays and aired seconds per presenter rostered on the play's show that weekday.
-
-    ``first_day`` is the ``dayofweek`` number (1 Sunday .. 7 Saturday) of schedule day 1.
-    """
+def _aired_per_slot(plays: DataFrame, first_day: int) -> DataFrame:
+    """Plays and aired seconds per (show_id, week_day) of the readable start."""
     kept = (_kept_with_start(plays).where(_c("show_id").isNotNull() & _c("start_ts").isNotNull())
             .withColumn("end_ts", read_play_time("end_time")))
     secs = F.when(_c("end_ts") > _c("start_ts"),
                   F.unix_timestamp("end_ts") - F.unix_timestamp("start_ts")).otherwise(F.lit(0))
     week_day = ((F.dayofweek("start_ts") - first_day + 7) % 7 + 1).cast("int")
-    per_slot = (kept.select("show_id", week_day.alias("week_day"), secs.alias("_secs"))
-                    .groupBy("show_id", "week_day")
-                    .agg(F.count(F.lit(1)).alias("_plays"), F.sum("_secs").alias("_secs")))
+    return (kept.select("show_id", week_day.alias("week_day"), secs.alias("_secs"))
+                .groupBy("show_id", "week_day")
+                .agg(F.count(F.lit(1)).alias("_plays"), F.sum("_secs").alias("_secs")))
+
+
+def presenter_airtime(plays: DataFrame, show_presenter: DataFrame, first_day: int = 1) -> DataFrame:
+    """Plays and aired seconds per presenter rostered on the play's show that weekday.
+
+    ``first_day`` is the ``dayofweek`` number (1 Sunday .. 7 Saturday) of schedule day 1.
+    """
+    per_slot = _aired_per_slot(plays, first_day)
     roster = show_presenter.select("show_id", "week_day", "presenter_id").distinct()
     return (per_slot.join(roster, ["show_id", "week_day"])
                     .groupBy("presenter_id")
@@ -104,6 +109,34 @@ def presenter_airtime(plays: DataFrame, show_presenter: DataFrame, first_day: in
                          F.sum("_secs").cast("long").alias("airtime_seconds")))
 
 
+def presenter_weekly_airtime(plays: DataFrame, shows: DataFrame, show_presenter: DataFrame,
+                             first_day: int = 1) -> DataFrame:
+    """Scheduled and aired time per presenter and weekday, from the roster, show hours and plays.
+
+    One row per distinct (presenter_id, week_day) of the roster with week_day
+    1 to 7: shows, the distinct shows assigned; scheduled_seconds, the sum of
+    their hours (end minus start, shows whose hours read and start before they
+    end); plays and aired_seconds, the plays of those shows on that weekday as
+    in the presenter airtime report.  Plays are aggregated per show and
+    weekday before they meet the roster, so the log never joins row by row.
+    """
+    hours = (shows.select("show_id", read_hms("start_hour", time_of_day=True).alias("_s"),
+                          read_hms("end_hour", time_of_day=True).alias("_e"))
+                  .where(_c("_s") < _c("_e"))
+                  .groupBy("show_id").agg(F.max((_c("_e") - _c("_s"))).alias("_hours")))
+    roster = (show_presenter.where(_c("presenter_id").isNotNull() & _c("show_id").isNotNull()
+                                   & _c("week_day").between(1, 7))
+                            .select("presenter_id", _c("week_day").cast("int").alias("week_day"), "show_id")
+                            .distinct())
+    slots = (roster.join(hours, "show_id", "left")
+                   .join(_aired_per_slot(plays, first_day), ["show_id", "week_day"], "left"))
+    return (slots.groupBy("presenter_id", "week_day")
+                 .agg(F.count(F.lit(1)).alias("shows"),
+                      F.coalesce(F.sum("_hours"), F.lit(0)).cast("long").alias("scheduled_seconds"),
+                      F.coalesce(F.sum("_plays"), F.lit(0)).cast("long").alias("plays"),
+                      F.coalesce(F.sum("_secs"), F.lit(0)).cast("long").alias("aired_seconds")))
+
+
 def daily_show_airplay(plays: DataFrame) -> DataFrame:
     """Plays and audience per show (NULL a group) and day of the readable start."""
     kept = _kept_with_start(plays).where(_c("start_ts").isNotNull())
