@@ -9,6 +9,7 @@ two writes, and a crash between them is repaired by retrying the same load id.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -24,19 +25,14 @@ class Store:
     def path(self, table: str) -> str:
         return f"{self.root}/{table}"
 
-    def _exists(self, table: str) -> bool:
-        jvm = self.spark._jvm
-        conf = self.spark._jsc.hadoopConfiguration()
-        p = jvm.org.apache.hadoop.fs.Path(self.path(table))
-        fs = p.getFileSystem(conf)
-        return fs.exists(p)
-
     def read(self, table: str, with_load_id: bool = False) -> DataFrame:
         """The stored rows of ``table``; an empty frame when nothing was stored yet."""
         schema = T.StructType(list(STORED[table].fields) + [T.StructField("load_id", T.LongType())])
-        if self._exists(table):
+        try:
             df = self.spark.read.schema(schema).parquet(self.path(table))
-        else:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             df = self.spark.createDataFrame([], schema)
         return df if with_load_id else df.drop("load_id")
 
