@@ -231,6 +231,11 @@ def play_listener_corrections(spark: SparkSession, folder: str) -> DataFrame:
     return airplay.play_listener_corrections(_tables(spark, folder).dailysongs)
 
 
+def listener_share_by_hour(spark: SparkSession, folder: str) -> DataFrame:
+    """Each clock hour's share of a show's listeners on that day."""
+    return airplay.listener_share_by_hour(_tables(spark, folder).dailysongs)
+
+
 def presenter_weekly_airtime(spark: SparkSession, folder: str) -> DataFrame:
     """Scheduled seconds beside aired plays and seconds, per presenter and weekday."""
     t = _tables(spark, folder)

@@ -331,3 +331,22 @@ def presenter_double_bookings(shows: DataFrame, show_presenter: DataFrame, bucke
     return pairs.select("presenter_id", _c("week_day").cast("int").alias("week_day"),
                         _c("first_id").alias("first_show_id"), _c("second_id").alias("second_show_id"),
                         "overlap_seconds")
+
+
+def listener_share_by_hour(plays: DataFrame) -> DataFrame:
+    """Each clock hour's share of a show's listeners on that day, to compare slots.
+
+    Over the deduplicated log with a readable start and a non-NULL show:
+    show_id, play_date, hour (0-23), plays, listeners (NULL audiences count
+    0), day_listeners, and share = listeners / day_listeners (NULL when the
+    day has no listeners).  Plays are aggregated to (show, day, hour) first,
+    so the day window sees at most 24 rows per show and day.
+    """
+    kept = _kept_with_start(plays).where(_c("show_id").isNotNull() & _c("start_ts").isNotNull())
+    hourly = (kept.groupBy("show_id", F.to_date("start_ts").alias("play_date"), F.hour("start_ts").alias("hour"))
+                  .agg(F.count(F.lit(1)).cast("long").alias("plays"),
+                       F.coalesce(F.sum("num_of_listeners"), F.lit(0)).cast("long").alias("listeners")))
+    day = Window.partitionBy("show_id", "play_date")
+    with_day = hourly.withColumn("day_listeners", F.sum("listeners").over(day).cast("long"))
+    return with_day.withColumn("share", F.when(_c("day_listeners") > 0,
+                                               _c("listeners") / _c("day_listeners")).cast("double"))
