@@ -231,6 +231,11 @@ def play_listener_corrections(spark: SparkSession, folder: str) -> DataFrame:
     return airplay.play_listener_corrections(_tables(spark, folder).dailysongs)
 
 
+def song_listener_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Week-on-week change in each song's average audience."""
+    return airplay.song_listener_trend(_tables(spark, folder).dailysongs)
+
+
 def listener_share_by_hour(spark: SparkSession, folder: str) -> DataFrame:
     """Each clock hour's share of a show's listeners on that day."""
     return airplay.listener_share_by_hour(_tables(spark, folder).dailysongs)

@@ -350,3 +350,24 @@ def listener_share_by_hour(plays: DataFrame) -> DataFrame:
     with_day = hourly.withColumn("day_listeners", F.sum("listeners").over(day).cast("long"))
     return with_day.withColumn("share", F.when(_c("day_listeners") > 0,
                                                _c("listeners") / _c("day_listeners")).cast("double"))
+
+
+def song_listener_trend(plays: DataFrame) -> DataFrame:
+    """Week-on-week change in each song's average audience, to find rising and falling songs.
+
+    Over the deduplicated log with a readable start: one row per song and
+    calendar week (starting Monday) with a play: song_id, week_start, plays,
+    avg_listeners (mean of non-NULL audiences), prev_avg_listeners (the
+    preceding calendar week's mean, NULL when the song had no play then) and
+    change = avg_listeners - prev_avg_listeners.  Aggregating per song and
+    week first leaves the window at most one row per week of the log's span.
+    """
+    kept = _kept_with_start(plays).where(_c("song_id").isNotNull() & _c("start_ts").isNotNull())
+    weekly = (kept.groupBy("song_id", F.to_date(F.date_trunc("week", "start_ts")).alias("week_start"))
+                  .agg(F.count(F.lit(1)).cast("long").alias("plays"),
+                       F.avg("num_of_listeners").cast("double").alias("avg_listeners")))
+    w = Window.partitionBy("song_id").orderBy("week_start")
+    prev_week = F.lag("week_start").over(w)
+    prev_avg = F.when(prev_week == F.date_sub("week_start", 7), F.lag("avg_listeners").over(w))
+    return (weekly.withColumn("prev_avg_listeners", prev_avg)
+                  .withColumn("change", _c("avg_listeners") - _c("prev_avg_listeners")))
