@@ -54,3 +54,18 @@ def test_gaps_match_brute_force(spark, bucket):
     got = {r.song_id: (r.plays, r.first_play, r.last_play, r.longest_gap_seconds, r.gap_start)
            for r in song_rotation_gaps(df, bucket_seconds=bucket).collect()}
     assert got == _brute(rows)
+
+
+@pytest.mark.parametrize("where", ["sf0.01", "odd"])
+def test_hourly_shares_sum_to_one(spark, where):
+    from pyspark.sql import functions as F
+
+    from onair import jobs
+    from tests.conftest import folder
+    shares = jobs.listener_share_by_hour(spark, folder(where))
+    days = (shares.groupBy("show_id", "play_date")
+                  .agg(F.sum("share").alias("total"), F.max("day_listeners").alias("day")))
+    off = days.where((F.col("day") > 0) & (F.abs(F.col("total") - 1.0) > 1e-9)).count()
+    empty = days.where((F.col("day") == 0) & F.col("total").isNotNull()).count()
+    assert off == 0 and empty == 0
+    assert shares.where((F.col("hour") < 0) | (F.col("hour") > 23)).count() == 0
