@@ -20,41 +20,43 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from onair.session import cut_lineage
-
-
-def _same(a: DataFrame, b: DataFrame) -> bool:
-    return a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
+from onair.session import cut_lineage, stored
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
-    both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
-    low = both.groupBy("u").agg(F.least(F.col("u"), F.min("v")).alias("m"))
+    both = stored(edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v"))), "both-ways")
+    low = stored(both.groupBy("u").agg(F.least(F.col("u"), F.min("v")).alias("m")), "lowest")
     return (both.join(low, "u").where(F.col("v") > F.col("u"))
                 .select(F.col("v").alias("u"), F.col("m").alias("v")).distinct())
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
-    oriented = edges.select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v"))
-    low = oriented.groupBy("u").agg(F.min("v").alias("m"))
+    oriented = stored(edges.select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")), "oriented")
+    low = stored(oriented.groupBy("u").agg(F.min("v").alias("m")), "lowest")
     moved = oriented.join(low, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
     return (moved.unionByName(low.select("u", F.col("m").alias("v")))
                  .where(F.col("u") != F.col("v")).distinct())
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 200) -> DataFrame:
-    """``node``, ``component_id`` (smallest node of its component) for undirected ``edges`` (u, v)."""
-    e = cut_lineage(edges.where(F.col("u") != F.col("v"))
-                         .select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).distinct())
-    for _ in range(max_rounds):
-        nxt = cut_lineage(_small_star(_large_star(e)))
-        if _same(nxt, e):
-            break
-        e = nxt
-    else:
-        raise RuntimeError("connected components did not converge")
-    centre = e.groupBy(F.col("u").alias("node")).agg(F.min("v").alias("_c"))
-    return (nodes.select("node").distinct().join(centre, "node", "left")
+def _all_stars(edges: DataFrame) -> bool:
+    """Whether every ``u`` has one edge and no ``v`` is itself a ``u``."""
+    if not edges.groupBy("u").count().where("count > 1").isEmpty():
+        return False
+    return edges.join(edges.select(F.col("u").alias("v")), "v", "left_semi").isEmpty()
+
+
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """``node``, ``component_id`` (smallest node of its component) for undirected ``edges`` (u, v).
+
+    Rounds go on until each component is a star around its smallest node.
+    The minima that a round joins back are stored first, so the join can split
+    a node with very many neighbours over tasks.
+    """
+    e = stored(edges.where(F.col("u") != F.col("v"))
+                    .select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).distinct(), "edges")
+    while not _all_stars(e):
+        e = stored(_small_star(_large_star(e)), "edges")
+    return (nodes.select("node").distinct().join(e.withColumnsRenamed({"u": "node", "v": "_c"}), "node", "left")
                  .select("node", F.coalesce("_c", "node").alias("component_id")))
 
 
