@@ -3,16 +3,18 @@
 Where no token can cross from one chunk of a text into the next, a text's ids
 are its chunks' ids in order.  So each distinct chunk is segmented once by the
 tokenizer's own library, and the ids are joined back to the chunks' positions.
-A worker keeps its table over batches and starts a new one when it is full,
-which costs time but changes no result.
+A worker keeps its table over batches.  When the table is full, chunks that were
+not met again since it was last full go, which costs time but changes no result.
 """
 
 from __future__ import annotations
 
 import os
+from array import array
 from collections.abc import Callable
 from functools import lru_cache
 from pathlib import Path
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -20,43 +22,53 @@ import pyarrow.compute as pc
 
 from onair.llm.batches import filled, slices
 
-TABLE_CHUNKS = 400_000
+TABLE_CHUNKS = 500_000
 NO_IDS = b""
+#: Characters whose case and class need no context: ASCII without ' (contractions) and < (special tokens), Latin-1 letters.
+PLAIN = "^[!-&(-;=-~À-ÖØ-öø-ÿ]+$"
+PARTS = "([a-zß-öø-ÿ]+|[0-9]|[^a-z0-9ß-öø-ÿ]+)"
 
 
 class ChunkTable:
-    """Ids by distinct chunk; ``segment`` gives the ids of each chunk in a list of chunks."""
+    """Ids by distinct chunk; ``segment`` gives the little-endian 32-bit ids of each chunk in a list."""
 
-    def __init__(self, segment: Callable[[list[str]], list], most: int = TABLE_CHUNKS):
+    def __init__(self, segment: Callable[[list[str]], list[bytes]], most: int = TABLE_CHUNKS):
         self._segment = segment
         self._most = most
-        self._ids: dict[str, bytes] = {}
+        self._recent: dict[str, bytes] = {}
+        self._older: dict[str, bytes] = {}
 
     def ids_of(self, chunks: list[str]) -> list[bytes]:
-        """Little-endian 32-bit ids of each of these distinct chunks."""
-        found = list(map(self._ids.get, chunks))
+        """The ids of each of these distinct chunks."""
+        found = list(map(self._recent.get, chunks))
         missing = [c for c, ids in zip(chunks, found) if ids is None]
         if missing:
-            new = dict(zip(missing, (np.array(ids, "<u4").tobytes() for ids in self._segment(missing))))
-            if len(self._ids) + len(new) > self._most:
-                self._ids = {}
-            self._ids.update(new)
-            found = [new[c] if ids is None else ids for c, ids in zip(chunks, found)]
+            known = {c: self._older[c] for c in missing if c in self._older}
+            new = [c for c in missing if c not in known]
+            known.update(zip(new, self._segment(new)))
+            if len(self._recent) + len(known) > self._most // 2:
+                self._recent, self._older = {}, self._recent
+            self._recent.update(known)
+            found = [known[c] if ids is None else ids for c, ids in zip(chunks, found)]
         return found
 
-    def encode(self, chunks: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all rows one after the other, and the rows' offsets among them."""
+    def encode(self, chunks: pa.ListArray, split: Callable[[pa.Array], pa.ListArray] | None = None):
+        """The ids of all rows one after the other, and the rows' offsets among them.
+
+        ``split`` may cut the distinct chunks further, into parts that recur more often.
+        """
         coded = chunks.flatten().dictionary_encode()
-        ids = self.ids_of(coded.dictionary.to_pylist())
-        size = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
-        table = np.frombuffer(NO_IDS.join(ids), "<u4")
+        if split:
+            table, end = self.encode(split(coded.dictionary))
+        else:
+            ids = self.ids_of(coded.dictionary.to_pylist())
+            table = np.frombuffer(NO_IDS.join(ids), "<u4")
+            end = np.concatenate([[0], np.cumsum(np.fromiter(map(len, ids), np.int64, len(ids)) // 4)])
         which = coded.indices.to_numpy()
-        length = size[which]
-        end = np.concatenate([[0], np.cumsum(length)])
-        first = (np.cumsum(size) - size)[which]
-        place = np.arange(end[-1]) + np.repeat(first - end[:-1], length)
-        rows = chunks.offsets.to_numpy() - chunks.offsets[0].as_py()
-        return table[place], end[rows]
+        length = np.diff(end)[which]
+        to = np.concatenate([[0], np.cumsum(length)])
+        place = np.arange(to[-1]) + np.repeat(end[which] - to[:-1], length)
+        return table[place], to[chunks.offsets.to_numpy() - chunks.offsets[0].as_py()]
 
 
 def read_model(path: str | None, name: str) -> bytes:
@@ -64,23 +76,41 @@ def read_model(path: str | None, name: str) -> bytes:
     return Path(path or os.path.join(os.environ["TOKENIZER_DIR"], name)).read_bytes()
 
 
+def packed(rows: list[list[int]]) -> list[bytes]:
+    """Each list of ids as little-endian 32-bit integers."""
+    return [array("I", row).tobytes() for row in rows]
+
+
 @lru_cache(maxsize=2)
 def word_table(model: bytes) -> ChunkTable:
-    """Table for a word-level BPE file of the tokenizers library that drops white space.
-
-    Its pre-tokenizer never joins characters across white space, so the chunks
-    are what stands between ASCII white space.
-    """
+    """Table for a word-level BPE file of the tokenizers library."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_buffer(model)
-    return ChunkTable(lambda chunks: [e.ids for e in tokenizer.encode_batch_fast(chunks, add_special_tokens=False)])
+    return ChunkTable(lambda new: packed([e.ids for e in tokenizer.encode_batch_fast(new, add_special_tokens=False)]))
+
+
+def word_parts(chunks: pa.Array) -> pa.ListArray:
+    """Chunks of plain characters as runs of letters, single digits and runs of signs, in lower case; others whole."""
+    parts = pc.replace_substring_regex(pc.utf8_lower(chunks), PARTS, r"\1 ")
+    return pc.ascii_split_whitespace(pc.if_else(pc.match_substring_regex(chunks, PLAIN), parts, chunks))
 
 
 def encode_words(texts: pa.Array, table: ChunkTable, end_id: int):
-    """Per bounded slice of ``texts``: first row, ids with ``end_id`` closing each text, offsets."""
+    """Per bounded slice of ``texts``: first row, ids with ``end_id`` closing each text, offsets.
+
+    For word-level BPE that ignores case and white space: its pre-tokenizer
+    never joins characters across white space, so the chunks are what stands
+    between ASCII white space.
+    """
     texts = filled(texts)
     for lo, hi in slices(texts):
-        ids, offsets = table.encode(pc.ascii_split_whitespace(texts.slice(lo, hi - lo)))
+        ids, offsets = table.encode(pc.ascii_split_whitespace(texts.slice(lo, hi - lo)), word_parts)
         yield lo, np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
+
+
+def checksums(ids: np.ndarray, offsets: np.ndarray) -> list[int]:
+    """Unsigned CRC-32 of the 32-bit little-endian ids between each two offsets."""
+    data = memoryview(np.ascontiguousarray(ids, "<u4")).cast("B")
+    return [crc32(data[4 * a:4 * b]) for a, b in zip(offsets[:-1].tolist(), offsets[1:].tolist())]

@@ -73,7 +73,7 @@ def piece_round_trip(spark: SparkSession, folder: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Pieces of all documents as training sequences of binary length, with a checksum each."""
-    return pack(_table(spark, folder, "documents")).withColumn("ids_crc32", ids_crc32("ids")).drop("ids")
+    return pack(_table(spark, folder, "documents")).drop("ids")
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:

@@ -15,10 +15,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from onair.llm.batches import keep_batches_small
-from onair.llm.chunks import encode_words, read_model, word_table
+from onair.llm.chunks import checksums, encode_words, read_model, word_table
 
 PACKED = ("doc_id long, start long, length long, bucket int, doc_tokens long, "
-          "sequence_id long, offset long, ids array<int>")
+          "sequence_id long, offset long, ids array<int>, ids_crc32 long")
 
 
 def binary_lengths(tokens: int, longest: int) -> list[int]:
@@ -29,7 +29,7 @@ def binary_lengths(tokens: int, longest: int) -> list[int]:
 
 def pack(docs: DataFrame, model_file: str | None = None, end_id: int = 2, longest: int = 4096,
          id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One row per piece of every whole text, with its token ``ids`` and its bucket (log2 of its length).
+    """One row per piece of every whole text, with its token ``ids``, their CRC-32 and its bucket (log2 of its length).
 
     ``longest`` is a power of two.  ``start`` counts the document's tokens
     before the piece.  A null or empty text is one piece, its end id; repeated
@@ -59,7 +59,8 @@ def pack(docs: DataFrame, model_file: str | None = None, end_id: int = 2, longes
                     pa.array(sequence + np.arange(len(length))), pa.array(np.zeros(len(length), np.int64)),
                     pa.ListArray.from_arrays(pa.array(np.concatenate([[0], end]).astype(np.int32)),
                                              pa.array(ids.view(np.int32))),
-                ], ["doc_id", "start", "length", "bucket", "doc_tokens", "sequence_id", "offset", "ids"])
+                    pa.array(checksums(ids, np.concatenate([[0], end])), pa.int64()),
+                ], ["doc_id", "start", "length", "bucket", "doc_tokens", "sequence_id", "offset", "ids", "ids_crc32"])
                 sequence += len(length)
 
     return docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text")).mapInArrow(cut, PACKED)

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from onair.llm.batches import filled, keep_batches_small, slices
-from onair.llm.chunks import ChunkTable, read_model
+from onair.llm.chunks import ChunkTable, packed, read_model
 
 MARK = "▁"
 #: Spaces that do not stand alone between two words, and the marker as a character of the text.
@@ -39,7 +39,7 @@ def _table(model: bytes) -> ChunkTable:
                 if MARK in p[1:] and p.strip(MARK)]
     if crossing:
         raise ValueError(f"pieces of this model cross whitespace markers: {crossing[:5]}")
-    return ChunkTable(lambda words: processor.encode(words, num_threads=1))
+    return ChunkTable(lambda words: packed(processor.encode(words, num_threads=1)))
 
 
 def _encode(texts: pa.Array, model: bytes) -> tuple[np.ndarray, np.ndarray]:

@@ -7,8 +7,6 @@ answer for single ids, and stripes are read in parallel.
 
 from __future__ import annotations
 
-import zlib
-
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
@@ -17,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from onair.llm.batches import keep_batches_small
-from onair.llm.chunks import encode_words, read_model, word_table
+from onair.llm.chunks import checksums, encode_words, read_model, word_table
 
 STORED = "part int, part_start long, doc_id long, n_tokens long, ids array<int>"
 ORC = {"orc.create.index": "true", "orc.row.index.stride": "1000", "orc.bloom.filter.columns": "doc_id",
@@ -71,5 +69,4 @@ def read_token_ids(spark: SparkSession, path: str) -> DataFrame:
 @F.arrow_udf(T.LongType())
 def ids_crc32(ids: pa.Array) -> pa.Array:
     """Unsigned CRC-32 of each list of ids as little-endian 32-bit integers."""
-    at, values = ids.offsets.to_numpy(), memoryview(ids.values.to_numpy().astype("<i4", copy=False)).cast("B")
-    return pa.array([zlib.crc32(values[4 * a:4 * b]) for a, b in zip(at[:-1], at[1:])], pa.int64())
+    return pa.array(checksums(ids.values.to_numpy().view(np.uint32), ids.offsets.to_numpy()), pa.int64())
