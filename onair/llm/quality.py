@@ -79,13 +79,14 @@ class LinearModel:
 def fit(rows: np.ndarray, labels: np.ndarray, penalty: float, steps: int = 300) -> LinearModel:
     """Logistic regression by accelerated gradient steps; both classes weigh the same."""
     weight = np.where(labels, 0.5 / max(labels.mean(), 1e-9), 0.5 / max(1 - labels.mean(), 1e-9)) / len(labels)
-    w, b = np.zeros(rows.shape[1]), 0.0
+    w, b = np.zeros(rows.shape[1], np.float32), 0.0  # as the rows, which would be copied at each step otherwise
     w_ahead, b_ahead = w, b
-    rate = 4 / ((rows.astype(np.float64) ** 2).sum(1).max() + 1 + 4 * penalty)
+    rate = 4 / (float(np.square(rows).sum(1).max()) + 1 + 4 * penalty)
     for step in range(steps):
-        error = weight * (1 / (1 + np.exp(-np.clip(rows @ w_ahead + b_ahead, -50, 50))) - labels)
-        w_new, b_new = w_ahead - rate * (rows.T @ error + penalty * w_ahead), b_ahead - rate * error.sum()
-        momentum = step / (step + 3)
+        error = (weight * (1 / (1 + np.exp(-np.clip(rows @ w_ahead + b_ahead, -50, 50))) - labels)).astype(np.float32)
+        w_new = w_ahead - np.float32(rate) * (rows.T @ error + np.float32(penalty) * w_ahead)
+        b_new = b_ahead - rate * error.sum()
+        momentum = np.float32(step / (step + 3))
         w_ahead, b_ahead = w_new + momentum * (w_new - w), b_new + momentum * (b_new - b)
         w, b = w_new, b_new
     return LinearModel(w, b)
