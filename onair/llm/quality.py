@@ -167,6 +167,7 @@ def train(docs: DataFrame, labels: DataFrame, most_labelled: int = 6000, most_un
                 .join(F.broadcast(drawn), "id").select("id", "label", "text", "metadata")
                 .mapInArrow(see, "id long, label int, text array<float>, metadata array<float>").toArrow())
     label, order = seen.column("label").to_numpy(), np.argsort(seen.column("id").to_numpy(), kind="stable")
+    order = order[np.random.default_rng(0).permutation(len(order))]  # in case labels follow ids
     views = [seen.column(c).combine_chunks().flatten().to_numpy().reshape(len(label), -1)[order] for c in ("text", "metadata")]
     label = label[order]
     held = (label >= 0) & (np.cumsum(label >= 0) % 4 == 0)
