@@ -11,11 +11,11 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-HMS_PATTERN = r"^([0-9]{2}):([0-5][0-9]):([0-5][0-9])$"
-PLAY_TIME_FULL = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
-PLAY_TIME_SHORT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}$"
-MONEY_PATTERN = r"^-?[0-9]+(\.[0-9]{1,2})?$"
-DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+HMS_PATTERN = r"^([0-9]{2}):([0-5][0-9]):([0-5][0-9])\z"
+PLAY_TIME_FULL = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
+PLAY_TIME_SHORT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}\z"
+MONEY_PATTERN = r"^-?[0-9]+(\.[0-9]{1,2})?\z"
+DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 SALARY_LIMIT = 100000000  # salaries are decimal(10,2): absolute value below 10^8
 
 

@@ -456,27 +456,29 @@ def update_salary_through_view(spark: SparkSession, folder: str) -> DataFrame:
 
 # ---------------------------------------------------------------- streams
 
-PLAY_FILES = "dailysongs.parquet"
+def _play_source(folder: str) -> str:
+    """The play log as a stream source: a pattern, which fits one file as well as a folder of part files."""
+    return f"{folder.rstrip('/')}/dailysongs.parque[t]"
 
 
 def stream_play_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Ingest the play folder as a stream; the stored plays after the whole stream."""
     t = _tables(spark, folder)
-    store = ingest.ingest_plays(spark, folder, scratch_path(spark, "ingest"), t.songs, t.shows, glob=PLAY_FILES)
+    store = ingest.ingest_plays(spark, _play_source(folder), scratch_path(spark, "ingest"), t.songs, t.shows)
     return store.read("dailysongs")
 
 
 def hourly_listeners_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Plays and listeners per hour of airing from the streamed play log."""
     _tables(spark, folder)
-    return hourly.hourly_listeners(spark, folder, scratch_path(spark, "hourly"), glob=PLAY_FILES)
+    return hourly.hourly_listeners(spark, _play_source(folder), scratch_path(spark, "hourly"))
 
 
 def stream_airplay_by_country(spark: SparkSession, folder: str) -> DataFrame:
     """The country airplay report kept current over the streamed play log."""
     t = _tables(spark, folder)
-    return stream_airplay.airplay_by_country_stream(spark, folder, scratch_path(spark, "airplay"), t.songs,
-                                                    t.artist_song, t.artists, glob=PLAY_FILES)
+    return stream_airplay.airplay_by_country_stream(spark, _play_source(folder), scratch_path(spark, "airplay"),
+                                                    t.songs, t.artist_song, t.artists)
 
 
 # ---------------------------------------------------------------- learned suggestions

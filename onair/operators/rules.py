@@ -87,14 +87,10 @@ def rows_with_repeated_key(batch: DataFrame, keys: list[str], stored: DataFrame
 def missing_references(child: DataFrame, column: str, parent_keys: DataFrame, parent_column: str) -> DataFrame:
     """Every child row whose non-NULL ``column`` names no parent key.
 
-    The distinct child values are anti-joined first, so a hot key is reduced to
-    one row before any join; only the (usually few) missing values then go
-    back to the child rows in a semi join.
+    The child is joined as it is, so Spark can split a key with very many rows.
     """
-    values = child.where(F.col(column).isNotNull()).select(F.col(column).alias("_ref")).distinct()
     parents = parent_keys.select(F.col(parent_column).alias("_ref"))
-    missing = values.join(parents, "_ref", "left_anti")
-    return child.join(missing, F.col(column) == F.col("_ref"), "left_semi")
+    return child.where(F.col(column).isNotNull()).join(parents, F.col(column) == F.col("_ref"), "left_anti")
 
 
 def count_by_rule(violations: DataFrame) -> dict[str, int]:

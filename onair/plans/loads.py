@@ -23,6 +23,7 @@ from onair.operators.rules import (
 )
 from onair.plans import conform
 from onair.plans.audit import audit_rows
+from onair.session import cut_lineage
 from onair.sources.schemas import AUDITED, KEY, LOAD_ORDER, STORED, VIOLATION
 from onair.sources.store import Store
 
@@ -297,13 +298,15 @@ def load_batch(store: Store, table: str, batch: DataFrame, load_id: int, who: st
     """Validate ``batch`` against the store (and ``parents`` if given); write it all or not at all.
 
     The stored own table and parents are read before the write; rejection
-    raises :class:`BatchRejected` naming each broken rule with its count.
+    raises :class:`BatchRejected` naming each broken rule with its count and
+    leaves the store as it was.  A repeated load id replaces that load: its own
+    earlier rows do not count as stored.
     """
     spark = batch.sparkSession
-    stored = {table: store.read(table)}
+    stored = {table: store.read_others(table, load_id)}
     for p in PARENTS[table]:
         stored[p] = parents[p] if parents and p in parents else store.read(p)
-    found = _write_rejects(store, table, violations(table, batch, stored), load_id)
+    found = cut_lineage(violations(table, batch, stored))
     counts = count_by_rule(found)
     batch_rows = batch.count()
     if counts:
@@ -317,25 +320,12 @@ def load_batch(store: Store, table: str, batch: DataFrame, load_id: int, who: st
     return LoadResult(table, batch_rows, {}, spark.createDataFrame([], VIOLATION))
 
 
-def _write_rejects(store: Store, table: str, found: DataFrame, load_id: int) -> DataFrame:
-    """Store the violation rows of this load once; counts and callers read them back.
-
-    Evaluating the rules is the costly part of a load (scans, key
-    aggregations, anti joins), so it runs one time only.  An accepted batch
-    stores an empty partition.
-    """
-    name = f"{table}_rejects"
-    store.write(name, found, load_id)
-    return (store.read(name, with_load_id=True)
-                 .where(F.col("load_id") == F.lit(load_id)).drop("load_id"))
-
-
 def write_audit(store: Store, table: str, inserted: DataFrame, load_id: int, who: str | None,
                 at: _dt.datetime | None, order: list | None = None) -> None:
     """Append one audit row per inserted row, ids continuing after the largest stored audit id."""
     audit = AUDITED[table]
     id_col = f"{audit}_id"
-    last = store.read(audit).agg(F.max(id_col)).first()[0] or 0
+    last = store.read_others(audit, load_id).agg(F.max(id_col)).first()[0] or 0
     rows = audit_rows(inserted, KEY[table], id_col, who=who, at=at, order=order, start=last)
     store.write(audit, rows, load_id)
 

@@ -32,7 +32,7 @@ KEYS = {"artists": "artist_id", "employees": "employee_id"}
 REQUIRED = {"artist_name", "first_name"}
 TEXT_LIMITS = {"artist_name": 50, "country": 50, "first_name": 50, "last_name": 50, "job_title": 50,
                "marital_status": 1, "gender": 1}
-INT_PATTERN = r"^-?[0-9]+$"
+INT_PATTERN = r"^-?[0-9]+\z"
 
 
 def _c(name: str) -> Column:

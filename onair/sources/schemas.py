@@ -81,7 +81,3 @@ LOAD_ORDER = ["artists", "genres", "employees", "shows", "albums", "presenters",
               "show_presenter", "artist_song", "genre_song", "dailysongs"]
 
 VIOLATION = _schema(("row_key", L), ("row_key2", L), ("column_name", S), ("rule", S))
-
-# Rejected batches keep their violation rows beside the table, one partition per load.
-for _table in LOAD_ORDER:
-    STORED[f"{_table}_rejects"] = VIOLATION

@@ -36,14 +36,14 @@ class Store:
             df = self.spark.createDataFrame([], schema)
         return df if with_load_id else df.drop("load_id")
 
+    def read_others(self, table: str, load_id: int) -> DataFrame:
+        """The stored rows of ``table`` without those of load ``load_id``, which a retry replaces."""
+        return self.read(table, with_load_id=True).where(F.col("load_id") != load_id).drop("load_id")
+
     def write(self, table: str, rows: DataFrame, load_id: int) -> None:
         """Write ``rows`` as load ``load_id`` of ``table``, replacing an earlier try of that load."""
         cols = [F.col(f.name).cast(f.dataType).alias(f.name) for f in STORED[table]]
-        out = rows.select(*cols, F.lit(load_id).cast("long").alias("load_id"))
-        (out.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("load_id")
-            .parquet(self.path(table)))
+        rows.select(*cols).write.mode("overwrite").parquet(f"{self.path(table)}/load_id={load_id}")
 
     def seed(self, table: str, rows: DataFrame) -> None:
         """Store already typed rows as load 0 (a table that exists before any load)."""
