@@ -14,7 +14,7 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from onair.llm.batches import filled, keep_batches_small
@@ -73,15 +73,21 @@ def _code(triple: tuple[int, ...]) -> tuple[int, list[int], list[int], list[list
     return sum(bits), checks, flip, near
 
 
-def _anchors(fp: Column, triple: tuple[int, ...]) -> tuple[Column, Column]:
-    """The anchor within the covering radius, and all anchors within one bit more."""
-    mask, checks, flip, near = _code(triple)
+def _coded(classes: DataFrame) -> DataFrame:
+    """Each class once per triple ``t``: its bits there (``own``), and the flips to its ``nearest`` and to all ``near`` anchors.
+
+    The flips depend on the triple and the syndrome alone, so they come from a table of 192 rows.
+    """
     long = lambda x: F.lit(_signed(x)).cast("long")
-    syndrome = sum(((F.bit_count(fp.bitwiseAND(long(c))) % 2) * (1 << k) for k, c in enumerate(checks)), F.lit(0)) + 1
-    own = fp.bitwiseAND(long(mask))
-    nearest = own.bitwiseXOR(F.element_at(F.array(*map(long, flip)), syndrome.cast("int")))
-    flips = F.element_at(F.array(*(F.array(*map(long, row)) for row in near)), syndrome.cast("int"))
-    return nearest, F.transform(flips, lambda x: own.bitwiseXOR(x))
+    rows, places = [], []
+    for t, (mask, checks, flip, near) in enumerate(map(_code, TRIPLES)):
+        odd = [F.bit_count(F.col("fp").bitwiseAND(long(c))) % 2 * (1 << k) for k, c in enumerate(checks)]
+        places.append(F.struct(F.lit(t).alias("t"), F.col("fp").bitwiseAND(long(mask)).alias("own"),
+                               sum(odd[1:], odd[0]).cast("int").alias("syndrome")))
+        rows += [(t, s, _signed(flip[s]), [_signed(x) for x in near[s]]) for s in range(32)]
+    codes = classes.sparkSession.createDataFrame(rows, "t int, syndrome int, nearest long, near array<long>")
+    return (classes.select("fp", "node", F.explode(F.array(*places)).alias("at")).select("fp", "node", "at.*")
+                   .join(F.broadcast(codes), ["t", "syndrome"]))
 
 
 def links(classes: DataFrame) -> DataFrame:
@@ -90,14 +96,10 @@ def links(classes: DataFrame) -> DataFrame:
     ``classes`` has one row per distinct fingerprint: ``fp`` and ``node``.  A
     pair may appear once for each triple of blocks in which it meets.
     """
-    homes, copies = [], []
-    for number, triple in enumerate(map(F.lit, range(len(TRIPLES)))):
-        nearest, near = _anchors(F.col("fp"), TRIPLES[number])
-        homes.append(F.struct(triple.alias("t"), nearest.alias("anchor")))
-        copies.append(F.arrays_zip(F.transform(near, lambda _: triple).alias("t"), near.alias("anchor")))
-    home = classes.select(F.explode(F.array(*homes)).alias("at"), "fp", "node").select("at.*", "fp", "node")
-    copy = classes.select(F.explode(F.concat(*copies)).alias("at"), F.col("fp").alias("fp2"), F.col("node").alias("node2"))
-    copy = copy.select("at.*", "fp2", "node2")
+    coded = _coded(classes)
+    home = coded.select("t", F.col("own").bitwiseXOR(F.col("nearest")).alias("anchor"), "fp", "node")
+    copy = (coded.select("t", "own", F.explode("near").alias("flips"), F.col("fp").alias("fp2"), F.col("node").alias("node2"))
+                 .select("t", F.col("own").bitwiseXOR(F.col("flips")).alias("anchor"), "fp2", "node2"))
     near = (F.col("fp") < F.col("fp2")) & (F.bit_count(F.col("fp").bitwiseXOR(F.col("fp2"))) <= MOST_BITS)
     return home.join(copy, ["t", "anchor"]).where(near).select(F.col("node").alias("u"), F.col("node2").alias("v"))
 
