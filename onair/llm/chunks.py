@@ -23,6 +23,7 @@ import pyarrow.compute as pc
 from onair.llm.batches import filled, slices
 
 TABLE_CHUNKS = 500_000
+WORDS_PER_LINE = 200
 NO_IDS = b""
 #: Characters whose case and class need no context: ASCII without ' (contractions) and < (special tokens), Latin-1 letters.
 PLAIN = "^[!-&(-;=-~À-ÖØ-öø-ÿ]+$"
@@ -64,11 +65,8 @@ class ChunkTable:
             ids = self.ids_of(coded.dictionary.to_pylist())
             table = np.frombuffer(NO_IDS.join(ids), "<u4")
             end = np.concatenate([[0], np.cumsum(np.fromiter(map(len, ids), np.int64, len(ids)) // 4)])
-        which = coded.indices.to_numpy()
-        length = np.diff(end)[which]
-        to = np.concatenate([[0], np.cumsum(length)])
-        place = np.arange(to[-1]) + np.repeat(end[which] - to[:-1], length)
-        return table[place], to[chunks.offsets.to_numpy() - chunks.offsets[0].as_py()]
+        lists = pa.ListArray.from_arrays(pa.array(end.astype(np.int32)), pa.array(table)).take(coded.indices)
+        return lists.values.to_numpy(), lists.offsets.to_numpy()[chunks.offsets.to_numpy() - chunks.offsets[0].as_py()]
 
 
 def read_model(path: str | None, name: str) -> bytes:
@@ -83,12 +81,38 @@ def packed(rows: list[list[int]]) -> list[bytes]:
 
 @lru_cache(maxsize=2)
 def word_table(model: bytes) -> ChunkTable:
-    """Table for a word-level BPE file of the tokenizers library."""
+    """Table for a word-level BPE file of the tokenizers library, for the parts that :func:`word_parts` makes.
+
+    A plain part is one word to the tokenizer, and a word's last token alone
+    carries the word-end suffix.  So many plain parts are encoded as one line
+    and told apart by those tokens, which spares most of the cost per call.
+    """
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_buffer(model)
-    return ChunkTable(lambda new: packed([e.ids for e in tokenizer.encode_batch_fast(new, add_special_tokens=False)]))
+    suffix = tokenizer.model.end_of_word_suffix
+    closing = np.zeros(tokenizer.get_vocab_size(), bool)
+    closing[[i for token, i in tokenizer.get_vocab().items() if suffix and token.endswith(suffix)]] = True
+
+    def encode(lines: list[str]) -> list[list[int]]:
+        return [e.ids for e in tokenizer.encode_batch_fast(lines, add_special_tokens=False)]
+
+    def segment(new: list[str]) -> list[bytes]:
+        is_plain = pc.match_substring_regex(pa.array(new, pa.string()), PLAIN).to_pylist()
+        plain = [c for c, yes in zip(new, is_plain) if yes]
+        lines = [" ".join(plain[i:i + WORDS_PER_LINE]) for i in range(0, len(plain), WORDS_PER_LINE)]
+        ids = np.fromiter((i for line in encode(lines) for i in line), "<u4")
+        end = (4 * np.flatnonzero(closing[ids]) + 4).tolist()
+        if len(end) != len(plain):  # a vocabulary without word ends
+            return packed(encode(new))
+        data = ids.tobytes()
+        found = dict(zip(plain, (data[a:b] for a, b in zip([0, *end], end))))
+        other = [c for c, yes in zip(new, is_plain) if not yes]
+        found.update(zip(other, packed(encode(other))))
+        return [found[c] for c in new]
+
+    return ChunkTable(segment)
 
 
 def word_parts(chunks: pa.Array) -> pa.ListArray:
