@@ -3,16 +3,15 @@
 Beyond the canonical ``HH:MM:SS`` and ``yyyy-MM-dd HH:mm[:ss]`` forms, the
 database reads:
 
-* durations and times of day: ``H:MM:SS`` and ``HHH:MM:SS`` (one to three hour
-  digits), ``H:MM`` and ``HH:MM`` (hours and minutes), ``D HH:MM[:SS]`` with a
-  day count, a fractional second part (dropped), and bare numbers read right
-  to left as ``[H]HMMSS`` (``45`` is 45 seconds, ``335`` is 3:35);
-* timestamps: any punctuation as the date or time delimiter, ``T`` or a
-  blank between date and time, one-digit month, day, hour, minute or second,
-  two-digit years (00-69 are 20xx, 70-99 are 19xx), a date alone (midnight),
-  fractional seconds (dropped) and the compact ``yyyyMMdd[HHmmss]`` form.
-
-All readers are built-in column expressions; an unreadable value gives NULL.
+* durations and times of day: one to three hour digits, hours and minutes
+  alone, a day count before them (``1 02:00``, ``1 10``), a leading minus, and
+  bare numbers read right to left as ``[H]HMMSS`` (``335`` is 3:35);
+* timestamps: any punctuation as a delimiter, ``T`` or blanks between date and
+  time, one-digit parts, two-digit years (00-69 are 20xx, 70-99 are 19xx), a
+  date alone (midnight), and the parts without delimiters.
+
+Fractions of a second round to the nearest second.  All readers are built-in
+column expressions; an unreadable value gives NULL.
 """
 
 from __future__ import annotations
@@ -20,11 +19,12 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_TIME_COLON = r"^(?:([0-9]{1,2}) )?([0-9]{1,3}):([0-9]{1,2})(?::([0-9]{1,2}))?(?:\.[0-9]+)?$"
-_TIME_NUMBER = r"^([0-9]{1,7})(?:\.[0-9]+)?$"
-_TS_DELIMITED = (r"^([0-9]{2}|[0-9]{4})[-/.:_ ]([0-9]{1,2})[-/.:_ ]([0-9]{1,2})"
-                 r"(?:[T ]+([0-9]{1,2})[-/.:_]([0-9]{1,2})(?:[-/.:_]([0-9]{1,2})(?:\.[0-9]+)?)?)?$")
-_TS_COMPACT = r"^([0-9]{4})([0-9]{2})([0-9]{2})(?:([0-9]{2})([0-9]{2})([0-9]{2}))?$"
+_TIME_COLON = r"^(-?)(?:([0-9]{1,2}) )?([0-9]{1,3}):([0-9]{1,2})(?::([0-9]{1,2}))?(\.[0-9]+)?\z"
+_TIME_DAYS = r"^(-?)([0-9]{1,2}) ([0-9]{1,2})\z"
+_TIME_NUMBER = r"^(-?)([0-9]{1,7})(\.[0-9]+)?\z"
+_TS_DELIMITED = (r"^([0-9]{2}|[0-9]{4})[\p{Punct} ]([0-9]{1,2})[\p{Punct} ]([0-9]{1,2})"
+                 r"(?:[T ]+([0-9]{1,2})\p{Punct}([0-9]{1,2})(?:\p{Punct}([0-9]{1,2})(\.[0-9]+)?)?)?\z")
+_TS_COMPACT = r"^([0-9]{2}|[0-9]{4})([0-9]{2})([0-9]{2})(?:([0-9]{2})([0-9]{2})([0-9]{2})(\.[0-9]+)?)?\z"
 
 
 def _c(col) -> Column:
@@ -32,42 +32,42 @@ def _c(col) -> Column:
 
 
 def _group(c: Column, pattern: str, i: int) -> Column:
+    """Group ``i`` of a match as a number; 0 if the text leaves it out."""
     g = F.regexp_extract(c, pattern, i)
-    return F.when(g != "", g.cast("int"))
+    return F.when(g != "", g.cast("int")).otherwise(0)
+
+
+def _rounded_up(c: Column, pattern: str, i: int) -> Column:
+    """1 if the fraction in group ``i`` is half a second or more, else 0."""
+    return F.when(F.substring(F.regexp_extract(c, pattern, i), 2, 1) >= "5", 1).otherwise(0)
 
 
 def relaxed_seconds(col, time_of_day: bool = False) -> Column:
-    """Seconds from any accepted duration form; with ``time_of_day`` below 24 hours."""
+    """Seconds from any accepted duration form; with ``time_of_day`` from 0 to below 24 hours."""
     c = F.trim(_c(col))
-    days = F.coalesce(_group(c, _TIME_COLON, 1), F.lit(0))
-    h = _group(c, _TIME_COLON, 2)
-    m = _group(c, _TIME_COLON, 3)
-    s = _group(c, _TIME_COLON, 4)
-    colon = F.when(c.rlike(_TIME_COLON) & (m < 60) & (F.coalesce(s, F.lit(0)) < 60),
-                   days * 86400 + h * 3600 + m * 60 + F.coalesce(s, F.lit(0)))
-    digits = F.regexp_extract(c, _TIME_NUMBER, 1).cast("long")
+    d, h, m, s = (_group(c, _TIME_COLON, i) for i in range(2, 6))
+    colon = F.when(c.rlike(_TIME_COLON) & (m < 60) & (s < 60),
+                   d * 86400 + h * 3600 + m * 60 + s + _rounded_up(c, _TIME_COLON, 6))
+    hours = _group(c, _TIME_DAYS, 3)
+    days = F.when(c.rlike(_TIME_DAYS) & (hours < 24), _group(c, _TIME_DAYS, 2) * 86400 + hours * 3600)
+    digits = _group(c, _TIME_NUMBER, 2)
     nh, nm, ns = F.floor(digits / 10000), F.floor(digits / 100) % 100, digits % 100
-    number = F.when(c.rlike(_TIME_NUMBER) & (nm < 60) & (ns < 60), nh * 3600 + nm * 60 + ns)
-    secs = F.coalesce(colon, number).cast("int")
-    if time_of_day:
-        secs = F.when(secs < 86400, secs)
-    return secs
+    number = F.when(c.rlike(_TIME_NUMBER) & (nm < 60) & (ns < 60),
+                    nh * 3600 + nm * 60 + ns + _rounded_up(c, _TIME_NUMBER, 3))
+    secs = (F.coalesce(colon, days, number) * F.when(c.startswith("-"), -1).otherwise(1)).cast("int")
+    return F.when(secs.between(0, 86399), secs) if time_of_day else secs
 
 
-def _year(y: Column, width: Column) -> Column:
-    return F.when(width == 2, F.when(y < 70, y + 2000).otherwise(y + 1900)).otherwise(y)
+def _timestamp(c: Column, pattern: str) -> Column:
+    year, month, day, hour, minute, second = (_group(c, pattern, i) for i in range(1, 7))
+    short = F.length(F.regexp_extract(c, pattern, 1)) == 2
+    year = F.when(short, year + F.when(year < 70, 2000).otherwise(1900)).otherwise(year)
+    read = F.try_make_timestamp(year, month, day, hour, minute, second.cast("decimal(16,6)"))
+    up = F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), _rounded_up(c, pattern, 7).cast("decimal(18,6)"))
+    return F.when(c.rlike(pattern), read + up)
 
 
 def relaxed_timestamp(col) -> Column:
     """Timestamp (session time zone, UTC in the jobs) from any accepted date-time form."""
     c = F.trim(_c(col))
-    ys = F.regexp_extract(c, _TS_DELIMITED, 1)
-    delimited = F.when(c.rlike(_TS_DELIMITED), F.try_make_timestamp(
-        _year(ys.cast("int"), F.length(ys)), _group(c, _TS_DELIMITED, 2), _group(c, _TS_DELIMITED, 3),
-        F.coalesce(_group(c, _TS_DELIMITED, 4), F.lit(0)), F.coalesce(_group(c, _TS_DELIMITED, 5), F.lit(0)),
-        F.coalesce(_group(c, _TS_DELIMITED, 6), F.lit(0)).cast("decimal(16,6)")))
-    compact = F.when(c.rlike(_TS_COMPACT), F.try_make_timestamp(
-        _group(c, _TS_COMPACT, 1), _group(c, _TS_COMPACT, 2), _group(c, _TS_COMPACT, 3),
-        F.coalesce(_group(c, _TS_COMPACT, 4), F.lit(0)), F.coalesce(_group(c, _TS_COMPACT, 5), F.lit(0)),
-        F.coalesce(_group(c, _TS_COMPACT, 6), F.lit(0)).cast("decimal(16,6)")))
-    return F.coalesce(delimited, compact)
+    return F.coalesce(_timestamp(c, _TS_DELIMITED), _timestamp(c, _TS_COMPACT))

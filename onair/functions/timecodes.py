@@ -39,11 +39,11 @@ def read_hms(col, time_of_day: bool = False) -> Column:
 
 
 def format_hms(seconds) -> Column:
-    """Show seconds as ``HH:MM:SS``; the inverse of :func:`read_hms`."""
-    s = _c(seconds)
+    """Show seconds as ``HH:MM:SS``, with a minus if negative; the inverse of :func:`read_hms`."""
+    s = F.abs(_c(seconds))
     return F.when(
         s.isNotNull(),
-        F.format_string("%02d:%02d:%02d", F.floor(s / 3600).cast("int"),
+        F.format_string("%s%02d:%02d:%02d", F.when(_c(seconds) < 0, "-").otherwise(""), F.floor(s / 3600).cast("int"),
                         F.floor((s % 3600) / 60).cast("int"), (s % 60).cast("int")),
     )
 

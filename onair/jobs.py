@@ -18,7 +18,7 @@ from onair.plans import airplay, audit, checks, conform, learning, loads, report
 from onair.session import ensure_utc, scratch_path
 from onair.sources.schemas import AUDITED, KEY, LOAD_ORDER
 from onair.sources.store import Store
-from onair.sources.tables import RawTables
+from onair.sources.tables import RawTables, table_path
 from onair.streaming import airplay as stream_airplay
 from onair.streaming import hourly, ingest
 
@@ -66,12 +66,10 @@ def airplay_by_country_and_day(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def register_report_views(spark: SparkSession, folder: str) -> DataFrame:
-    """Register the four report views over the stored (typed) tables; row count per view."""
-    t = _tables(spark, folder)
-    base = {name: conform.typed(name, t[name]) for name in
-            ["employees", "songs", "artist_song", "artists", "genre_song", "genres", "shows",
-             "show_presenter", "presenters"]}
-    return reports.register_report_views(spark, base)
+    """Register the four report views over the tables in ``folder``; row count per view."""
+    ensure_utc(spark)
+    return reports.register_report_views(spark, {name: table_path(folder, name) for name in [
+        "employees", "songs", "artist_song", "artists", "genre_song", "genres", "shows", "show_presenter", "presenters"]})
 
 
 # ---------------------------------------------------------------- conforming

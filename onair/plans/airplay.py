@@ -76,12 +76,15 @@ def artist_airplay_ranking(plays: DataFrame, credits: DataFrame, artists: DataFr
                           .groupBy("artist_id").agg(F.sum("_plays").alias("plays")))
     country = artists.groupBy("artist_id").agg(F.min("country").alias("country"))
     rows = per_artist.join(country, "artist_id").withColumn("_k", fold("country"))
-    group = Window.partitionBy("_k")
-    w = group.orderBy(_c("plays").desc(), _c("artist_id").asc())
-    top = (rows.withColumn("_shown", F.min("country").over(group))
-               .withColumn("rank", F.row_number().over(w)).where(_c("rank") <= n))
-    return (top.select(_c("_shown").alias("country"), _c("rank").cast("int").alias("rank"), "artist_id",
-                       _c("plays").cast("long").alias("plays")))
+    # Each country is first ranked in 64 shares, so that one with very many artists is split; a share's
+    # best rows carry its smallest spelling on to the ranking of the whole country.
+    share = F.pmod(F.xxhash64("artist_id"), F.lit(64))
+    for group in (Window.partitionBy("_k", share), Window.partitionBy("_k")):
+        best = group.orderBy(_c("plays").desc(), _c("artist_id").asc())
+        rows = (rows.withColumn("country", F.min("country").over(group))
+                    .withColumn("rank", F.row_number().over(best)).where(_c("rank") <= n))
+    return rows.select("country", _c("rank").cast("int").alias("rank"), "artist_id",
+                       _c("plays").cast("long").alias("plays"))
 
 
 def _aired_per_slot(plays: DataFrame, first_day: int) -> DataFrame:

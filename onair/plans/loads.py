@@ -11,6 +11,7 @@ numbered densely after the largest stored audit id.
 from __future__ import annotations
 
 import datetime as _dt
+import logging
 from dataclasses import dataclass
 from typing import Callable, Mapping
 
@@ -18,13 +19,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from onair.functions import fold, read_hms, read_play_time, read_salary, too_long, upper_name
+from onair.operators.append import align_by_name
+from onair.operators.numbering import dense_number
 from onair.operators.rules import (
     RowRule, count_by_rule, missing_references, row_violations, rows_with_repeated_key, tag,
 )
 from onair.plans import conform
 from onair.plans.audit import audit_rows
 from onair.session import cut_lineage
-from onair.sources.schemas import AUDITED, KEY, LOAD_ORDER, STORED, VIOLATION
+from onair.sources.schemas import AUDITED, KEY, LOAD_ORDER, RAW, STORED, VIOLATION
 from onair.sources.store import Store
 
 # Release dates must lie strictly between these (both excluded).
@@ -267,6 +270,12 @@ PARENTS = {
 INSERT_ORDER = {"dailysongs": ["received_at", "daily_song_id", "num_of_listeners"]}
 
 
+# Tables whose first column names a row of another table, so it is never numbered here.
+KEY_GIVEN = {"artist_song", "genre_song", "presenters"}
+
+log = logging.getLogger(__name__)
+
+
 def empty(spark: SparkSession, table: str) -> DataFrame:
     return spark.createDataFrame([], STORED[table])
 
@@ -292,6 +301,20 @@ class LoadResult:
         return sum(self.counts.values())
 
 
+def completed(table: str, batch: DataFrame, stored: DataFrame) -> DataFrame:
+    """``batch`` with all columns of ``table``, matched by name; omitted columns are NULL.
+
+    An omitted key is numbered in the order of the batch, from the largest
+    ``stored`` key on.
+    """
+    full, key = align_by_name(batch, RAW[table]), KEY[table]
+    if table in KEY_GIVEN or key in map(str.lower, batch.columns):
+        return full
+    last = stored.agg(F.max(key)).first()[0] or 0
+    placed = full.drop(key).withColumn("_place", F.monotonically_increasing_id())
+    return cut_lineage(dense_number(placed, ["_place"], key, start=last).select(*full.columns))
+
+
 def load_batch(store: Store, table: str, batch: DataFrame, load_id: int, who: str | None = None,
                at: _dt.datetime | None = None, parents: Mapping[str, DataFrame] | None = None,
                raise_on_reject: bool = True) -> LoadResult:
@@ -300,18 +323,22 @@ def load_batch(store: Store, table: str, batch: DataFrame, load_id: int, who: st
     The stored own table and parents are read before the write; rejection
     raises :class:`BatchRejected` naming each broken rule with its count and
     leaves the store as it was.  A repeated load id replaces that load: its own
-    earlier rows do not count as stored.
+    earlier rows do not count as stored.  The batch may omit columns, see
+    :func:`completed`.
     """
     spark = batch.sparkSession
     stored = {table: store.read_others(table, load_id)}
+    batch = completed(table, batch, stored[table])
     for p in PARENTS[table]:
         stored[p] = parents[p] if parents and p in parents else store.read(p)
     found = cut_lineage(violations(table, batch, stored))
     counts = count_by_rule(found)
     batch_rows = batch.count()
     if counts:
+        rejected = BatchRejected(table, counts)
         if raise_on_reject:
-            raise BatchRejected(table, counts)
+            raise rejected
+        log.warning("%s", rejected)
         return LoadResult(table, batch_rows, counts, found)
     typed = conform.typed(table, batch)
     store.write(table, typed, load_id)

@@ -47,3 +47,15 @@ def test_streams_read_a_play_log_of_part_files(spark):
 def test_text_with_a_line_break_is_not_a_time_or_money(spark):
     row = spark.createDataFrame([("00:03:35\n", "12.50\n")], "t string, m string").select(read_hms("t"), read_money("m")).first()
     assert tuple(row) == (None, None)
+
+
+def test_loads_without_key_or_optional_columns_number_their_rows(spark):
+    store = Store(spark, scratch_path(spark, "keyless"))
+    for load_id, names in enumerate([["C", "A", "B"], ["E", "D"]], 1):
+        batch = spark.createDataFrame([("00:03:00", n) for n in names], "duration string, song_name string").coalesce(1)
+        assert loads.load_batch(store, "songs", batch, load_id=load_id).stored
+    stored = store.read("songs").orderBy("song_id").collect()
+    assert [(r.song_id, r.song_name, r.duration, r.album_id) for r in stored] == [
+        (i, n, 180, None) for i, n in enumerate("CABED", 1)]
+    audit = store.read("songs_audit").orderBy("songs_audit_id").collect()
+    assert [(r.songs_audit_id, r.song_id) for r in audit] == [(i, i) for i in range(1, 6)]

@@ -11,7 +11,8 @@ from onair.functions.relaxed import relaxed_seconds, relaxed_timestamp
 DURATIONS = [
     ("00:03:35", 215), ("3:35", 3 * 3600 + 35 * 60), ("3:05:07", 3 * 3600 + 5 * 60 + 7),
     ("100:00:00", 360000), ("1 02:00", 86400 + 7200), ("1 02:00:03", 86400 + 7203),
-    ("45", 45), ("335", 215), ("10203", 3600 + 2 * 60 + 3), ("00:03:35.75", 215),
+    ("45", 45), ("335", 215), ("10203", 3600 + 2 * 60 + 3), ("00:03:35.75", 216),
+    ("00:03:35.49", 215), ("1 10", 86400 + 36000), ("-01:00:00", -3600), ("00:03:35\n", None),
     (" 00:01:00 ", 60), ("00:61:00", None), ("00:00:60", None), ("abc", None), ("", None),
     ("199", None), (None, None),
 ]
@@ -26,7 +27,9 @@ TIMESTAMPS = [
     ("2023-07-01", dt.datetime(2023, 7, 1)),
     ("20230701102030", dt.datetime(2023, 7, 1, 10, 20, 30)),
     ("20230701", dt.datetime(2023, 7, 1)),
-    ("2023-07-01 10:20:30.999", dt.datetime(2023, 7, 1, 10, 20, 30)),
+    ("2023-07-01 10:20:30.999", dt.datetime(2023, 7, 1, 10, 20, 31)),
+    ("2012^12^31 11+30+45", dt.datetime(2012, 12, 31, 11, 30, 45)),
+    ("230701", dt.datetime(2023, 7, 1)), ("230701102030", dt.datetime(2023, 7, 1, 10, 20, 30)),
     ("2023-02-30 10:00:00", None), ("2023-07-01 25:00:00", None), ("yesterday", None), (None, None),
 ]
 
@@ -44,9 +47,9 @@ def test_relaxed_durations(utc):
 
 
 def test_time_of_day_stays_below_a_day(utc):
-    df = utc.createDataFrame([("23:59:59",), ("24:00:00",), ("1 00:00",)], "text string")
+    df = utc.createDataFrame([("23:59:59",), ("24:00:00",), ("1 00:00",), ("-00:00:01",)], "text string")
     got = [r[0] for r in df.select(relaxed_seconds("text", time_of_day=True)).collect()]
-    assert got == [86399, None, None]
+    assert got == [86399, None, None, None]
 
 
 def test_relaxed_timestamps(utc):
