@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from onair.operators import graphs, sketches
 from onair.operators.dedupe import latest_delivery
 from onair.operators.numbering import dense_number
-from onair.plans import airplay, audit, checks, conform, learning, loads, reports, updates
+from onair.plans import airplay, audience, audit, checks, conform, learning, loads, reports, updates
 from onair.session import ensure_utc, scratch_path
 from onair.sources.schemas import AUDITED, KEY, LOAD_ORDER
 from onair.sources.store import Store
@@ -256,6 +256,22 @@ def song_rotation_gaps(spark: SparkSession, folder: str) -> DataFrame:
     return airplay.song_rotation_gaps(_tables(spark, folder).dailysongs)
 
 
+def show_audience_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """Each show's audience in its last hour of a day against its first."""
+    return audience.show_audience_retention(_tables(spark, folder).dailysongs)
+
+
+def artist_royalty_shares(spark: SparkSession, folder: str) -> DataFrame:
+    """Each month's royalties divided among the credited artists by listening time."""
+    t = _tables(spark, folder)
+    return audience.artist_royalty_shares(t.dailysongs, t.artist_song)
+
+
+def peak_concurrent_audience(spark: SparkSession, folder: str) -> DataFrame:
+    """Each day's largest simultaneous audience over all shows, and when it was reached."""
+    return audience.peak_concurrent_audience(_tables(spark, folder).dailysongs)
+
+
 def album_duration_mismatch(spark: SparkSession, folder: str) -> DataFrame:
     """Albums whose stated length or track count differs from the songs that name them."""
     t = _tables(spark, folder)
@@ -452,6 +468,12 @@ def update_salary_through_view(spark: SparkSession, folder: str) -> DataFrame:
                   .orderBy(F.col("monthly_salary").desc_nulls_last(), F.col("employee_id").asc()))
 
 
+def salary_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every accepted salary change with the salary before and after, and its period."""
+    t = _tables(spark, folder)
+    return updates.salary_history(t.row_updates, _salaried(t.employees))
+
+
 # ---------------------------------------------------------------- streams
 
 def _play_source(folder: str) -> str:

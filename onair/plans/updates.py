@@ -15,7 +15,7 @@ The last applied update of each row and column wins; updates add no audit rows.
 from __future__ import annotations
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from onair.functions import read_date_text, read_salary, too_long
@@ -193,3 +193,20 @@ def salary_changes_through_view(updates: DataFrame, employees: DataFrame) -> Dat
                 .select("employee_id", "first_name", "last_name",
                         F.when(_c("_set") == 1, read_salary("_val")).otherwise(_c("monthly_salary"))
                         .alias("monthly_salary")))
+
+
+def salary_history(updates: DataFrame, employees: DataFrame) -> DataFrame:
+    """Every accepted salary update with the salary before and after it and the time it was valid.
+
+    ``employees`` holds the salaries before all updates, typed.  Unreadable
+    salaries and those not above 0 are refused; NULL clears the salary.
+    """
+    salary = read_salary("new_value")
+    accepted = updates.where((_c("table_name") == "employees") & (F.lower("column_name") == "monthly_salary")
+                             & (_c("new_value").isNull() | (salary > 0)))
+    in_order = Window.partitionBy("employee_id").orderBy("issued_at", "update_id")
+    before = F.when(F.row_number().over(in_order) == 1, _c("monthly_salary")).otherwise(F.lag("new_salary").over(in_order))
+    return (accepted.select("update_id", _c("key_value").alias("employee_id"), "issued_at", salary.alias("new_salary"))
+                    .join(employees.select("employee_id", "monthly_salary"), "employee_id")
+                    .select("update_id", "employee_id", before.alias("old_salary"), "new_salary",
+                            _c("issued_at").alias("valid_from"), F.lead("issued_at").over(in_order).alias("valid_until")))
