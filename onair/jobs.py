@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from onair.operators import graphs, sketches
 from onair.operators.dedupe import latest_delivery
 from onair.operators.numbering import dense_number
-from onair.plans import airplay, audience, audit, checks, conform, learning, loads, reports, updates
+from onair.plans import airplay, audience, audit, checks, conform, learning, loads, merging, reports, updates
 from onair.session import ensure_utc, scratch_path
 from onair.sources.schemas import AUDITED, KEY, LOAD_ORDER
 from onair.sources.store import Store
@@ -331,6 +331,18 @@ def favourite_cycles(spark: SparkSession, folder: str) -> DataFrame:
     return comp.select(F.col("node").alias("artist_id"), "component_id", "component_size")
 
 
+def merge_duplicate_artists(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge artists entered more than once; write the four changed tables; one row per merged artist."""
+    t = _tables(spark, folder)
+    merged = merging.merge_artists(t.artists, t.artist_song, t.albums)
+    root = scratch_path(spark, "merged")
+    written = {}
+    for name, table in vars(merged).items():
+        table.write.parquet(f"{root}/{name}")
+        written[name] = spark.read.schema(table.schema).parquet(f"{root}/{name}")
+    return merging.merge_report(merging.MergedCatalogue(**written))
+
+
 # ---------------------------------------------------------------- loads and audits
 
 def _load_job(spark: SparkSession, folder: str, table: str) -> DataFrame:
