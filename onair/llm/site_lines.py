@@ -1,7 +1,8 @@
 """Removal of boilerplate lines by their frequency within a site.
 
-A line that stands on a large share of a host's pages is part of the site's
-frame, however common or rare it is elsewhere.
+A line that recurs on a host's pages beside different text is part of the
+site's frame, however common or rare it is elsewhere.  Text that recurs since
+the pages themselves are near copies of one another is not.
 """
 
 from __future__ import annotations
@@ -13,31 +14,56 @@ from onair.session import stored
 
 LINES = "split({text}, '\\n', -1)"
 
+#: Each mask gives a sketch of a page: the least of its word triples' hashes under that mask.
+MASKS = (0, 0x5A3C96E10F4B7D28, 0x2E71C05BD9863AF4, 0x714DF82A36B5C09E,
+         0x1B87E4D39C60F2A5, 0x63F05A7C81DE2B49, 0x49A21D96E7350CFB, 0x37DC6B08542FA9E1)
+#: Part of a line's pages that must differ in their sketches, or the pages are near copies.
+LEAST_SPREAD = 0.4
+#: Pages from which a line on most pages of its site is frame even where the frame outweighs the pages' own text.
+MANY_PAGES = 20
 
-def boilerplate_lines(docs: DataFrame, most_share: float = 0.05, fewest_pages: int = 5,
+
+def _sketches(text: str) -> F.Column:
+    """One value per mask; two texts agree in about the share of word triples that they have in common."""
+    triples = (f"transform(transform(array(split({text}, '\\\\s+')), w -> transform(w, (x, i) -> "
+               "xxhash64(x, get(w, i + 1), get(w, i + 2)))), t -> array({}))[0]")
+    return F.expr(triples.format(", ".join(f"array_min(transform(t, x -> x ^ {mask}L))" for mask in MASKS)))
+
+
+def boilerplate_lines(docs: DataFrame, most_share: float = 0.002, fewest_pages: int = 5,
                       host_col: str = "source", text_col: str = "text") -> DataFrame:
-    """``host``, ``line`` (hash), ``pages`` and ``share`` of lines on more than ``most_share`` of a host's pages.
+    """``host``, ``line`` (hash), ``pages`` and ``share`` of frame lines on more than ``most_share`` of a host's pages.
 
-    Pages of a host with the same text count once, so that copies of one page
-    do not turn its own text into boilerplate.  A line needs ``fewest_pages``
-    pages, or every line of a small site would be common.  Blank lines never
+    Pages of a host with the same text count once.  A line needs
+    ``fewest_pages`` pages, or all pages of a site that has fewer, but at least
+    two.  The pages must also differ apart from the line, so that near copies
+    of one page do not turn its own text into boilerplate.  Blank lines never
     count.  Lines are compared by a 64-bit hash of their exact characters.
     Pages without a host form one site.
     """
     lines = F.expr(f"array_distinct(transform(filter({LINES.format(text='text')}, x -> trim(x) <> ''), x -> xxhash64(x)))")
-    pages = (docs.select(F.col(host_col).alias("host"), F.col(text_col).alias("text"))
-                 .select("host", F.xxhash64("text").alias("page"), lines.alias("lines"))
-                 .groupBy("host", "page").agg(F.first("lines").alias("lines")))
+    pages = (docs.select(F.col(host_col).alias("host"), F.col(text_col).alias("text")).where("text is not null")
+                 .select("host", F.xxhash64("text").alias("page"), F.struct(lines.alias("lines"), _sketches("text").alias("sketches")).alias("seen"))
+                 .groupBy("host", "page").agg(F.first("seen").alias("seen")).select("host", "seen.*"))
     pages = stored(pages, "site-pages")
-    totals = pages.groupBy("host").agg(F.count("*").alias("total"))
+    totals = pages.groupBy(F.col("host").alias("_host")).agg(F.count("*").alias("total"))
+    needed = F.greatest(F.lit(2), F.least(F.lit(fewest_pages), F.col("total")))
     counts = pages.select("host", F.explode("lines").alias("line")).groupBy("host", "line").agg(F.count("*").alias("pages"))
-    common = stored(counts.where(F.col("pages") >= fewest_pages), "common-lines")
-    return (common.join(totals.withColumnRenamed("host", "_host"), F.col("host").eqNullSafe(F.col("_host")))
-                  .select("host", "line", "pages", (F.col("pages") / F.col("total")).alias("share"))
-                  .where(F.col("share") > most_share))
+    common = stored(counts.where("pages > 1").join(totals, F.col("host").eqNullSafe(F.col("_host")))
+                          .withColumn("share", F.col("pages") / F.col("total"))
+                          .where((F.col("share") > most_share) & (F.col("pages") >= needed))
+                          .select("host", "line", "pages", "share"), "common-lines")
+    keys = common.select(F.col("host").alias("_host"), F.col("line").alias("_line"), "pages", "share")
+    same = F.col("host").eqNullSafe(F.col("_host")) & (F.col("line") == F.col("_line"))
+    differing = (pages.select("host", "sketches", F.explode("lines").alias("line")).join(keys, same)
+                      .select("host", "line", "pages", "share", F.posexplode("sketches").alias("mask", "sketch")).distinct()
+                      .groupBy("host", "line", "pages", "share").agg(F.count("*").alias("sketches")))
+    spread = (F.col("sketches") / len(MASKS) - 1) / (F.col("pages") - 1)
+    frame = (spread >= LEAST_SPREAD) | ((F.col("pages") >= MANY_PAGES) & (F.col("share") > 0.5))
+    return differing.where(frame).select("host", "line", "pages", "share")
 
 
-def drop_site_lines(docs: DataFrame, most_share: float = 0.05, fewest_pages: int = 5,
+def drop_site_lines(docs: DataFrame, most_share: float = 0.002, fewest_pages: int = 5,
                     host_col: str = "source", text_col: str = "text") -> DataFrame:
     """``docs`` with boilerplate lines cut from each whole text, and their number in ``dropped_lines``.
 

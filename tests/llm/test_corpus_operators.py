@@ -132,6 +132,30 @@ def test_site_lines_go_where_common_and_stay_elsewhere(spark):
     assert found == {**{i: (f"page {i}\n", 1) for i in range(40)}, 40: ("menu\nalone", 0), 41: (None, 0)}
 
 
+def test_frame_lines_go_on_large_and_small_sites_but_shared_text_of_near_copies_stays(spark):
+    # Words, headers, footers and copies are all made up for this test.
+    draw = np.random.default_rng(5)
+    prose = lambda: [" ".join(f"w{n}" for n in draw.integers(0, 5000, 12)) for _ in range(6)]
+    rows, frames = [], {}
+    for site, pages in (("large", 1500), ("small", 40), ("tiny", 3)):
+        for i in range(pages):
+            header = ["Home", "News and weather"] if i % 30 == 0 or site == "tiny" else []
+            footer = ["All rights are ours."] if i % 150 == 1 or site != "large" else []
+            rows.append((len(rows), header * (site != "small") + prose() + footer, site))
+            frames[rows[-1][0]] = len(header) * (site != "small") + len(footer)
+    for site, copies in (("large", 30), ("small", 8), ("copies", 4)):
+        page = prose() + prose()
+        for i in range(copies):
+            edited = [line.replace(" ", f" new{i} ", 1) if n == i % 12 else line for n, line in enumerate(page)]
+            frames[len(rows)] = 0
+            rows.append((len(rows), edited, site))
+    texts = {i: "\n".join(lines) for i, lines, _ in rows}
+    table = spark.createDataFrame([(i, texts[i], site) for i, _, site in rows], "doc_id long, text string, source string")
+    found = drop_site_lines(table).collect()
+    assert {r.doc_id: r.dropped_lines for r in found} == frames
+    assert all(r.text == texts[r.doc_id] for r in found if not frames[r.doc_id])
+
+
 def test_quality_is_learned_from_labels(spark):
     rows = [(i, "CLICK!! NOW!! " * 9 if i % 4 == 0 else "a calm line of text. " * 9, "s", int(i % 4 != 0)) for i in range(240)]
     table = spark.createDataFrame(rows, "doc_id long, text string, source string, quality int")
