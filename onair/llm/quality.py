@@ -9,7 +9,9 @@ one score for every document.
 
 from __future__ import annotations
 
+from collections import Counter
 from dataclasses import dataclass
+from operator import eq
 from zlib import crc32
 
 import numpy as np
@@ -20,6 +22,9 @@ from pyspark.sql import functions as F
 from onair.llm.batches import filled, keep_batches_small, slices
 
 METADATA_SLOTS = 256
+WORD_SLOTS = 512
+#: Steps from 0 to 1 in which a share of repetition is told apart.
+REPEAT_STEPS = 8
 BUCKETS = 1 << 30
 
 
@@ -38,18 +43,45 @@ CLASSES = _byte_classes()
 KINDS = int(CLASSES.max()) + 1
 
 
+def class_features(texts: list[bytes]) -> np.ndarray:
+    """Per text, the root of the share of each pair of neighbouring byte classes."""
+    kind = CLASSES[np.frombuffer(b"".join(texts), np.uint8)]
+    row = np.repeat(np.arange(len(texts)), list(map(len, texts)))
+    same = row[1:] == row[:-1]
+    cell = (row[:-1] * KINDS + kind[:-1]) * KINDS + kind[1:]
+    pairs = np.bincount(cell[same], minlength=len(texts) * KINDS * KINDS).reshape(len(texts), -1)
+    return np.sqrt(pairs / np.maximum(pairs.sum(1, keepdims=True), 1)).astype(np.float32)
+
+
+def word_features(text: str) -> np.ndarray:
+    """The root of the share of each slot of hashed words, and indicators of how much words and lines repeat.
+
+    Three shares count: words equal to the one before, the most frequent word
+    (of ten words or more), and lines seen before in the text.
+    """
+    out = np.zeros(WORD_SLOTS + 3 * (REPEAT_STEPS + 1), np.float32)
+    words = text.split()
+    if not words:
+        return out
+    counts = Counter(words)
+    times = np.fromiter(counts.values(), np.int64, len(counts))
+    slots = np.fromiter((crc32(w.encode()) % WORD_SLOTS for w in counts), np.int64, len(counts))
+    out[:WORD_SLOTS] = np.sqrt(np.bincount(slots, times, WORD_SLOTS) / len(words))
+    lines = [line for line in text.split("\n") if line.strip()]
+    repeats = (sum(map(eq, words, words[1:])) / max(len(words) - 1, 1), times.max() / len(words) if len(words) > 9 else 0,
+               1 - len(set(lines)) / len(lines))
+    for i, share in enumerate(repeats):
+        out[WORD_SLOTS + i * (REPEAT_STEPS + 1) + int(np.ceil(share * REPEAT_STEPS))] = 1
+    return out
+
+
 def text_features(texts: pa.Array) -> np.ndarray:
-    """Per text, the root of the share of each pair of neighbouring byte classes, over the whole text."""
+    """Per text, its byte classes, words and repetition, over the whole text."""
     texts, out = filled(texts), []
     for lo, hi in slices(texts):
-        parts = [t.encode() + b"\n" for t in texts.slice(lo, hi - lo).to_pylist()]
-        kind = CLASSES[np.frombuffer(b"".join(parts), np.uint8)]
-        row = np.repeat(np.arange(len(parts)), list(map(len, parts)))
-        same = row[1:] == row[:-1]
-        cell = (row[:-1] * KINDS + kind[:-1]) * KINDS + kind[1:]
-        pairs = np.bincount(cell[same], minlength=len(parts) * KINDS * KINDS).reshape(len(parts), -1)
-        out.append(np.sqrt(pairs / np.maximum(pairs.sum(1, keepdims=True), 1)).astype(np.float32))
-    return np.concatenate(out) if out else np.zeros((0, KINDS * KINDS), np.float32)
+        parts = texts.slice(lo, hi - lo).to_pylist()
+        out.append(np.hstack([class_features([t.encode() + b"\n" for t in parts]), np.stack([word_features(t) for t in parts])]))
+    return np.concatenate(out) if out else np.zeros((0, KINDS * KINDS + WORD_SLOTS + 3 * (REPEAT_STEPS + 1)), np.float32)
 
 
 def metadata_features(columns: list[pa.Array]) -> np.ndarray:

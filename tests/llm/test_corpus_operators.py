@@ -163,3 +163,26 @@ def test_quality_is_learned_from_labels(spark):
     held = quality.score_quality(table.where("doc_id >= 160"), model).collect()
     assert all((r.quality_score > 0.5) == bool(r.quality) for r in held)
     assert quality.train(table, table.select("doc_id", "quality").limit(0), metadata_cols=("source",)) is None
+
+
+def test_quality_sees_words_and_repetition_and_not_only_their_shape(spark):
+    # Texts are made up for this test: all words have the same length and case.
+    draw = np.random.default_rng(3)
+    words = ["".join(draw.choice(list("abcdefgh"), 5)) for _ in range(400)]
+    spam, plain = words[:40], words[40:]
+
+    def text(kind):
+        if kind == "repeated":
+            return " ".join(w for w in draw.choice(plain, 6) for _ in range(10))
+        if kind == "lines":
+            return "\n".join([" ".join(draw.choice(plain, 6))] * 10)
+        return " ".join(draw.choice(spam if kind == "spam" else plain, 60))
+
+    kinds = ["repeated", "lines", "spam", "good", "good", "good"]
+    rows = [(i, text(kinds[i % 6]), "s", int(i % 6 > 2)) for i in range(900)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, source string, quality int")
+    model = quality.train(table, table.select("doc_id", "quality").where("doc_id < 600"), metadata_cols=("source",))
+    held = quality.score_quality(table.where("doc_id >= 600"), model).collect()
+    for kind in set(kinds):
+        right = [(r.quality_score > 0.5) == bool(r.quality) for r in held if kinds[r.doc_id % 6] == kind]
+        assert np.mean(right) > 0.95, kind
