@@ -20,6 +20,9 @@ from onair.sources.tables import table_path
 
 LEAST_QUALITY = 0.5
 LEAST_CERTAINTY = 0.5
+#: A text may cost this many times the bits a byte of nearly all held-out texts of its language, and some bits more.
+MOST_SURPRISE = 1.5
+SPARE_BITS = 64
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -30,9 +33,21 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents without a letter, and those that no language explains better than the others together."""
-    found = language_id.identify(docs, language_id.train(docs))
-    return found.where((F.col("lang_pred") != language_id.UNKNOWN) & (F.col("score") >= LEAST_CERTAINTY)).select(docs.columns)
+    """Drop documents without a letter, those that no language explains better than the others together, and those in none of them.
+
+    A text in a language without labels still has a best one among the others,
+    but costs far more bits than that language's own texts.  The usual cost is
+    measured on a tenth of the labelled documents, which the model never saw.
+    """
+    held = F.pmod(F.hash("doc_id"), F.lit(10)) == 0
+    model = language_id.train(docs.where(~held))
+    usual = (language_id.identify(docs.where(held & F.col("lang").isNotNull()), model).where("lang = lang_pred")
+                        .groupBy("lang").agg(F.percentile_approx("bits_per_byte", 0.99).alias("bits")).collect())
+    limits = F.create_map(*[F.lit(x) for r in usual for x in (r.lang, MOST_SURPRISE * r.bits)]) if usual else None
+    found = language_id.identify(docs, model)
+    fits = F.lit(True) if limits is None else F.coalesce(
+        F.col("bits_per_byte") <= F.element_at(limits, F.col("lang_pred")) + SPARE_BITS / F.octet_length("text"), F.lit(True))
+    return found.where((F.col("lang_pred") != language_id.UNKNOWN) & (F.col("score") >= LEAST_CERTAINTY) & fits).select(docs.columns)
 
 
 def cut_site_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
