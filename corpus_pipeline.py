@@ -58,10 +58,14 @@ def cut_site_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of each near-duplicate component; rows of one id stay together."""
-    members = near_duplicates(docs)
-    copies = members.where("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(stored(copies, "copies"), "doc_id", "left_anti").select(docs.columns)
+    """Keep one row of each near-duplicate component: the one with the smallest id, or any if none has an id."""
+    rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
+    members = near_duplicates(rows, id_col="_row").select(F.col("doc_id").alias("_row"), "component_id")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "_row")
+    members = stored(members.join(rows.select("_row", "doc_id"), "_row").select("_row", "component_id", order.alias("order")), "members")
+    first = members.groupBy("component_id").agg(F.min("order").getField("_row").alias("first"))
+    copies = members.join(first, "component_id").where("_row <> first").select("_row")
+    return rows.join(stored(copies, "copies"), "_row", "left_anti").select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
