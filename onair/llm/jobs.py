@@ -9,6 +9,8 @@ from onair.llm import language_id, quality
 from onair.llm.nearest import largest_inner_products
 from onair.llm.packing import pack
 from onair.llm.pieces import decode_pieces, encode_pieces
+from onair.llm.resampling import rank_by_likeness
+from onair.llm.shards import write_shards
 from onair.llm.simhash import near_duplicates
 from onair.llm.site_lines import drop_site_lines
 from onair.llm.token_store import ids_crc32, read_token_ids, write_token_ids
@@ -85,3 +87,15 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 def documents_without_site_lines(spark: SparkSession, folder: str) -> DataFrame:
     """All documents without the lines that recur across their source."""
     return drop_site_lines(_table(spark, folder, "documents"))
+
+
+def document_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all documents as eight shards of nearly equal bytes and report each one's place."""
+    written = write_shards(_table(spark, folder, "documents"), scratch_path(spark, "shards"))
+    return written.select("doc_id", (F.coalesce(F.octet_length("text"), F.lit(0)) + 1).cast("long").alias("size"),
+                          F.crc32("text").alias("text_crc32"), F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def documents_like_benchmark(spark: SparkSession, folder: str) -> DataFrame:
+    """Rank a quarter of the documents, drawn with preference for those that read like the benchmark."""
+    return rank_by_likeness(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
