@@ -10,6 +10,8 @@ import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 
 ROWS_PER_BATCH = 1000
+#: Rows whose dense features, several KB each, are held at a time.
+ROWS_OF_FEATURES = 200
 SLICE_BYTES = 4 << 20
 
 

@@ -3,7 +3,7 @@
 Where no token can cross from one chunk of a text into the next, a text's ids
 are its chunks' ids in order.  So each distinct chunk is segmented once by the
 tokenizer's own library, and the ids are joined back to the chunks' positions.
-A worker keeps its table over batches.  When the table is full, chunks that were
+A task keeps its table over batches.  When the table is full, chunks that were
 not met again since it was last full go, which costs time but changes no result.
 """
 
@@ -39,6 +39,10 @@ class ChunkTable:
         self._recent: dict[str, bytes] = {}
         self._older: dict[str, bytes] = {}
 
+    def forget(self) -> None:
+        """Free the memory of all chunks; the tokenizer stays loaded."""
+        self._recent, self._older = {}, {}
+
     def ids_of(self, chunks: list[str]) -> list[bytes]:
         """The ids of each of these distinct chunks."""
         found = list(map(self._recent.get, chunks))

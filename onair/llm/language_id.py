@@ -15,6 +15,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -72,7 +73,7 @@ def train(docs: DataFrame, order: int = 3, rows_per_language: int = 2000, most_c
             texts, langs = batch.column("text"), batch.column("lang")
             for lang in pc.unique(langs).to_pylist():
                 own = texts.filter(pc.equal(langs, lang))
-                for lo, hi in slices(own):
+                for lo, hi in slices(own, 1 << 20):
                     a, start = _joined(own.slice(lo, hi - lo), order)
                     gram = np.zeros(len(a) - order, np.int64)
                     for k in range(order + 1):
@@ -143,17 +144,18 @@ def _code_lengths(model: LanguageModel, texts: pa.Array) -> tuple[np.ndarray, np
     return bits, np.diff(np.append(start, len(a))) - k
 
 
-def identify(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> DataFrame:
+def identify(docs: DataFrame, model: LanguageModel | Broadcast, text_col: str = "text") -> DataFrame:
     """``docs`` with ``lang_pred``, ``score`` and ``bits_per_byte`` for each whole text.
 
     ``score`` is the language's share of the probability that all languages
     give the text.  A text that is null or has no letter is ``und`` with score
     0 and no bits.  Only the text is read; columns of these three names are
-    replaced, the others stay.
+    replaced, the others stay.  A ``model`` that serves several calls is best
+    broadcast once by the caller.
     """
     spark = docs.sparkSession
     keep_batches_small(spark)
-    shared = spark.sparkContext.broadcast(model)
+    shared = model if isinstance(model, Broadcast) else spark.sparkContext.broadcast(model)
 
     @F.arrow_udf(RESULT_TYPE)
     def predict(texts: pa.Array, lettered: pa.Array) -> pa.Array:

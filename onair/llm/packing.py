@@ -62,5 +62,6 @@ def pack(docs: DataFrame, model_file: str | None = None, end_id: int = 2, longes
                     pa.array(checksums(ids, np.concatenate([[0], end])), pa.int64()),
                 ], ["doc_id", "start", "length", "bucket", "doc_tokens", "sequence_id", "offset", "ids", "ids_crc32"])
                 sequence += len(length)
+        table.forget()
 
     return docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text")).mapInArrow(cut, PACKED)

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from onair.llm.batches import filled, keep_batches_small, slices
+from onair.llm.batches import ROWS_OF_FEATURES, filled, keep_batches_small, slices
 
 METADATA_SLOTS = 256
 WORD_SLOTS = 512
@@ -188,7 +188,7 @@ def train(docs: DataFrame, labels: DataFrame, most_labelled: int = 6000, most_un
     features = F.struct(*[F.col(c).alias(f"m{i}") for i, c in enumerate(metadata_cols)])
 
     def see(batches):
-        for batch in batches:
+        for batch in (whole.slice(i, ROWS_OF_FEATURES) for whole in batches for i in range(0, whole.num_rows, ROWS_OF_FEATURES)):
             yield pa.RecordBatch.from_arrays(
                 [batch.column("id"), batch.column("label"),
                  pa.array(list(text_features(batch.column("text"))), pa.list_(pa.float32())),
@@ -225,7 +225,8 @@ def score_quality(docs: DataFrame, model: QualityModel | None, text_col: str = "
 
     @F.arrow_udf("text_score double, metadata_score double, quality_score double")
     def score(texts: pa.Array, metadata: pa.Array) -> pa.Array:
-        text = np.concatenate([model.text.log_odds(text_features(texts.slice(i, 200))) for i in range(0, max(len(texts), 1), 200)])
+        text = np.concatenate([model.text.log_odds(text_features(texts.slice(i, ROWS_OF_FEATURES)))
+                               for i in range(0, max(len(texts), 1), ROWS_OF_FEATURES)])
         meta = model.metadata.log_odds(metadata_features(metadata.flatten()))
         chances = [1 / (1 + np.exp(-np.clip(x, -50, 50))) for x in (text, meta, text + meta - model.prior)]
         return pa.StructArray.from_arrays([pa.array(c, pa.float64()) for c in chances], list(names))

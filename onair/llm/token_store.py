@@ -46,6 +46,7 @@ def write_token_ids(docs: DataFrame, path: str, model_file: str | None = None, e
                     pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), pa.array(ids.view(np.int32))),
                 ], ["part", "part_start", "doc_id", "n_tokens", "ids"])
                 start += int(offsets[-1])
+        table.forget()
 
     (docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
          .repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
