@@ -40,7 +40,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
     measured on a tenth of the labelled documents, which the model never saw.
     """
     held = F.pmod(F.hash("doc_id"), F.lit(10)) == 0
-    model = language_id.train(docs.where(~held))
+    model = spark.sparkContext.broadcast(language_id.train(docs.where(~held)))
     usual = (language_id.identify(docs.where(held & F.col("lang").isNotNull()), model).where("lang = lang_pred")
                         .groupBy("lang").agg(F.percentile_approx("bits_per_byte", 0.99).alias("bits")).collect())
     limits = F.create_map(*[F.lit(x) for r in usual for x in (r.lang, MOST_SURPRISE * r.bits)]) if usual else None
