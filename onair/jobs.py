@@ -8,13 +8,15 @@ what they stored or decided.
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from onair.operators import graphs, sketches
 from onair.operators.dedupe import latest_delivery
 from onair.operators.numbering import dense_number
-from onair.plans import airplay, audience, audit, checks, conform, learning, loads, merging, reports, updates
+from onair.plans import airplay, audience, audit, checks, conform, learning, loads, merging, quarantine, reports, restatements, schedule, updates
 from onair.session import ensure_utc, scratch_path
 from onair.sources.schemas import AUDITED, KEY, LOAD_ORDER
 from onair.sources.store import Store
@@ -23,6 +25,10 @@ from onair.streaming import airplay as stream_airplay
 from onair.streaming import hourly, ingest
 
 
+#: The season that the schedule reports cover.
+SEASON = _dt.date(2023, 2, 1), _dt.date(2023, 7, 31)
+
+
 def _tables(spark: SparkSession, folder: str) -> RawTables:
     ensure_utc(spark)
     return RawTables(spark, folder)
@@ -272,6 +278,24 @@ def peak_concurrent_audience(spark: SparkSession, folder: str) -> DataFrame:
     return audience.peak_concurrent_audience(_tables(spark, folder).dailysongs)
 
 
+def airplay_restatements(spark: SparkSession, folder: str) -> DataFrame:
+    """Published daily show figures that later deliveries changed, with old and new values."""
+    store = Store(spark, scratch_path(spark, "show-figures"))
+    return restatements.airplay_restatements(_tables(spark, folder).dailysongs, store)
+
+
+def show_staff_cost(spark: SparkSession, folder: str) -> DataFrame:
+    """What each show's presenters cost on each day of the season."""
+    t = _tables(spark, folder)
+    return schedule.show_staff_cost(t.show_presenter, _salaried(t.employees), t.row_updates, *SEASON)
+
+
+def dead_air(spark: SparkSession, folder: str) -> DataFrame:
+    """Every stretch of the season's broadcasts in which the show played no music."""
+    t = _tables(spark, folder)
+    return schedule.dead_air(t.dailysongs, t.shows, t.show_presenter, *SEASON)
+
+
 def album_duration_mismatch(spark: SparkSession, folder: str) -> DataFrame:
     """Albums whose stated length or track count differs from the songs that name them."""
     t = _tables(spark, folder)
@@ -409,6 +433,15 @@ def load_station_catalogue(spark: SparkSession, folder: str) -> DataFrame:
         rows, "table_name string, batch_rows bigint, violations bigint, stored boolean, stored_rows bigint")
 
 
+def quarantine_catalogue(spark: SparkSession, folder: str) -> DataFrame:
+    """Load all eleven tables row by row into a fresh store; per table, the rows stored and held back."""
+    t = _tables(spark, folder)
+    store = Store(spark, scratch_path(spark, "quarantined-catalogue"))
+    results = quarantine.load_sound_catalogue(store, {n: t[n] for n in LOAD_ORDER})
+    return spark.createDataFrame(results, "table_name string, batch_rows bigint, repeats bigint, broken bigint, "
+                                          "orphaned bigint, stored_rows bigint")
+
+
 def reject_batch(spark: SparkSession, folder: str) -> DataFrame:
     """Violations per table and rule; a table listed here may not be stored."""
     t = _tables(spark, folder)

@@ -58,14 +58,18 @@ STORED = {
     "songs_audit": _schema(("songs_audit_id", L), ("song_id", L), ("who", S), ("when", TS)),
     "employees_audit": _schema(("employees_audit_id", L), ("employee_id", L), ("who", S), ("when", TS)),
     "shows_audit": _schema(("shows_audit_id", L), ("show_id", L), ("who", S), ("when", TS)),
-    # Streaming ingest: rejected play rows with the rules they broke, and play ids already seen.
-    "dailysongs_quarantine": T.StructType(list(RAW["dailysongs"].fields)
-                                          + [T.StructField("rules", T.ArrayType(S), True)]),
+    # Streaming ingest: play ids already seen.
     "seen_plays": _schema(("daily_song_id", L)),
+    # Latest published figures per show and day of airing.
+    "show_figures": _schema(("show_id", L), ("play_date", D), ("plays", L), ("listeners", L), ("since", D)),
     "hourly_deltas": _schema(("hour_start", TS), ("plays", L), ("listeners", L)),
     "country_deltas": _schema(("country", S), ("n", L), ("secs", I)),
 }
 
+# Raw rows that may not be stored, with the rules that each of them broke.
+STORED |= {f"{table}_quarantine": T.StructType([*schema.fields, T.StructField("rules", T.ArrayType(S), True)])
+           for table, schema in RAW.items() if table != "row_updates"}
+
 # Key column of each table (the first column), and the audit table fed by inserts.
 KEY = {
     "artists": "artist_id", "genres": "genre_id", "albums": "album_id", "songs": "song_id",
