@@ -58,8 +58,8 @@ STORED = {
     "songs_audit": _schema(("songs_audit_id", L), ("song_id", L), ("who", S), ("when", TS)),
     "employees_audit": _schema(("employees_audit_id", L), ("employee_id", L), ("who", S), ("when", TS)),
     "shows_audit": _schema(("shows_audit_id", L), ("show_id", L), ("who", S), ("when", TS)),
-    # Streaming ingest: play ids already seen.
-    "seen_plays": _schema(("daily_song_id", L)),
+    # Streaming ingest: the last audit id that each micro-batch gave.
+    "ingested_batches": _schema(("last_audit_id", L)),
     # Latest published figures per show and day of airing.
     "show_figures": _schema(("show_id", L), ("play_date", D), ("plays", L), ("listeners", L), ("since", D)),
     "hourly_deltas": _schema(("hour_start", TS), ("plays", L), ("listeners", L)),

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from onair.plans.reports import country_rollup, credited_plays
 from onair.sources.store import Store
-from onair.streaming.plays import new_first_arrivals, play_stream, run_available
+from onair.streaming.plays import new_first_arrivals, play_stream, run_available, with_new_ids
 
 REPORT_SCHEMA = "country string, num_of_artists bigint, duration_of_longest_song string"
 
@@ -27,7 +27,7 @@ class CountryAirplay:
         self.report_path = store.path("airplay_by_country")
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        new = new_first_arrivals(batch, self.store, batch_id)
+        new = new_first_arrivals(batch)
         spelled = credited_plays(new, self.songs, self.credits, self.artists, self.threshold)
         self.store.write("country_deltas", spelled, batch_id)
         merged = (self.store.read("country_deltas").groupBy("country")
@@ -40,6 +40,6 @@ def airplay_by_country_stream(spark, source: str, root: str, songs: DataFrame, c
                               max_files_per_trigger: int | None = None) -> DataFrame:
     store = Store(spark, root)
     handler = CountryAirplay(store, songs, credits, artists)
-    run_available(play_stream(spark, source, glob, max_files_per_trigger), handler, f"{root}/_checkpoint")
+    run_available(with_new_ids(play_stream(spark, source, glob, max_files_per_trigger)), handler, f"{root}/_checkpoint")
     report = spark.read.schema(REPORT_SCHEMA).parquet(handler.report_path)
     return report.orderBy("num_of_artists", (F.col("country") == "TOTAL"), F.col("country").asc_nulls_first())

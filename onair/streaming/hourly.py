@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from onair.functions import read_play_time
 from onair.sources.store import Store
-from onair.streaming.plays import new_first_arrivals, play_stream, run_available
+from onair.streaming.plays import new_first_arrivals, play_stream, run_available, with_new_ids
 
 
 class HourlyListeners:
@@ -25,7 +25,7 @@ class HourlyListeners:
         self.result_path = store.path("hourly_listeners")
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        new = new_first_arrivals(batch, self.store, batch_id)
+        new = new_first_arrivals(batch)
         start = read_play_time("start_time")
         delta = (new.select(start.alias("start_ts"), "num_of_listeners").where(F.col("start_ts").isNotNull())
                     .groupBy(F.date_trunc("hour", "start_ts").alias("hour_start"))
@@ -43,5 +43,5 @@ def hourly_listeners(spark, source: str, root: str, glob: str | None = None,
     """Run the stream over what ``source`` holds now and return the hourly result table."""
     store = Store(spark, root)
     handler = HourlyListeners(store)
-    run_available(play_stream(spark, source, glob, max_files_per_trigger), handler, f"{root}/_checkpoint")
+    run_available(with_new_ids(play_stream(spark, source, glob, max_files_per_trigger)), handler, f"{root}/_checkpoint")
     return spark.read.schema("hour_start timestamp, plays bigint, listeners bigint").parquet(handler.result_path)

@@ -7,23 +7,22 @@ each play id the first acceptable arrival is stored; later ones are
 quarantined with rule ``primary_key``.  Accepted plays are audited with
 dense ids continuing after the audit rows of earlier batches.
 
-Lateness never matters: there is no watermark, and the de-duplication state
-is the stored plays table itself.
+Lateness never matters: there is no watermark, and the ids accepted so far are
+keyed state of the stream, so no micro-batch reads what is stored already.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from onair.functions import read_play_time
-from onair.operators.dedupe import arrival_order, tie_break
 from onair.plans.audit import audit_rows, load_time, loading_user
 from onair.session import cut_lineage
 from onair.sources.store import Store
-from onair.streaming.plays import earlier, play_stream, run_available
+from onair.streaming.plays import earlier, is_first_of_new_id, play_stream, run_available, with_new_ids
 
 ARRIVAL = ["received_at", "num_of_listeners", "daily_song_id"]
 
@@ -37,9 +36,10 @@ class PlayIngest:
         self.who = who
         self.at = at
 
-    def _checked(self, batch: DataFrame) -> DataFrame:
+    def checked(self, plays: DataFrame) -> DataFrame:
+        """The streamed plays with the ``rules`` they break, and the ids that are new among the others."""
         start, end = read_play_time("start_time"), read_play_time("end_time")
-        rows = (batch.withColumn("_start", start).withColumn("_end", end)
+        rows = (plays.withColumn("_start", start).withColumn("_end", end)
                      .join(self.song_ids, F.col("song_id") == F.col("_song"), "left")
                      .join(self.show_ids, F.col("show_id") == F.col("_show"), "left"))
         c = F.col
@@ -51,37 +51,28 @@ class PlayIngest:
             F.when(c("num_of_listeners") <= 0, F.lit("numeric_range")),
             F.when(c("_start") >= c("_end"), F.lit("play_interval")),
         )
-        return rows.withColumn("rules", F.array_distinct(F.filter(failing, lambda r: r.isNotNull())))
+        rows = rows.withColumn("rules", F.array_distinct(F.filter(failing, lambda r: r.isNotNull())))
+        return with_new_ids(rows, F.size("rules") == 0)
 
-    def _decided(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        """Every row of the batch with ``_accepted``: its play id's first acceptable, unseen arrival.
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        """Store each new id's first acceptable arrival, quarantine the other rows.
 
-        One shuffle on the play id: rows that pass every rule and whose id no
-        earlier batch accepted rank first, in arrival order with a full
-        tie-break, so the choice is the same on any recomputation.
+        The order has a full tie-break, so the choice is the same on any recomputation.
         """
-        seen = (earlier(self.store, "dailysongs", batch_id)
-                .select("daily_song_id", F.lit(True).alias("_seen")).distinct())
-        checked = self._checked(batch).join(seen, "daily_song_id", "left")
-        candidate = (F.size("rules") == 0) & F.col("_seen").isNull()
-        w = Window.partitionBy("daily_song_id").orderBy(candidate.desc(), *arrival_order(), *tie_break(batch))
-        return (checked.withColumn("_candidate", candidate)
-                       .withColumn("_accepted", F.col("_candidate") & (F.row_number().over(w) == 1)))
-
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        decided = cut_lineage(self._decided(batch, batch_id))
+        spark, sound = batch.sparkSession, F.size("rules") == 0
+        decided = cut_lineage(batch.withColumn("_accepted", sound & is_first_of_new_id(batch, [sound.desc()])).where("not _new_id"))
         accepted = decided.where("_accepted")
         rejected = (decided.where(~F.col("_accepted"))
                            .withColumn("rules", F.when(F.size("rules") == 0, F.array(F.lit("primary_key")))
                                                  .otherwise(F.col("rules"))))
         self.store.write("dailysongs", accepted.withColumn("start_time", F.col("_start"))
                                                .withColumn("end_time", F.col("_end")), batch_id)
-        last = earlier(self.store, "dailysongs_audit", batch_id).agg(F.max("dailysongs_audit_id")).first()[0] or 0
+        last = earlier(self.store, "ingested_batches", batch_id).agg(F.max("last_audit_id")).first()[0] or 0
         audit = audit_rows(accepted, "daily_song_id", "dailysongs_audit_id",
                            who=self.who or loading_user(spark), at=self.at or load_time(),
                            order=ARRIVAL, start=last)
         self.store.write("dailysongs_audit", audit, batch_id)
+        self.store.write("ingested_batches", spark.range(1).select(F.lit(last + accepted.count()).alias("last_audit_id")), batch_id)
         self.store.write("dailysongs_quarantine", rejected, batch_id)
 
 
@@ -91,5 +82,5 @@ def ingest_plays(spark, source: str, root: str, songs: DataFrame, shows: DataFra
     """Run the ingest over what ``source`` holds now; returns the store with plays, audit and quarantine."""
     store = Store(spark, root)
     handler = PlayIngest(store, songs, shows, who, at)
-    run_available(play_stream(spark, source, glob, max_files_per_trigger), handler, f"{root}/_checkpoint")
+    run_available(handler.checked(play_stream(spark, source, glob, max_files_per_trigger)), handler, f"{root}/_checkpoint")
     return store

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
@@ -103,3 +104,29 @@ def test_country_stream_does_not_depend_on_batches(spark):
     plays.write.mode("append").parquet(whole_source)
     whole = airplay_by_country_stream(spark, whole_source, whole_root, t.songs, t.artist_song, t.artists)
     assert [tuple(r) for r in split.collect()] == [tuple(r) for r in whole.collect()]
+
+
+def _forget_last_commit(root):
+    """As if the run had died after its last micro-batch was written but before the stream noted so."""
+    commits = Path(root.removeprefix("file:")) / "_checkpoint" / "commits"
+    last = max(int(f.name) for f in commits.iterdir() if f.name.isdigit())
+    for name in (str(last), f".{last}.crc"):
+        (commits / name).unlink(missing_ok=True)
+
+
+def test_replayed_micro_batches_change_nothing(spark):
+    from onair.streaming.hourly import hourly_listeners
+    spark.conf.set("spark.sql.session.timeZone", "UTC")
+    songs, shows = spark.createDataFrame([(1,)], "song_id bigint"), spark.createDataFrame([(7,)], "show_id bigint")
+    source, root, hours = (scratch_path(spark, f"replay-{n}") for n in ("in", "store", "hours"))
+    play = lambda i, n, minute: (i, 1, f"2023-07-01 10:{minute:02}", None, 7, n, T0 + dt.timedelta(minutes=minute))
+    look = lambda store: [sorted(map(repr, store.read(t).drop("when").collect())) for t in ("dailysongs", "dailysongs_audit", "dailysongs_quarantine")]
+    for batch in ([play(i, 10 + i, i) for i in range(9)], [play(3, 99, 50), play(20, 5, 51), play(20, 6, 52)]):
+        _plays(spark, batch).write.mode("append").parquet(source)
+        before = look(ingest_plays(spark, source, root, songs, shows))
+        counted = hourly_listeners(spark, source, hours).collect()
+        for folder in (root, hours):
+            _forget_last_commit(folder)
+        assert look(ingest_plays(spark, source, root, songs, shows)) == before
+        assert hourly_listeners(spark, source, hours).collect() == counted
+    assert len(before[0]) == 10 and len(before[2]) == 2 and counted[0].listeners == sum(range(10, 19)) + 5
