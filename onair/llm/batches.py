@@ -7,7 +7,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 ROWS_PER_BATCH = 1000
 #: Rows whose dense features, several KB each, are held at a time.
@@ -22,6 +22,14 @@ def keep_batches_small(spark: SparkSession) -> None:
         spark.conf.set(key, str(ROWS_PER_BATCH))
 
 
+def unused_name(table: DataFrame, name: str) -> str:
+    """``name`` with as many underscores before it as no column of ``table`` has."""
+    taken = {c.lower() for c in table.columns}
+    while name.lower() in taken or not name.startswith("_"):
+        name = f"_{name}"
+    return name
+
+
 def filled(texts: pa.Array) -> pa.Array:
     """The texts with null read as the empty text."""
     return pc.fill_null(texts, "")

@@ -19,7 +19,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from onair.llm.batches import filled, keep_batches_small, slices
+from onair.llm.batches import filled, keep_batches_small, slices, unused_name
 
 UNKNOWN = "und"
 RESULT_TYPE = "lang_pred string, score double, bits_per_byte double"
@@ -178,5 +178,6 @@ def identify(docs: DataFrame, model: LanguageModel | Broadcast, text_col: str =
             ["lang_pred", "score", "bits_per_byte"])
 
     lettered = F.coalesce(F.col(text_col).rlike(r"\p{L}"), F.lit(False))
-    found = docs.withColumn("_language", predict(F.col(text_col), lettered))
-    return found.withColumns({c: F.col(f"_language.{c}") for c in ("lang_pred", "score", "bits_per_byte")}).drop("_language")
+    result = unused_name(docs, "language")
+    found = docs.withColumn(result, predict(F.col(text_col), lettered))
+    return found.withColumns({c: F.col(result)[c] for c in ("lang_pred", "score", "bits_per_byte")}).drop(result)

@@ -22,6 +22,8 @@ from pyspark.sql import types as T
 from onair.llm.batches import filled, keep_batches_small
 
 WORDS_PER_PHRASE = 6
+#: A phrase ends here at the latest, or a text that repeats the same few words might be a single one.
+MOST_WORDS = 24
 PARAGRAPHS_PER_SECTION = 8
 ROOT_DIGITS, BRANCH_DIGITS = 32, 6
 PLACES = T.ArrayType(T.StructType([T.StructField("section", T.IntegerType()), T.StructField("paragraph", T.IntegerType())]))
@@ -32,10 +34,10 @@ def _hash(parts: list[str]) -> str:
 
 
 def phrases(paragraph: str) -> list[str]:
-    """The paragraph cut after each word whose hash is a multiple of ``WORDS_PER_PHRASE``."""
+    """The paragraph cut after each word whose hash is a multiple of ``WORDS_PER_PHRASE``, or after ``MOST_WORDS``."""
     words, found, start = paragraph.split(" "), [], 0
     for end, word in enumerate(words, 1):
-        if not crc32(word.encode()) % WORDS_PER_PHRASE:
+        if not crc32(word.encode()) % WORDS_PER_PHRASE or end - start == MOST_WORDS:
             found.append(" ".join(words[start:end]))
             start = end
     return found + [" ".join(words[start:])] if start < len(words) else found

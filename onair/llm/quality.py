@@ -19,7 +19,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from onair.llm.batches import ROWS_OF_FEATURES, filled, keep_batches_small, slices
+from onair.llm.batches import ROWS_OF_FEATURES, filled, keep_batches_small, slices, unused_name
+from onair.session import stored
 
 METADATA_SLOTS = 256
 WORD_SLOTS = 512
@@ -146,68 +147,101 @@ class QualityModel:
     metadata_cols: tuple[str, ...]
 
 
-def co_train(views: list[np.ndarray], labels: np.ndarray, rounds: int, per_round: int) -> list[LinearModel]:
-    """Train both views; ``labels`` has 1, 0 or -1 (unlabelled)."""
-    penalties, own = (1e-5, 1e-2), [labels.copy(), labels.copy()]
-    models = [fit(v[l >= 0], l[l >= 0] == 1, p) for v, l, p in zip(views, own, penalties)]
-    good = (labels == 1).sum() / max((labels >= 0).sum(), 1)
-    for _ in range(rounds):
-        for teacher, pupil in ((0, 1), (1, 0)):
-            odds = models[teacher].log_odds(views[teacher])
-            for label, sign, share in ((1, -1, good), (0, 1, 1 - good)):
-                sure = np.flatnonzero((own[pupil] < 0) & (-sign * odds > SURE))
-                own[pupil][sure[np.argsort(sign * odds[sure], kind="stable")[:max(1, round(per_round * share))]]] = label
-        models = [fit(v[l >= 0], l[l >= 0] == 1, p) for v, l, p in zip(views, own, penalties)]
-    return models
-
-
 #: Log-odds beyond which a view may label pages for the other (19 to 1).
 SURE = 3.0
+PENALTIES = {"text": 1e-5, "metadata": 1e-2}
+
+
+def _page(docs: DataFrame, id_col: str, text_col: str, metadata_cols: tuple[str, ...]) -> DataFrame:
+    """``id``, ``text`` and ``metadata`` of the documents that have an id."""
+    metadata = F.struct(*[F.col(c).alias(f"m{i}") for i, c in enumerate(metadata_cols)])
+    return docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), metadata.alias("metadata")).where("id is not null")
 
 
-def train(docs: DataFrame, labels: DataFrame, most_labelled: int = 6000, most_unlabelled: int = 4000, rounds: int = 4,
-          per_round: int = 400, id_col: str = "doc_id", text_col: str = "text", label_col: str = "quality",
+def _views(batches):
+    """Batches of pages with both views' features, a bounded number of rows at a time."""
+    for whole in batches:
+        for i in range(0, whole.num_rows, ROWS_OF_FEATURES):
+            batch = whole.slice(i, ROWS_OF_FEATURES)
+            yield batch, text_features(batch.column("text")), metadata_features(batch.column("metadata").flatten())
+
+
+def _features(pages: DataFrame, drawn: DataFrame) -> tuple[np.ndarray, np.ndarray, dict[str, np.ndarray]]:
+    """Id, label and both views' features of the ``drawn`` pages (``id``, ``label``), a bounded number."""
+
+    def see(batches):
+        for batch, text, metadata in _views(batches):
+            yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("label"), pa.array(list(text), pa.list_(pa.float32())),
+                                              pa.array(list(metadata), pa.list_(pa.float32()))], ["id", "label", "text", "metadata"])
+
+    seen = (pages.join(F.broadcast(drawn), "id").select("id", "label", "text", "metadata")
+                 .mapInArrow(see, "id long, label int, text array<float>, metadata array<float>").toArrow())
+    rows = len(seen)
+    return (seen.column("id").to_numpy(), seen.column("label").to_numpy(),
+            {c: seen.column(c).combine_chunks().flatten().to_numpy().reshape(rows, -1) if rows else None for c in PENALTIES})
+
+
+def _surest(pages: DataFrame, models: dict[str, LinearModel], wanted: dict[int, int], taken: dict[str, set[int]]) -> dict[str, dict[int, int]]:
+    """Labels that each view gives the other: of all ``pages``, the ``wanted`` number that it is surest of, by label.
+
+    Pages with the same odds in both views are copies for this purpose, and one
+    of them is enough.  ``taken`` names the pages that a view has had before.
+    """
+
+    def judge(batches):
+        for batch, text, metadata in _views(batches):
+            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(models["text"].log_odds(text).astype(np.float64)),
+                                              pa.array(models["metadata"].log_odds(metadata).astype(np.float64))], ["id", "text", "metadata"])
+
+    odds = pages.mapInArrow(judge, "id long, text double, metadata double").where(f"abs(text) > {SURE} or abs(metadata) > {SURE}")
+    odds = stored(odds.groupBy("text", "metadata").agg(F.min("id").alias("id")), "sure-pages")
+    given: dict[str, dict[int, int]] = {}
+    for teacher, pupil in (("text", "metadata"), ("metadata", "text")):
+        given[pupil] = {}
+        for label, number in wanted.items():
+            sure = F.col(teacher) * (1 if label else -1)
+            best = odds.where(sure > SURE).orderBy(sure.desc(), F.xxhash64("id")).limit(number + len(taken[pupil])).select("id").collect()
+            given[pupil] |= dict.fromkeys([r.id for r in best if r.id not in taken[pupil]][:number], label)
+    return given
+
+
+def train(docs: DataFrame, labels: DataFrame, most_labelled: int = 6000, rounds: int = 2, per_round: int = 800,
+          id_col: str = "doc_id", text_col: str = "text", label_col: str = "quality",
           metadata_cols: tuple[str, ...] = ("source", "lang", "n_chars")) -> QualityModel | None:
-    """Fit on about ``most_labelled`` labelled and ``most_unlabelled`` other documents.
+    """Fit on about ``most_labelled`` labelled documents and the surest of all others.
 
-    Both samples are taken by a hash of the id.  ``labels`` has ``id_col`` and
-    ``label_col`` (1 good, 0 bad); null labels and ids are left out, and an id
-    with several labels counts with the largest.  Returns None unless both
-    labels occur.
+    The labelled sample is taken by a hash of the id.  ``labels`` has ``id_col``
+    and ``label_col`` (1 good, 0 bad); null labels and ids are left out, and an
+    id with several labels counts with the largest.  In each round, both views
+    judge every document without a label, and each hands the ``per_round`` it is
+    surest of to the other.  Returns None unless both labels occur.
     """
-    spark = docs.sparkSession
-    keep_batches_small(spark)
+    keep_batches_small(docs.sparkSession)
     known = labels.where(f"`{id_col}` is not null and `{label_col}` in (0, 1)").groupBy(F.col(id_col).alias("id")).agg(
         F.max(label_col).cast("int").alias("label"))
-    total = labels.count()
-    ids = docs.select(F.col(id_col).alias("id")).where("id is not null")
-    pool = ids.count()
-    part = lambda most, n: F.pmod(F.xxhash64("id"), F.lit(BUCKETS)) < int(BUCKETS * min(1.0, most / max(n, 1)))
-    others = ids.where(part(most_unlabelled, pool)).distinct().join(known, "id", "left_anti").withColumn("label", F.lit(-1))
-    drawn = known.where(part(most_labelled, total)).unionByName(others)
-    features = F.struct(*[F.col(c).alias(f"m{i}") for i, c in enumerate(metadata_cols)])
-
-    def see(batches):
-        for batch in (whole.slice(i, ROWS_OF_FEATURES) for whole in batches for i in range(0, whole.num_rows, ROWS_OF_FEATURES)):
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("id"), batch.column("label"),
-                 pa.array(list(text_features(batch.column("text"))), pa.list_(pa.float32())),
-                 pa.array(list(metadata_features(batch.column("metadata").flatten())), pa.list_(pa.float32()))],
-                ["id", "label", "text", "metadata"])
-
-    seen = (docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), features.alias("metadata"))
-                .join(F.broadcast(drawn), "id").select("id", "label", "text", "metadata")
-                .mapInArrow(see, "id long, label int, text array<float>, metadata array<float>").toArrow())
-    label, order = seen.column("label").to_numpy(), np.argsort(seen.column("id").to_numpy(), kind="stable")
+    share = min(1.0, most_labelled / max(labels.count(), 1))
+    pages = _page(docs, id_col, text_col, metadata_cols)
+    ids, label, views = _features(pages, known.where(F.pmod(F.xxhash64("id"), F.lit(BUCKETS)) < int(BUCKETS * share)))
+    order = np.argsort(ids, kind="stable")
     order = order[np.random.default_rng(0).permutation(len(order))]  # in case labels follow ids
-    views = [seen.column(c).combine_chunks().flatten().to_numpy().reshape(len(label), -1)[order] for c in ("text", "metadata")]
-    label = label[order]
-    held = (label >= 0) & (np.cumsum(label >= 0) % 4 == 0)
+    held = np.zeros(len(order), bool)
+    held[order[3::4]] = True
     if min((label[held] == 1).sum(), (label[held] == 0).sum(), (label[~held] == 1).sum(), (label[~held] == 0).sum()) == 0:
         return None
-    models = co_train([v[~held] for v in views], label[~held], rounds, per_round)
-    text, metadata = (calibrate(m, v[held], label[held] == 1) for m, v in zip(models, views))
-    good = (label[label >= 0] == 1).mean()
+    good = (label == 1).mean()
+    own = {c: (views[c][~held], label[~held] == 1) for c in PENALTIES}
+    models = {c: fit(*own[c], PENALTIES[c]) for c in PENALTIES}
+    others, taken = pages.join(known, "id", "left_anti"), {c: set() for c in PENALTIES}
+    for _ in range(rounds):
+        given = _surest(others, models, {1: max(1, round(per_round * good)), 0: max(1, round(per_round * (1 - good)))}, taken)
+        for pupil, marks in given.items():
+            if marks:
+                drawn = docs.sparkSession.createDataFrame(list(marks.items()), "id long, label int")
+                _, more, seen = _features(pages, drawn)
+                own[pupil] = np.concatenate([own[pupil][0], seen[pupil]]), np.concatenate([own[pupil][1], more == 1])
+                taken[pupil] |= set(marks)
+        models = {c: fit(*own[c], PENALTIES[c]) for c in PENALTIES}
+    text, metadata = (calibrate(models[c], views[c][held], label[held] == 1) for c in PENALTIES)
     return QualityModel(text, metadata, float(np.log(good / (1 - good))), tuple(metadata_cols))
 
 
@@ -232,5 +266,6 @@ def score_quality(docs: DataFrame, model: QualityModel | None, text_col: str = "
         return pa.StructArray.from_arrays([pa.array(c, pa.float64()) for c in chances], list(names))
 
     metadata = F.struct(*[F.col(c).alias(f"m{i}") for i, c in enumerate(model.metadata_cols)])
-    scored = docs.withColumn("_quality", score(F.col(text_col), metadata))
-    return scored.withColumns({n: F.col(f"_quality.{n}") for n in names}).drop("_quality")
+    result = unused_name(docs, "quality")
+    scored = docs.withColumn(result, score(F.col(text_col), metadata))
+    return scored.withColumns({n: F.col(result)[n] for n in names}).drop(result)

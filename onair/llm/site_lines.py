@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from onair.llm.batches import unused_name
 from onair.session import stored
 
 LINES = "split({text}, '\\n', -1)"
@@ -74,12 +75,13 @@ def drop_site_lines(docs: DataFrame, most_share: float = 0.002, fewest_pages: in
     column already named ``dropped_lines`` is replaced.
     """
     found = boilerplate_lines(docs, most_share, fewest_pages, host_col, text_col)
-    by_host = stored(found.groupBy(F.col("host").alias("_host")).agg(F.collect_list("line").alias("_common")), "site-lines")
+    host, common, rest = (unused_name(docs, c) for c in ("host", "common", "kept"))
+    by_host = stored(found.groupBy(F.col("host").alias(host)).agg(F.collect_list("line").alias(common)), "site-lines")
     lines = LINES.format(text=f"`{text_col}`")
-    kept = F.expr(f"filter({lines}, x -> not array_contains(_common, xxhash64(x)))")
-    marked = (docs.join(by_host, F.col(host_col).eqNullSafe(F.col("_host")), "left")
-                  .withColumn("_kept", F.when(F.col("_common").isNotNull(), kept)))
-    dropped = F.coalesce(F.size(F.expr(lines)) - F.size("_kept"), F.lit(0))
+    kept = F.expr(f"filter({lines}, x -> not array_contains({common}, xxhash64(x)))")
+    marked = (docs.join(by_host, F.col(host_col).eqNullSafe(F.col(host)), "left")
+                  .withColumn(rest, F.when(F.col(common).isNotNull(), kept)))
+    dropped = F.coalesce(F.size(F.expr(lines)) - F.size(rest), F.lit(0))
     return (marked.withColumn("dropped_lines", dropped)
-                  .withColumn(text_col, F.when(F.col("dropped_lines") > 0, F.array_join("_kept", "\n")).otherwise(F.col(text_col)))
-                  .drop("_host", "_common", "_kept"))
+                  .withColumn(text_col, F.when(F.col("dropped_lines") > 0, F.array_join(rest, "\n")).otherwise(F.col(text_col)))
+                  .drop(host, common, rest))
