@@ -181,8 +181,9 @@ def _features(pages: DataFrame, drawn: DataFrame) -> tuple[np.ndarray, np.ndarra
             {c: seen.column(c).combine_chunks().flatten().to_numpy().reshape(rows, -1) if rows else None for c in PENALTIES})
 
 
-def _surest(pages: DataFrame, models: dict[str, LinearModel], wanted: dict[int, int], taken: dict[str, set[int]]) -> dict[str, dict[int, int]]:
-    """Labels that each view gives the other: of all ``pages``, the ``wanted`` number that it is surest of, by label.
+def _surest(pages: DataFrame, known: DataFrame, models: dict[str, LinearModel], wanted: dict[int, int],
+            taken: dict[str, set[int]]) -> dict[str, dict[int, int]]:
+    """Labels that each view gives the other: of all ``pages`` not ``known``, the ``wanted`` number that it is surest of, by label.
 
     Pages with the same odds in both views are copies for this purpose, and one
     of them is enough.  ``taken`` names the pages that a view has had before.
@@ -194,7 +195,7 @@ def _surest(pages: DataFrame, models: dict[str, LinearModel], wanted: dict[int,
                                               pa.array(models["metadata"].log_odds(metadata).astype(np.float64))], ["id", "text", "metadata"])
 
     odds = pages.mapInArrow(judge, "id long, text double, metadata double").where(f"abs(text) > {SURE} or abs(metadata) > {SURE}")
-    odds = stored(odds.groupBy("text", "metadata").agg(F.min("id").alias("id")), "sure-pages")
+    odds = stored(odds.join(known, "id", "left_anti").groupBy("text", "metadata").agg(F.min("id").alias("id")), "sure-pages")
     given: dict[str, dict[int, int]] = {}
     for teacher, pupil in (("text", "metadata"), ("metadata", "text")):
         given[pupil] = {}
@@ -231,9 +232,9 @@ def train(docs: DataFrame, labels: DataFrame, most_labelled: int = 6000, rounds:
     good = (label == 1).mean()
     own = {c: (views[c][~held], label[~held] == 1) for c in PENALTIES}
     models = {c: fit(*own[c], PENALTIES[c]) for c in PENALTIES}
-    others, taken = pages.join(known, "id", "left_anti"), {c: set() for c in PENALTIES}
+    taken = {c: set() for c in PENALTIES}
     for _ in range(rounds):
-        given = _surest(others, models, {1: max(1, round(per_round * good)), 0: max(1, round(per_round * (1 - good)))}, taken)
+        given = _surest(pages, known, models, {1: max(1, round(per_round * good)), 0: max(1, round(per_round * (1 - good)))}, taken)
         for pupil, marks in given.items():
             if marks:
                 drawn = docs.sparkSession.createDataFrame(list(marks.items()), "id long, label int")
