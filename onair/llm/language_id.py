@@ -161,7 +161,7 @@ def identify(docs: DataFrame, model: LanguageModel | Broadcast, text_col: str =
     def predict(texts: pa.Array, lettered: pa.Array) -> pa.Array:
         model, texts = shared.value, filled(texts)
         out = [[], [], []]
-        for lo, hi in slices(texts, 1 << 20):
+        for lo, hi in slices(texts, 1 << 18):
             ok = lettered.slice(lo, hi - lo).to_numpy(zero_copy_only=False).astype(bool) & bool(model.languages)
             lang, score, rate = np.full(hi - lo, UNKNOWN, object), np.zeros(hi - lo), np.full(hi - lo, np.nan)
             if ok.any():
@@ -179,5 +179,6 @@ def identify(docs: DataFrame, model: LanguageModel | Broadcast, text_col: str =
 
     lettered = F.coalesce(F.col(text_col).rlike(r"\p{L}"), F.lit(False))
     result = unused_name(docs, "language")
-    found = docs.withColumn(result, predict(F.col(text_col), lettered))
+    once = predict.asNondeterministic()  # or a filter on the result would have each text judged twice, in two workers
+    found = docs.withColumn(result, once(F.col(text_col), lettered))
     return found.withColumns({c: F.col(result)[c] for c in ("lang_pred", "score", "bits_per_byte")}).drop(result)
