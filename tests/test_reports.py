@@ -51,3 +51,12 @@ def test_views_show_rows_added_later(spark):
     rows = spark.table("employees_ordered_by_salary").collect()
     assert len(rows) == before["employees_ordered_by_salary"] + 1
     assert (rows[0].employee_id, str(rows[0].monthly_salary)) == (10 ** 9, "99999999.00")
+
+
+def test_country_report_is_ordered_by_plays_with_ties_by_country_and_the_total_last(spark):
+    artists = _rows(spark, "artists", *({"artist_id": i, "country": c} for i, c in enumerate(["Peru", "Chad", None, "Oman"])))
+    credits = _rows(spark, "artist_song", *({"artist_id": i, "song_id": i} for i in range(4)))
+    songs = _rows(spark, "songs", *({"song_id": i, "duration": f"00:0{i + 1}:00"} for i in range(4)))
+    log = _rows(spark, "dailysongs", *({"daily_song_id": k, "song_id": i, "num_of_listeners": 4000} for k, i in enumerate([0, 0, 1, 3, 2])))
+    assert [(r[0], r[1]) for r in reports.airplay_by_country(log, songs, credits, artists).collect()] == [
+        (None, 1), ("Chad", 1), ("Oman", 1), ("Peru", 2), ("TOTAL", 5)]
