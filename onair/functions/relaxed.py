@@ -10,7 +10,8 @@ database reads:
   time, one-digit parts, two-digit years (00-69 are 20xx, 70-99 are 19xx), a
   date alone (midnight), and the parts without delimiters.
 
-Fractions of a second round to the nearest second.  All readers are built-in
+Durations end at 838:59:59 either way, timestamps run from 1970-01-01 00:00:01
+to 2038-01-19 03:14:07.  Fractions of a second round to the nearest second.  All readers are built-in
 column expressions; an unreadable value gives NULL.
 """
 
@@ -26,6 +27,9 @@ _TS_DELIMITED = (r"^([0-9]{2}|[0-9]{4})[\p{Punct} ]([0-9]{1,2})[\p{Punct} ]([0-9
                  r"(?:[T ]+([0-9]{1,2})\p{Punct}([0-9]{1,2})(?:\p{Punct}([0-9]{1,2})(\.[0-9]+)?)?)?\z")
 _TS_COMPACT = r"^([0-9]{2}|[0-9]{4})([0-9]{2})([0-9]{2})(?:([0-9]{2})([0-9]{2})([0-9]{2})(\.[0-9]+)?)?\z"
 
+#: Largest duration, in seconds, and largest timestamp, in seconds since 1970.
+LONGEST, LATEST = 838 * 3600 + 59 * 60 + 59, 2 ** 31 - 1
+
 
 def _c(col) -> Column:
     return F.col(col) if isinstance(col, str) else col
@@ -55,7 +59,7 @@ def relaxed_seconds(col, time_of_day: bool = False) -> Column:
     number = F.when(c.rlike(_TIME_NUMBER) & (nm < 60) & (ns < 60),
                     nh * 3600 + nm * 60 + ns + _rounded_up(c, _TIME_NUMBER, 3))
     secs = (F.coalesce(colon, days, number) * F.when(c.startswith("-"), -1).otherwise(1)).cast("int")
-    return F.when(secs.between(0, 86399), secs) if time_of_day else secs
+    return F.when(secs.between(0, 86399) if time_of_day else F.abs(secs) <= LONGEST, secs)
 
 
 def _timestamp(c: Column, pattern: str) -> Column:
@@ -70,4 +74,5 @@ def _timestamp(c: Column, pattern: str) -> Column:
 def relaxed_timestamp(col) -> Column:
     """Timestamp (session time zone, UTC in the jobs) from any accepted date-time form."""
     c = F.trim(_c(col))
-    return F.coalesce(_timestamp(c, _TS_DELIMITED), _timestamp(c, _TS_COMPACT))
+    read = F.coalesce(_timestamp(c, _TS_DELIMITED), _timestamp(c, _TS_COMPACT))
+    return F.when(F.unix_seconds(read).between(1, LATEST), read)

@@ -18,6 +18,6 @@ SELECT CAST(employee_id AS BIGINT) AS row_key, CAST(NULL AS BIGINT) AS row_key2,
 UNION ALL
 SELECT CAST(employee_id AS BIGINT) AS row_key, CAST(NULL AS BIGINT) AS row_key2, 'gender' AS column_name, 'allowed_values' AS rule FROM employees WHERE strip_accents(lower(nfc_normalize(gender))) NOT IN ('f', 'm')
 UNION ALL
-SELECT CAST(employee_id AS BIGINT) AS row_key, CAST(NULL AS BIGINT) AS row_key2, 'monthly_salary' AS column_name, 'numeric_range' AS rule FROM employees WHERE (CASE WHEN abs((CASE WHEN regexp_full_match(monthly_salary, '-?[0-9]+(\.[0-9]{1,2})?') THEN TRY_CAST(monthly_salary AS DECIMAL(20,2)) END)) < 100000000 THEN CAST((CASE WHEN regexp_full_match(monthly_salary, '-?[0-9]+(\.[0-9]{1,2})?') THEN TRY_CAST(monthly_salary AS DECIMAL(20,2)) END) AS DECIMAL(10,2)) END) <= 0
+SELECT CAST(employee_id AS BIGINT) AS row_key, CAST(NULL AS BIGINT) AS row_key2, 'monthly_salary' AS column_name, 'numeric_range' AS rule FROM employees WHERE (CASE WHEN regexp_full_match(monthly_salary, '-?[0-9]+(\.[0-9]{1,2})?') THEN TRY_CAST(monthly_salary AS DECIMAL(20,2)) END) <= 0
 UNION ALL
 SELECT CAST(employee_id AS BIGINT) AS row_key, CAST(NULL AS BIGINT) AS row_key2, CAST(NULL AS VARCHAR) AS column_name, 'hire_date' AS rule FROM employees WHERE birth_date >= hiredate

@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from onair.functions import fold, read_hms, read_play_time, read_salary, too_long, upper_name
+from onair.functions.timecodes import read_money
 from onair.operators.append import align_by_name
 from onair.operators.numbering import dense_number
 from onair.operators.rules import (
@@ -168,7 +169,7 @@ def employees_violations(batch: DataFrame, stored: Mapping[str, DataFrame]) -> D
         RowRule("monthly_salary", "type_fit", _unreadable("monthly_salary", salary)),
         RowRule("marital_status", "allowed_values", code_not_allowed("marital_status", MARITAL_CODES)),
         RowRule("gender", "allowed_values", code_not_allowed("gender", GENDER_CODES)),
-        RowRule("monthly_salary", "numeric_range", salary <= 0),
+        RowRule("monthly_salary", "numeric_range", read_money("monthly_salary") <= 0),
         RowRule(None, "hire_date", _c("birth_date") >= _c("hiredate")),
     ]
     rows = row_violations(batch, rules, _c("employee_id"))

@@ -69,3 +69,9 @@ def test_relaxed_reading_extends_strict_reading(spark, where):
                         & ~F.col("strict_reading").eqNullSafe(F.col("relaxed_reading")))
     assert disagree.count() == 0
     assert df.where(F.col("value").isNull()).count() == 0
+
+
+def test_values_beyond_what_the_source_stores_are_unreadable(spark):
+    row = spark.createDataFrame([("838:59:59", "839:00:00", "-839:00", "2038-01-19 03:14:07", "2038-01-19 03:14:08", "1969-12-31 10:00")], "a string, b string, c string, d string, e string, f string")
+    found = row.select(*[relaxed_seconds(c) for c in "abc"], *[relaxed_timestamp(c) for c in "def"]).first()
+    assert found[0] == 3020399 and found[3] is not None and [found[i] for i in (1, 2, 4, 5)] == [None] * 4
