@@ -16,8 +16,11 @@ from pyspark.sql import functions as F
 from onair.operators import graphs, sketches
 from onair.operators.dedupe import latest_delivery
 from onair.operators.numbering import dense_number
-from onair.plans import airplay, audience, audit, checks, conform, learning, loads, merging, quarantine, reports, restatements, schedule, updates
-from onair.session import ensure_utc, scratch_path
+from onair.plans import (
+    airplay, artists, audience, audit, checks, conform, learning, loads, merging, quarantine, reports, restatements, rotation, schedule,
+    updates,
+)
+from onair.session import ensure_utc, scratch_path, stored
 from onair.sources.schemas import AUDITED, KEY, LOAD_ORDER
 from onair.sources.store import Store
 from onair.sources.tables import RawTables, table_path
@@ -519,6 +522,34 @@ def salary_history(spark: SparkSession, folder: str) -> DataFrame:
     return updates.salary_history(t.row_updates, _salaried(t.employees))
 
 
+# ---------------------------------------------------------------- artists and rotation
+
+def misspelt_artist_names(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of artist names so alike that one is probably a misspelling of the other."""
+    return artists.misspelt_names(_tables(spark, folder).artists)
+
+
+def artist_influence(spark: SparkSession, folder: str) -> DataFrame:
+    """Artists weighted by who names them as favourite, and by the influence of those who do."""
+    return artists.influence(_tables(spark, folder).artists)
+
+
+def songs_played_together(spark: SparkSession, folder: str) -> DataFrame:
+    """Sets of songs that shows often play on the same day, compared with chance."""
+    return rotation.songs_played_together(_tables(spark, folder).dailysongs)
+
+
+def show_song_variety(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated number of different songs per show in the four weeks up to each day, from stored daily sketches."""
+    summaries = stored(rotation.daily_songs(_tables(spark, folder).dailysongs), "daily-songs")
+    return rotation.song_variety(summaries)
+
+
+def song_pull(spark: SparkSession, folder: str) -> DataFrame:
+    """How much audience each song draws or loses, beyond what its shows and hours explain."""
+    return rotation.song_pull(_tables(spark, folder).dailysongs)
+
+
 # ---------------------------------------------------------------- streams
 
 def _play_source(folder: str) -> str:
