@@ -17,8 +17,8 @@ from onair.operators import graphs, sketches
 from onair.operators.dedupe import latest_delivery
 from onair.operators.numbering import dense_number
 from onair.plans import (
-    airplay, artists, audience, audit, checks, conform, learning, loads, merging, quarantine, reports, restatements, rotation, schedule,
-    updates,
+    airplay, artists, audience, audit, checks, conform, deliveries, learning, loads, merging, quarantine, reports, restatements, rotation,
+    schedule, updates,
 )
 from onair.session import ensure_utc, scratch_path, stored
 from onair.sources.schemas import AUDITED, KEY, LOAD_ORDER
@@ -445,6 +445,12 @@ def quarantine_catalogue(spark: SparkSession, folder: str) -> DataFrame:
                                           "orphaned bigint, stored_rows bigint")
 
 
+def merge_play_deliveries(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge the play log into a fresh store day by day as it was delivered; per delivery, what became of its rows."""
+    t = _tables(spark, folder)
+    return deliveries.merge_deliveries(Store(spark, scratch_path(spark, "deliveries")), t.dailysongs, t.songs, t.shows)
+
+
 def reject_batch(spark: SparkSession, folder: str) -> DataFrame:
     """Violations per table and rule; a table listed here may not be stored."""
     t = _tables(spark, folder)

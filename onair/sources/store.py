@@ -45,6 +45,12 @@ class Store:
         cols = [F.col(f.name).cast(f.dataType).alias(f.name) for f in STORED[table]]
         rows.select(*cols).write.mode("overwrite").parquet(f"{self.path(table)}/load_id={load_id}")
 
+    def write_each(self, table: str, rows: DataFrame) -> None:
+        """Write ``rows`` as the loads that their ``load_id`` names, replacing earlier tries of these loads only."""
+        cols = [F.col(f.name).cast(f.dataType).alias(f.name) for f in STORED[table]]
+        (rows.select(*cols, "load_id").hint("rebalance", "load_id").write.mode("overwrite").partitionBy("load_id")
+             .option("partitionOverwriteMode", "dynamic").parquet(self.path(table)))
+
     def seed(self, table: str, rows: DataFrame) -> None:
         """Store already typed rows as load 0 (a table that exists before any load)."""
         self.write(table, rows, 0)

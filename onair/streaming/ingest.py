@@ -27,32 +27,41 @@ from onair.streaming.plays import earlier, is_first_of_new_id, play_stream, run_
 ARRIVAL = ["received_at", "num_of_listeners", "daily_song_id"]
 
 
+def known_ids(table: DataFrame, key: str, name: str) -> DataFrame:
+    """The distinct ``key`` values of ``table`` as ``name``, with a flag ``name_ok``."""
+    return table.select(F.col(key).alias(name)).distinct().withColumn(f"{name}_ok", F.lit(True))
+
+
+def with_broken_rules(plays: DataFrame, song_ids: DataFrame, show_ids: DataFrame) -> DataFrame:
+    """Each play row with its times as read, ``_start`` and ``_end``, and the ``rules`` that it breaks by itself."""
+    start, end = read_play_time("start_time"), read_play_time("end_time")
+    rows = (plays.withColumn("_start", start).withColumn("_end", end)
+                 .join(song_ids, F.col("song_id") == F.col("_song"), "left")
+                 .join(show_ids, F.col("show_id") == F.col("_show"), "left"))
+    c = F.col
+    failing = F.array(
+        F.when(c("start_time").isNotNull() & c("_start").isNull(), F.lit("type_fit")),
+        F.when(c("end_time").isNotNull() & c("_end").isNull(), F.lit("type_fit")),
+        F.when(c("song_id").isNotNull() & c("_song_ok").isNull(), F.lit("foreign_key")),
+        F.when(c("show_id").isNotNull() & c("_show_ok").isNull(), F.lit("foreign_key")),
+        F.when(c("num_of_listeners") <= 0, F.lit("numeric_range")),
+        F.when(c("_start") >= c("_end"), F.lit("play_interval")),
+    )
+    return rows.withColumn("rules", F.array_distinct(F.filter(failing, lambda r: r.isNotNull())))
+
+
 class PlayIngest:
     def __init__(self, store: Store, songs: DataFrame, shows: DataFrame, who: str | None = None,
                  at: _dt.datetime | None = None):
         self.store = store
-        self.song_ids = songs.select(F.col("song_id").alias("_song")).distinct().withColumn("_song_ok", F.lit(True))
-        self.show_ids = shows.select(F.col("show_id").alias("_show")).distinct().withColumn("_show_ok", F.lit(True))
+        self.song_ids = known_ids(songs, "song_id", "_song")
+        self.show_ids = known_ids(shows, "show_id", "_show")
         self.who = who
         self.at = at
 
     def checked(self, plays: DataFrame) -> DataFrame:
         """The streamed plays with the ``rules`` they break, and the ids that are new among the others."""
-        start, end = read_play_time("start_time"), read_play_time("end_time")
-        rows = (plays.withColumn("_start", start).withColumn("_end", end)
-                     .join(self.song_ids, F.col("song_id") == F.col("_song"), "left")
-                     .join(self.show_ids, F.col("show_id") == F.col("_show"), "left"))
-        c = F.col
-        failing = F.array(
-            F.when(c("start_time").isNotNull() & c("_start").isNull(), F.lit("type_fit")),
-            F.when(c("end_time").isNotNull() & c("_end").isNull(), F.lit("type_fit")),
-            F.when(c("song_id").isNotNull() & c("_song_ok").isNull(), F.lit("foreign_key")),
-            F.when(c("show_id").isNotNull() & c("_show_ok").isNull(), F.lit("foreign_key")),
-            F.when(c("num_of_listeners") <= 0, F.lit("numeric_range")),
-            F.when(c("_start") >= c("_end"), F.lit("play_interval")),
-        )
-        rows = rows.withColumn("rules", F.array_distinct(F.filter(failing, lambda r: r.isNotNull())))
-        return with_new_ids(rows, F.size("rules") == 0)
+        return with_new_ids(with_broken_rules(plays, self.song_ids, self.show_ids), F.size("rules") == 0)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         """Store each new id's first acceptable arrival, quarantine the other rows.
