@@ -18,7 +18,7 @@ from onair.operators.dedupe import latest_delivery
 from onair.operators.numbering import dense_number
 from onair.plans import (
     airplay, artists, audience, audit, checks, conform, deliveries, learning, loads, merging, quarantine, reports, restatements, rotation,
-    schedule, updates,
+    schedule, staffing, updates,
 )
 from onair.session import ensure_utc, scratch_path, stored
 from onair.sources.schemas import AUDITED, KEY, LOAD_ORDER
@@ -556,6 +556,12 @@ def song_pull(spark: SparkSession, folder: str) -> DataFrame:
     return rotation.song_pull(_tables(spark, folder).dailysongs)
 
 
+def proposed_roster(spark: SparkSession, folder: str) -> DataFrame:
+    """A presenter for as many unstaffed show days as possible, without double bookings."""
+    t = _tables(spark, folder)
+    return staffing.proposed_roster(t.shows, t.show_presenter, t.presenters, t.employees)
+
+
 # ---------------------------------------------------------------- streams
 
 def _play_source(folder: str) -> str:
