@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from onair.functions import read_play_time, upper_name
 from onair.operators.dedupe import latest_delivery
-from onair.session import cut_lineage
+from onair.session import cut_lineage, stored
 
 TEST_FROM = "2023-07-01"
 VALID_FROM = "2023-06-01"
@@ -93,7 +93,8 @@ def select_listener_model(train: DataFrame) -> ListenerModel:
     """Pick grouping and shrinkage on the last month of training, then refit on all of it.
 
     Every candidate is scored in one pass: the validation rows are left
-    joined once to each grouping's medians (tables with one row per group),
+    joined once to each grouping's medians (tables with one row per group,
+    stored first, so that the join can split the plays of a hot song),
     and one aggregation averages the errors of all (grouping, shrinkage)
     pairs, so a single row of scores reaches the driver.
     """
@@ -106,9 +107,9 @@ def select_listener_model(train: DataFrame) -> ListenerModel:
     scored = valid.select(*{c for g in GROUPINGS for c in g}, _log_y().alias("_y"))
     candidates = [([], 0, base)]
     for i, grouping in enumerate(g for g in GROUPINGS if g):
-        groups = (early.groupBy(*grouping)
-                       .agg(F.percentile_approx(_log_y(), 0.5, 10000).alias(f"_m{i}"),
-                            F.count(F.lit(1)).cast("double").alias(f"_n{i}")))
+        groups = stored(early.groupBy(*grouping)
+                             .agg(F.percentile_approx(_log_y(), 0.5, 10000).alias(f"_m{i}"),
+                                  F.count(F.lit(1)).cast("double").alias(f"_n{i}")), "early-medians")
         scored = scored.join(groups, grouping, "left")
         n = F.coalesce(_c(f"_n{i}"), F.lit(0.0))
         for k in SHRINKAGE:
