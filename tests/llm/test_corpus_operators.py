@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 import xxhash
 
-from onair.llm import language_id, merkle, quality
+from onair.llm import language_id, merkle, nearest, quality
 from onair.llm.chunks import read_model
 from onair.llm.nearest import largest_inner_products
 from onair.llm.packing import binary_lengths, pack
@@ -94,6 +94,19 @@ def test_nearest_matches_brute_force_with_ties(spark):
     assert {tuple(r) for r in found} == want and len(found) == len(want)
 
 
+def test_nearest_matches_brute_force_over_many_shards(spark, monkeypatch):
+    monkeypatch.setattr(nearest, "SHARD_QUERIES", 9)
+    rng = np.random.default_rng(4)
+    centres = rng.integers(-900, 900, (12, 6))
+    vectors = [(i, (centres[i % 12] + rng.integers(-40, 40, 6)).tolist()) for i in range(1500)]
+    vectors += [(2000 + i, [7, 7, 7, 7, 7, 7]) for i in range(700)] + [(3000 + i, [i, 5 - i]) for i in range(6)] + [(4000, [2**30] * 6)]
+    table = spark.createDataFrame(vectors, "id long, vector array<long>")
+    found = largest_inner_products(table, table.where("id % 100 = 0"), 5, shard_bytes=5000).collect()
+    want = {(q, k + 1, i, -s) for q, own in vectors if q % 100 == 0 for k, (s, i) in enumerate(sorted(
+        (-sum(a * b for a, b in zip(own, v)), i) for i, v in vectors if i != q and len(v) == len(own))[:5])}
+    assert {tuple(r) for r in found} == want and len(found) == len(want)
+
+
 def test_longest_url_rule_decides(spark):
     urls = [(None, "", None, "allow"), ("nothing", "", None, "allow"), ("http://WWW.Shop.org/a/b?x", "www.shop.org", "shop.org/a/", "block"),
             ("http://shop.org/a/free/1", "shop.org", "shop.org/a/free", "allow"), ("http://myshop.org/a/", "myshop.org", "org/", "allow"),
