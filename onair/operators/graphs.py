@@ -7,7 +7,8 @@ lost executor recomputes one round, not the whole history.
 * :func:`connected_components` runs the alternating Large-Star / Small-Star
   rounds of Kiveris et al. (2014), which converge in O(log n) rounds and never
   materialise more edges than the input holds.
-* :func:`strongly_connected_components` trims nodes that cannot lie on a
+* :func:`strongly_connected_components` follows nodes with one out-edge by
+  pointer doubling.  Among the others it trims nodes that cannot lie on a
   cycle, then runs forward min-label colouring and a backward sweep from each
   colour's root (the coloring / forward-backward scheme of Orzan and of
   Fleischer et al.), peeling the found components off until none are left.
@@ -144,39 +145,65 @@ def functional_cycles(edges: DataFrame) -> DataFrame:
                                          F.col("component_size").cast("long").alias("component_size"))
 
 
-def strongly_connected_components(edges: DataFrame) -> DataFrame:
-    """``node``, ``component_id``, ``component_size`` of components that contain a cycle.
+def _between_branches(edges: DataFrame, branching: DataFrame) -> DataFrame:
+    """``node``, ``component`` of components with a cycle through a node of ``branching`` (src).
 
-    A component qualifies with two or more nodes, or one node with an edge to
-    itself; nodes on no cycle are absent.  When no node has two out-edges
-    (one row's favourite per artist, say), :func:`functional_cycles` answers
-    in logarithmically many rounds; otherwise trimming and colouring run.
+    All other nodes have one out-edge at most, so the way from one branching
+    node to the next is fixed.  Pointer doubling finds where each way ends, the
+    components are found among the branching nodes alone, and the nodes on the
+    ways inside a component join it.
     """
-    spark = edges.sparkSession
-    e = cut_lineage(edges.select("src", "dst").where(F.col("dst").isNotNull()).distinct())
-    widest = e.groupBy("src").agg(F.count(F.lit(1)).alias("_out")).agg(F.max("_out")).first()[0]
-    if widest is not None and widest <= 1:
-        return functional_cycles(e)
+    jump = cut_lineage(edges.join(branching, "src", "left_anti").select(F.col("src").alias("node"), F.col("dst").alias("to")))
+    jumps = [jump]
+    for _ in range(math.ceil(math.log2(jump.count() + 1))):
+        ahead = jump.select(F.col("node").alias("to"), F.col("to").alias("_next"))
+        jump = cut_lineage(jump.join(ahead, "to", "left").select("node", F.coalesce("_next", "to").alias("to")))
+        jumps.append(jump)
+    ways = (edges.join(branching, "src", "left_semi").withColumnRenamed("dst", "via")
+                 .join(jump.withColumnRenamed("node", "via"), "via", "left").select("src", "via", F.coalesce("to", "via").alias("dst")))
+    ways = cut_lineage(ways.join(branching.withColumnRenamed("src", "dst"), "dst", "left_semi"))
+    found = _coloured_components(ways.select("src", "dst").distinct())
+    start = found.select(F.col("node").alias("src"), "component")
+    passed = cut_lineage(ways.join(start, "src").join(start.withColumnsRenamed({"src": "dst", "component": "_end"}), "dst")
+                             .where(F.col("component") == F.col("_end")).select(F.col("via").alias("node"), "component").distinct())
+    for jump in jumps:
+        passed = cut_lineage(passed.unionByName(passed.join(jump, "node").select(F.col("to").alias("node"), "component")).distinct())
+    return found.unionByName(passed).distinct()
+
+
+def _coloured_components(edges: DataFrame) -> DataFrame:
+    """``node``, ``component`` of the components with a cycle, by trimming and colouring."""
+    e = cut_lineage(edges)
     loops = e.where(F.col("src") == F.col("dst")).select(F.col("src").alias("node"))
-    found = []
+    members = cut_lineage(e.select(F.col("src").alias("node"), F.col("src").alias("component")).limit(0))
     while True:
         e = _trim(e)
         if e.isEmpty():
             break
-        colour = _forward_colour(e)
-        comp = _backward_from_roots(e, colour)
-        found.append(comp)
-        gone = comp.select("node")
+        found = _backward_from_roots(e, _forward_colour(e)).withColumnRenamed("colour", "component")
+        members = members.unionByName(found)
+        gone = found.select("node")
         e = cut_lineage(e.join(gone.withColumnRenamed("node", "src"), "src", "left_anti")
                          .join(gone.withColumnRenamed("node", "dst"), "dst", "left_anti"))
-    if not found:
-        return spark.createDataFrame([], "node bigint, component_id bigint, component_size bigint")
-    members = found[0]
-    for f in found[1:]:
-        members = members.unionByName(f)
-    members = members.withColumnRenamed("colour", "component_id")
-    sizes = members.groupBy("component_id").agg(F.count(F.lit(1)).alias("component_size"))
-    out = members.join(sizes, "component_id")
-    single_loop = out.join(loops, "node", "left_semi")
-    return (out.where(F.col("component_size") > 1).unionByName(single_loop.where(F.col("component_size") == 1))
-               .select("node", "component_id", F.col("component_size").cast("long").alias("component_size")))
+    cyclic = (members.groupBy("component").agg(F.count("*").alias("_size")).where("_size > 1").select("component")
+                     .unionByName(loops.withColumnRenamed("node", "component")).distinct())
+    return cut_lineage(members.join(cyclic, "component", "left_semi").select("node", "component"))
+
+
+def strongly_connected_components(edges: DataFrame) -> DataFrame:
+    """``node``, ``component_id``, ``component_size`` of components that contain a cycle.
+
+    A component qualifies with two or more nodes, or one node with an edge to
+    itself; nodes on no cycle are absent.  Its id is its smallest node.  Cycles
+    of nodes with one out-edge each (one favourite per artist, say) come from
+    :func:`functional_cycles`.  Trimming and colouring, whose rounds grow with
+    the longest chain, see only the nodes with several out-edges.
+    """
+    e = cut_lineage(edges.select("src", "dst").where(F.col("dst").isNotNull()).distinct())
+    branching = cut_lineage(e.groupBy("src").agg(F.count("*").alias("_out")).where("_out > 1").select("src"))
+    if branching.isEmpty():
+        return functional_cycles(e)
+    plain = functional_cycles(e.join(branching, "src", "left_anti"))
+    members = _between_branches(e, branching)
+    sizes = members.groupBy("component").agg(F.min("node").alias("component_id"), F.count("*").alias("component_size"))
+    return plain.unionByName(members.join(sizes, "component").select("node", "component_id", "component_size"))

@@ -42,9 +42,8 @@ def _functional(rng, chain=300):
 
 
 def _general(rng):
-    # trimming removes one chain layer per round here, so the chain is shorter
-    edges = _functional(rng, chain=40)
-    return edges + [(1, 20), (35, 10), (401, 400), (520, 521)]
+    edges = _functional(rng)
+    return edges + [(1, 20), (235, 10), (401, 400), (520, 521), (800, 800), (800, 801), (810, 811), (811, 810), (811, 812), (812, 300)]
 
 
 @pytest.mark.parametrize("build", [_functional, _general])
