@@ -8,13 +8,17 @@ All checks but ``hire_date`` depend only on the update and the stored keys,
 so they run as column expressions and joins over all updates at once.
 ``hire_date`` compares a new birth or hire date with the row's *current*
 other date, which earlier applied updates may have changed; only those date
-updates are replayed in issue order per employee key (``applyInPandas``).
+updates are replayed in issue order, one employee after the other
+(``mapInArrow`` over sorted rows, which holds one batch however many updates
+an employee has).
 The last applied update of each row and column wins; updates add no audit rows.
 """
 
 from __future__ import annotations
 
-import pandas as pd
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -105,25 +109,21 @@ def update_statuses(updates: DataFrame, artists: DataFrame, employees: DataFrame
     return _replay_date_updates(staged, employees)
 
 
-def _replay_dates(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Replay one employee's candidate date updates in issue order against its current dates."""
-    pdf = pdf.sort_values(["issued_at", "update_id"])
-    birth, hire = pdf["birth_date"].iloc[0], pdf["hiredate"].iloc[0]
-    birth = None if pd.isna(birth) else birth
-    hire = None if pd.isna(hire) else hire
-    statuses = []
-    for target, value in zip(pdf["target"], pdf["value"]):
-        value = None if pd.isna(value) else value
-        b, h = (value, hire) if target == "birth_date" else (birth, value)
-        if b is not None and h is not None and b >= h:
-            statuses.append("hire_date")
-            continue
-        statuses.append("applied")
-        if target == "birth_date":
-            birth = value
-        else:
-            hire = value
-    return pd.DataFrame({"update_id": pdf["update_id"].values, "status": statuses})
+def _replay_dates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replay date updates, sorted by employee and issue order, against the dates that earlier ones left."""
+    employee = birth = hire = None
+    for batch in batches:
+        statuses = []
+        columns = (batch.column(c).to_pylist() for c in ("key_value", "birth_date", "hiredate", "target", "value"))
+        for key, stored_birth, stored_hire, target, value in zip(*columns):
+            if key != employee:
+                employee, birth, hire = key, stored_birth, stored_hire
+            new_birth, new_hire = (value, hire) if target == "birth_date" else (birth, value)
+            refused = new_birth is not None and new_hire is not None and new_birth >= new_hire
+            if not refused:
+                birth, hire = new_birth, new_hire
+            statuses.append("hire_date" if refused else "applied")
+        yield pa.record_batch([batch.column("update_id"), pa.array(statuses, pa.string())], names=["update_id", "status"])
 
 
 def _replay_date_updates(staged: DataFrame, employees: DataFrame) -> DataFrame:
@@ -135,8 +135,8 @@ def _replay_date_updates(staged: DataFrame, employees: DataFrame) -> DataFrame:
     replayed = (candidates.join(current, "key_value", "left")
                 .select("update_id", "key_value", "target", "issued_at", "birth_date", "hiredate",
                         read_date_text("new_value").alias("value"))
-                .groupBy("key_value")
-                .applyInPandas(_replay_dates, "update_id bigint, status string"))
+                .repartition("key_value").sortWithinPartitions("key_value", "issued_at", "update_id")
+                .mapInArrow(_replay_dates, "update_id bigint, status string"))
     rest = staged.where(~dates | dates.isNull())
     redone = candidates.drop("status").join(replayed, "update_id")
     return rest.unionByName(redone)
