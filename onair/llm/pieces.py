@@ -3,8 +3,8 @@
 In a BPE model whose only pieces with an inner or final whitespace marker are
 runs of markers, no piece crosses from a word into the next marker.  A text is
 then a row of marked words, each distinct one is segmented once, and the ids
-are joined back by position.  Texts with runs of spaces, outer spaces or the
-marker itself go through the library whole.
+are joined back by position.  A run of spaces goes with the word behind it.
+Only texts that hold the marker itself go through the library whole.
 """
 
 from __future__ import annotations
@@ -21,8 +21,8 @@ from onair.llm.batches import filled, keep_batches_small, slices
 from onair.llm.chunks import ChunkTable, packed, read_model
 
 MARK = "▁"
-#: Spaces that do not stand alone between two words, and the marker as a character of the text.
-UNEVEN = rf"^ |  | $|{MARK}"
+#: Spaces that do not stand alone between two words.
+UNEVEN = "^ |  | $"
 
 
 @lru_cache(maxsize=2)
@@ -42,10 +42,25 @@ def _table(model: bytes) -> ChunkTable:
     return ChunkTable(lambda words: packed(processor.encode(words, num_threads=1)))
 
 
+@lru_cache(maxsize=2)
+def _last_space(model: bytes) -> list[int]:
+    """Ids of a single space that ends a text."""
+    word, spaced = _processor(model).encode(["a", "a "], num_threads=1)
+    return spaced[len(word):]
+
+
 def _encode(texts: pa.Array, model: bytes) -> tuple[np.ndarray, np.ndarray]:
     """Ids of all texts one after the other, and the texts' offsets among them."""
-    whole = pc.match_substring_regex(texts, UNEVEN)
-    ids, offsets = _table(model).encode(pc.split_pattern(pc.if_else(whole, "", texts), " "))
+    whole = pc.match_substring(texts, MARK)
+    even = pc.if_else(whole, "", texts)
+    if pc.any(pc.match_substring_regex(even, UNEVEN)).as_py():
+        # Each chunk gets one marker from the library: the first space of the run before it.
+        ids, offsets = _table(model).encode(pc.split_pattern(pc.replace_substring_regex(even, "([^ ]) ", rf"\1{MARK}"), MARK))
+        spaced, last = pc.match_substring_regex(even, "[^ ] $").to_numpy(zero_copy_only=False), _last_space(model)
+        ids = np.insert(ids, np.repeat(offsets[1:][spaced], len(last)), np.tile(last, spaced.sum()))
+        offsets = offsets + len(last) * np.concatenate([[0], np.cumsum(spaced)])
+    else:
+        ids, offsets = _table(model).encode(pc.split_pattern(even, " "))
     if pc.any(whole).as_py():
         rows = np.split(ids, offsets[1:-1])
         for row in np.flatnonzero(whole.to_numpy(zero_copy_only=False)):

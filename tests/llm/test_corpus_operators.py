@@ -62,6 +62,18 @@ def test_pieces_equal_the_library(docs):
         assert row.decoded == library.decode(row.piece_ids)
 
 
+def test_pieces_of_uneven_spaces_equal_the_library(spark):
+    import sentencepiece
+
+    library = sentencepiece.SentencePieceProcessor(model_proto=read_model(None, "piece_bpe_32k.model"))
+    rng = np.random.default_rng(6)
+    parts = np.array([" ", " ", " ", "  ", "a", "the", "Köln", "\n", "\t", "\u3000", "\xa0", "x=1", ".", "▁", "日本", "\x00"])
+    texts = ["".join(rng.choice(parts[parts != "▁"] if i % 9 else parts, rng.integers(0, 12))) for i in range(4000)]
+    table = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string")
+    found = {r.doc_id: r.piece_ids for r in encode_pieces(table).collect()}
+    assert [found[i] for i in range(len(texts))] == library.encode(texts, add_eos=True)
+
+
 def _plain_fingerprint(text):
     words = text.translate({c: c + 32 for c in range(65, 91)}).encode().split()
     hashes = [xxhash.xxh64_intdigest(b" ".join(words[i:i + 4]), 42) for i in range(max(1, len(words) - 3))] if words else []
