@@ -20,8 +20,6 @@ MASKS = (0, 0x5A3C96E10F4B7D28, 0x2E71C05BD9863AF4, 0x714DF82A36B5C09E,
          0x1B87E4D39C60F2A5, 0x63F05A7C81DE2B49, 0x49A21D96E7350CFB, 0x37DC6B08542FA9E1)
 #: Part of a line's pages that must differ in their sketches, or the pages are near copies.
 LEAST_SPREAD = 0.4
-#: Pages from which a line on most pages of its site is frame even where the frame outweighs the pages' own text.
-MANY_PAGES = 20
 
 
 def _sketches(text: str) -> F.Column:
@@ -38,8 +36,9 @@ def boilerplate_lines(docs: DataFrame, most_share: float = 0.002, fewest_pages:
     Pages of a host with the same text count once.  A line needs
     ``fewest_pages`` pages, or all pages of a site that has fewer, but at least
     two.  The pages must also differ apart from the line, so that near copies
-    of one page do not turn its own text into boilerplate.  Blank lines never
-    count.  Lines are compared by a 64-bit hash of their exact characters.
+    of one page do not turn its own text into boilerplate, however many they
+    are.  So a frame also stays where it makes up most of each page's words.
+    Blank lines never count.  Lines are compared by a 64-bit hash of their exact characters.
     Pages without a host form one site.
     """
     lines = F.expr(f"array_distinct(transform(filter({LINES.format(text='text')}, x -> trim(x) <> ''), x -> xxhash64(x)))")
@@ -60,8 +59,7 @@ def boilerplate_lines(docs: DataFrame, most_share: float = 0.002, fewest_pages:
                       .select("host", "line", "pages", "share", F.posexplode("sketches").alias("mask", "sketch")).distinct()
                       .groupBy("host", "line", "pages", "share").agg(F.count("*").alias("sketches")))
     spread = (F.col("sketches") / len(MASKS) - 1) / (F.col("pages") - 1)
-    frame = (spread >= LEAST_SPREAD) | ((F.col("pages") >= MANY_PAGES) & (F.col("share") > 0.5))
-    return differing.where(frame).select("host", "line", "pages", "share")
+    return differing.where(spread >= LEAST_SPREAD).select("host", "line", "pages", "share")
 
 
 def drop_site_lines(docs: DataFrame, most_share: float = 0.002, fewest_pages: int = 5,

@@ -168,7 +168,7 @@ def test_frame_lines_go_on_large_and_small_sites_but_shared_text_of_near_copies_
             footer = ["All rights are ours."] if i % 150 == 1 or site != "large" else []
             rows.append((len(rows), header * (site != "small") + prose() + footer, site))
             frames[rows[-1][0]] = len(header) * (site != "small") + len(footer)
-    for site, copies in (("large", 30), ("small", 8), ("copies", 4)):
+    for site, copies in (("large", 30), ("small", 8), ("few copies", 4), ("copies", 30)):
         page = prose() + prose()
         for i in range(copies):
             edited = [line.replace(" ", f" new{i} ", 1) if n == i % 12 else line for n, line in enumerate(page)]
