@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 import datetime as _dt
+from functools import reduce
 
 import numpy as np
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -44,18 +44,28 @@ def songs_played_together(plays: DataFrame, min_days: int = 20) -> DataFrame:
     """Sets of ``songs`` that at least ``min_days`` days of a show contain, with ``show_days`` and ``lift``.
 
     Lift compares with chance: how often the set would occur if each song kept
-    its share of days but fell on them independently.  A day's songs are few,
-    as a show has only so many hours, so each day is one row for the miner.
+    its share of days but fell on them independently.  Sets grow by one song a
+    round: on each day, two frequent sets that differ in their last song only
+    make a longer one, and the days of each are counted.  A day's songs are
+    few, as a show has only so many hours, so its pairs are few as well.
     """
-    dated = latest_delivery(plays).select("show_id", F.to_date(read_play_time("start_time")).alias("date"), "song_id").dropna()
-    days = stored(dated.groupBy("show_id", "date").agg(F.collect_set("song_id").alias("items")), "show-days")
-    total = days.count()
-    share = min(1.0, (min_days - 0.5) / total) if total else 1.0  # the miner rounds share * total up
-    found = stored(FPGrowth(itemsCol="items", minSupport=share).fit(days).freqItemsets
-                   .where(F.col("freq") >= min_days).select(F.array_sort("items").alias("songs"), F.col("freq").alias("show_days")), "song-sets")
-    single = found.where("size(songs) = 1").select(F.col("songs")[0].alias("song"), (F.col("show_days") / total).alias("share"))
-    sets = found.where("size(songs) > 1")
-    chance = sets.select("songs", "show_days", F.explode("songs").alias("song")).join(single, "song").groupBy("songs", "show_days").agg(F.product("share").alias("chance"))
+    dated = latest_delivery(plays).select("show_id", F.to_date(read_play_time("start_time")).alias("date"), "song_id")
+    aired = stored(dated.dropna().distinct(), "aired-songs")
+    total = aired.select("show_id", "date").distinct().count()
+    single = stored(aired.groupBy(F.col("song_id").alias("song")).agg(F.count(F.lit(1)).alias("days")).where(F.col("days") >= min_days), "songs")
+
+    known = aired.withColumnRenamed("song_id", "song").join(single.select("song"), "song").withColumn("head", F.array().cast("array<bigint>"))
+    sets = []
+    while not sets or not sets[-1].isEmpty():
+        ends = stored(known.groupBy("show_id", "date", "head").agg(F.array_sort(F.collect_list("song")).alias("ends")).where("size(ends) > 1"), "show-days")
+        longer = (ends.select("show_id", "date", "head", "ends", F.posexplode("ends").alias("at", "end"))
+                      .select("show_id", "date", F.array_append("head", F.col("end")).alias("head"), F.explode(F.expr("slice(ends, at + 2, size(ends))")).alias("song")))
+        sets.append(stored(longer.groupBy("head", "song").agg(F.count(F.lit(1)).alias("show_days")).where(F.col("show_days") >= min_days), "song-sets"))
+        known = longer.join(sets[-1].select("head", "song"), ["head", "song"])
+
+    found = reduce(DataFrame.unionByName, sets).select(F.array_append("head", F.col("song")).alias("songs"), "show_days")
+    share = single.select("song", (F.col("days") / total).alias("share"))
+    chance = found.select("songs", "show_days", F.explode("songs").alias("song")).join(share, "song").groupBy("songs", "show_days").agg(F.product("share").alias("chance"))
     return chance.select("songs", "show_days", (F.col("show_days") / (total * F.col("chance"))).alias("lift"))
 
 

@@ -86,6 +86,13 @@ def test_sets_of_songs(spark):
     assert rotation.songs_played_together(plays.limit(0)).collect() == []
 
 
+def test_a_playlist_repeated_for_days_gives_all_its_sets(spark):
+    rows = [play(100 * day + song, song, 1, f"2023-05-{day + 1:02d} 10:00") for day in range(6) for song in range(8 if day < 4 else 3)]
+    plays = plays_table(spark, rows)
+    got = rotation.songs_played_together(plays, 4)
+    assert {tuple(r.songs): r.show_days for r in got.collect()} == {c: 6 if max(c) < 3 else 4 for n in range(2, 9) for c in combinations(range(8), n)}
+
+
 def test_pairs_of_songs_on_a_whole_table(spark):
     plays = read_raw(spark, folder("sf0.01"), "dailysongs")
     days = defaultdict(set)
