@@ -141,13 +141,18 @@ def listener_forecast(plays: DataFrame, model_path: str | None = None) -> DataFr
 
 # ------------------------------------------------------------------ genre suggestions
 
+def _long(df: DataFrame) -> DataFrame:
+    """``df`` marked as too long to broadcast: a row per song or album takes few bytes in a file, but many in memory."""
+    return df.hint("merge")
+
+
 def song_features(songs: DataFrame, credits: DataFrame, albums: DataFrame) -> DataFrame:
     """(song_id, feature) rows: album, album artist, each credited artist and language."""
     s = songs.select("song_id", "album_id", upper_name("languag").alias("lang"))
     album_artist = albums.select("album_id", _c("artist_id").alias("_aa")).distinct()
     parts = [
         s.where(_c("album_id").isNotNull()).select("song_id", F.concat(F.lit("album:"), _c("album_id")).alias("feature")),
-        s.join(album_artist, "album_id").where(_c("_aa").isNotNull())
+        s.join(_long(album_artist), "album_id").where(_c("_aa").isNotNull())
          .select("song_id", F.concat(F.lit("album_artist:"), _c("_aa")).alias("feature")),
         credits.select("song_id", F.concat(F.lit("artist:"), _c("artist_id")).alias("feature")),
         s.where(_c("lang").isNotNull()).select("song_id", F.concat(F.lit("lang:"), _c("lang")).alias("feature")),
@@ -177,20 +182,20 @@ class GenreModel:
         p = self.priors
         top = p.orderBy(_c("log_prior").desc(), _c("genre_id").asc()).limit(1).select(
             _c("genre_id").alias("_top"), _c("log_prior").alias("_top_prior"))
-        feats = features.join(targets.select("song_id"), "song_id", "left_semi")
+        feats = features.join(_long(targets.select("song_id")), "song_id", "left_semi")
         nfeat = feats.groupBy("song_id").agg(F.count(F.lit(1)).alias("_f"))
-        base = targets.select("song_id").join(nfeat, "song_id", "left").join(F.broadcast(top), how="left")
+        base = targets.select("song_id").join(_long(nfeat), "song_id", "left").join(F.broadcast(top), how="left")
         base = base.select("song_id", F.coalesce("_f", F.lit(0)).alias("_f"), "_top", "_top_prior")
         fallback = base.select("song_id", _c("_top").alias("genre_id"),
                                ((1 + _c("_f")) * _c("_top_prior")).alias("score"))
         if self.smoothing is None:
             return fallback.select("song_id", "genre_id")
         a = F.lit(float(self.smoothing))
-        evidence = (feats.join(self.counts, "feature").join(p, "genre_id")
+        evidence = (feats.join(_long(self.counts), "feature").join(F.broadcast(p), "genre_id")
                          .groupBy("song_id", "genre_id")
                          .agg(F.sum(F.log1p(_c("c") / (a * F.exp("log_prior")))).alias("_gain"),
                               F.first("log_prior").alias("log_prior")))
-        scored = (evidence.join(base.select("song_id", "_f"), "song_id")
+        scored = (evidence.join(_long(base.select("song_id", "_f")), "song_id")
                           .select("song_id", "genre_id", ((1 + _c("_f")) * _c("log_prior") + _c("_gain")).alias("score")))
         both = scored.unionByName(fallback)
         best = both.groupBy("song_id").agg(F.max_by("genre_id", F.struct("score", -_c("genre_id"))).alias("genre_id"))
@@ -219,7 +224,7 @@ def fit_genre_model(labels: DataFrame, features: DataFrame, genres: DataFrame,
     g = F.lit(genres.select(F.count_distinct("genre_id")).scalar())
     priors = (genres.select("genre_id").distinct().join(per_genre, "genre_id", "left")
                     .select("genre_id", F.log((F.coalesce("_songs", F.lit(0)) + 1) / (n + g)).alias("log_prior")))
-    counts = (features.join(labels, "song_id").groupBy("feature", "genre_id")
+    counts = (features.join(_long(labels), "song_id").groupBy("feature", "genre_id")
                       .agg(F.count(F.lit(1)).alias("c")))
     return GenreModel(smoothing, priors, counts)
 
@@ -235,16 +240,16 @@ def validation_hit_rates(model: GenreModel, check_songs: DataFrame, check_labels
     p = model.priors
     top = p.orderBy(_c("log_prior").desc(), _c("genre_id").asc()).limit(1).select(
         _c("genre_id").alias("_top"), _c("log_prior").alias("_top_prior"))
-    feats = features.join(check_songs, "song_id", "left_semi")
+    feats = features.join(_long(check_songs), "song_id", "left_semi")
     nfeat = feats.groupBy("song_id").agg(F.count(F.lit(1)).alias("_f"))
-    base = (check_songs.join(nfeat, "song_id", "left").join(F.broadcast(top), how="left")
+    base = (check_songs.join(_long(nfeat), "song_id", "left").join(F.broadcast(top), how="left")
                        .select("song_id", F.coalesce("_f", F.lit(0)).alias("_f"), "_top", "_top_prior"))
     real = [a for a in smoothings if a is not None]
     gains = [F.sum(F.log1p(_c("c") / (F.lit(float(a)) * F.exp("log_prior")))).alias(f"_g{i}")
              for i, a in enumerate(real)]
-    evidence = (feats.join(model.counts, "feature").join(p, "genre_id")
+    evidence = (feats.join(_long(model.counts), "feature").join(F.broadcast(p), "genre_id")
                      .groupBy("song_id", "genre_id").agg(F.first("log_prior").alias("log_prior"), *gains)
-                     .join(base.select("song_id", "_f"), "song_id"))
+                     .join(_long(base.select("song_id", "_f")), "song_id"))
     fallback = base.select("song_id", _c("_top").alias("genre_id"), "_f", _c("_top_prior").alias("log_prior"),
                            *[F.lit(0.0).alias(f"_g{i}") for i in range(len(real))])
     both = evidence.unionByName(fallback)
@@ -254,7 +259,7 @@ def validation_hit_rates(model: GenreModel, check_songs: DataFrame, check_labels
         *[F.max_by("genre_id", F.struct(prior_score + _c(f"_g{i}"), -_c("genre_id"))).alias(f"_pick{i}")
           for i in range(len(real))])
     labels = check_labels.groupBy("song_id").agg(F.collect_set("genre_id").alias("_tags"))
-    scored = base.select("song_id", "_top").join(picks, "song_id", "left").join(labels, "song_id", "left")
+    scored = base.select("song_id", "_top").join(_long(picks), "song_id", "left").join(_long(labels), "song_id", "left")
     hit = lambda col: F.sum(F.coalesce(F.array_contains("_tags", _c(col)), F.lit(False)).cast("int"))
     row = scored.agg(F.count(F.lit(1)).alias("n"), hit("_top").alias("_h_prior"),
                      *[hit(f"_pick{i}").alias(f"_h{i}") for i in range(len(real))]).first()
@@ -271,7 +276,7 @@ def untagged_song_genres(songs: DataFrame, tags: DataFrame, genres: DataFrame, c
     """One existing genre per song that is untagged or held out (song_id divisible by 10)."""
     valid_tags = tags.select("song_id", "genre_id").join(genres.select("genre_id").distinct(), "genre_id").distinct()
     catalogue = songs.select("song_id").distinct()
-    tagged = valid_tags.join(catalogue, "song_id", "left_semi")
+    tagged = stored(valid_tags.join(_long(catalogue), "song_id", "left_semi"), "tagged-songs")
     held = _c("song_id") % 10 == 0
     train = tagged.where(~held)
     features = cut_lineage(song_features(songs, credits, albums))
@@ -279,13 +284,14 @@ def untagged_song_genres(songs: DataFrame, tags: DataFrame, genres: DataFrame, c
     inner = _c("song_id") % 10 == 5
     fit_part, check_part = train.where(~inner), train.where(inner)
     check_songs = check_part.select("song_id").distinct()
-    rates = validation_hit_rates(fit_genre_model(fit_part, features, genres, None), check_songs, check_part,
-                                 features, SMOOTHINGS)
+    early = fit_genre_model(fit_part, features, genres, None)
+    early = GenreModel(None, stored(early.priors, "early-priors"), stored(early.counts, "early-counts"))
+    rates = validation_hit_rates(early, check_songs, check_part, features, SMOOTHINGS)
     chosen = max(SMOOTHINGS, key=lambda a: (rates[a], -SMOOTHINGS.index(a)))
     model = fit_genre_model(train, features, genres, chosen)
     if model_path:
         model.save(songs.sparkSession, model_path)
         model = GenreModel.load(songs.sparkSession, model_path)
-    targets = (catalogue.join(tagged.select("song_id").distinct(), "song_id", "left_anti")
+    targets = (catalogue.join(_long(tagged.select("song_id").distinct()), "song_id", "left_anti")
                         .unionByName(tagged.where(held).select("song_id").distinct()))
     return model.suggest(targets, features).select("song_id", _c("genre_id").cast("long"))

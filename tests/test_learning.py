@@ -68,3 +68,9 @@ def test_genre_suggestions_beat_majority_genre(spark, where):
     hits = sum(got[s] in g for s, g in held.items())
     base = sum(majority in g for g in held.values())
     assert hits >= base, (hits, base, len(held))
+
+
+def test_song_tables_are_not_broadcast(spark, capsys):
+    jobs.untagged_song_genres(spark, folder("sf0.001")).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin [song_id" in plan and "BroadcastHashJoin [song_id" not in plan
