@@ -12,14 +12,19 @@ database reads:
 
 Durations end at 838:59:59 either way, timestamps run from 1970-01-01 00:00:01
 to 2038-01-19 03:14:07.  Fractions of a second round to the nearest second.  All readers are built-in
-column expressions; an unreadable value gives NULL.
+column expressions; an unreadable value gives NULL.  Canonical text goes through
+the strict readers, which are faster and read it the same way.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from onair.functions.timecodes import read_hms, read_play_time
+
 _TIME_COLON = r"^(-?)(?:([0-9]{1,2}) )?([0-9]{1,3}):([0-9]{1,2})(?::([0-9]{1,2}))?(\.[0-9]+)?\z"
 _TIME_DAYS = r"^(-?)([0-9]{1,2}) ([0-9]{1,2})\z"
 _TIME_NUMBER = r"^(-?)([0-9]{1,7})(\.[0-9]+)?\z"
@@ -46,9 +51,12 @@ def _rounded_up(c: Column, pattern: str, i: int) -> Column:
     return F.when(F.substring(F.regexp_extract(c, pattern, i), 2, 1) >= "5", 1).otherwise(0)
 
 
-def relaxed_seconds(col, time_of_day: bool = False) -> Column:
-    """Seconds from any accepted duration form; with ``time_of_day`` from 0 to below 24 hours."""
-    c = F.trim(_c(col))
+def _apart(c: Column, read: Callable[[Column], Column]) -> Column:
+    """``read(c)`` as a function of its own; within the code of a whole query it grows too long to compile."""
+    return F.transform(F.array(c), read)[0]
+
+
+def _loose_seconds(c: Column) -> Column:
     d, h, m, s = (_group(c, _TIME_COLON, i) for i in range(2, 6))
     colon = F.when(c.rlike(_TIME_COLON) & (m < 60) & (s < 60),
                    d * 86400 + h * 3600 + m * 60 + s + _rounded_up(c, _TIME_COLON, 6))
@@ -58,7 +66,12 @@ def relaxed_seconds(col, time_of_day: bool = False) -> Column:
     nh, nm, ns = F.floor(digits / 10000), F.floor(digits / 100) % 100, digits % 100
     number = F.when(c.rlike(_TIME_NUMBER) & (nm < 60) & (ns < 60),
                     nh * 3600 + nm * 60 + ns + _rounded_up(c, _TIME_NUMBER, 3))
-    secs = (F.coalesce(colon, days, number) * F.when(c.startswith("-"), -1).otherwise(1)).cast("int")
+    return (F.coalesce(colon, days, number) * F.when(c.startswith("-"), -1).otherwise(1)).cast("int")
+
+
+def relaxed_seconds(col, time_of_day: bool = False) -> Column:
+    """Seconds from any accepted duration form; with ``time_of_day`` from 0 to below 24 hours."""
+    secs = F.coalesce(read_hms(col), _apart(F.trim(_c(col)), _loose_seconds))
     return F.when(secs.between(0, 86399) if time_of_day else F.abs(secs) <= LONGEST, secs)
 
 
@@ -73,6 +86,6 @@ def _timestamp(c: Column, pattern: str) -> Column:
 
 def relaxed_timestamp(col) -> Column:
     """Timestamp (session time zone, UTC in the jobs) from any accepted date-time form."""
-    c = F.trim(_c(col))
-    read = F.coalesce(_timestamp(c, _TS_DELIMITED), _timestamp(c, _TS_COMPACT))
+    loose = _apart(F.trim(_c(col)), lambda c: F.coalesce(_timestamp(c, _TS_DELIMITED), _timestamp(c, _TS_COMPACT)))
+    read = F.coalesce(read_play_time(col), loose)
     return F.when(F.unix_seconds(read).between(1, LATEST), read)

@@ -6,7 +6,9 @@ import datetime as dt
 
 import pytest
 
+from onair import jobs
 from onair.functions.relaxed import relaxed_seconds, relaxed_timestamp
+from tests.conftest import folder
 
 DURATIONS = [
     ("00:03:35", 215), ("3:35", 3 * 3600 + 35 * 60), ("3:05:07", 3 * 3600 + 5 * 60 + 7),
@@ -75,3 +77,11 @@ def test_values_beyond_what_the_source_stores_are_unreadable(spark):
     row = spark.createDataFrame([("838:59:59", "839:00:00", "-839:00", "2038-01-19 03:14:07", "2038-01-19 03:14:08", "1969-12-31 10:00")], "a string, b string, c string, d string, e string, f string")
     found = row.select(*[relaxed_seconds(c) for c in "abc"], *[relaxed_timestamp(c) for c in "def"]).first()
     assert found[0] == 3020399 and found[3] is not None and [found[i] for i in (1, 2, 4, 5)] == [None] * 4
+
+
+def test_the_whole_query_compiles(spark):
+    spark.conf.set("spark.sql.codegen.fallback", "false")
+    try:
+        jobs.relaxed_time_reading(spark, folder("sf0.001")).write.format("noop").mode("overwrite").save()
+    finally:
+        spark.conf.unset("spark.sql.codegen.fallback")
