@@ -25,8 +25,9 @@ def load_time() -> _dt.datetime:
 
 
 def audit_rows(inserted: DataFrame, key: str, id_col: str, who: str | None = None,
-               at: _dt.datetime | None = None, order: list[str] | None = None, start=0) -> DataFrame:
-    """Columns ``id_col``, ``key``, ``who``, ``when``; ids start+1..start+n in insertion order.
+               at: _dt.datetime | None = None, order: list[str] | None = None, start=0,
+               keep: tuple[str, ...] = ()) -> DataFrame:
+    """Columns ``id_col``, ``key``, ``who``, ``when`` and those to ``keep``; ids start+1..start+n in insertion order.
 
     ``order`` names the columns of the insertion order (ascending, NULL
     first); it defaults to ``key``.  Repeated rows each get an id.
@@ -35,11 +36,11 @@ def audit_rows(inserted: DataFrame, key: str, id_col: str, who: str | None = Non
     who = who if who is not None else loading_user(spark)
     at = at if at is not None else load_time()
     order = order or [key]
-    cols = list(dict.fromkeys(order + [key]))
+    cols = list(dict.fromkeys([*order, key, *keep]))
     numbered = dense_number(inserted.select(*cols), [F.col(c).asc_nulls_first() for c in order],
                             id_col, start=start)
     return numbered.select(id_col, key, F.lit(who).alias("who"),
-                           F.lit(at).cast("timestamp").alias("when"))
+                           F.lit(at).cast("timestamp").alias("when"), *keep)
 
 
 def reconcile(stored: DataFrame, audit: DataFrame, key: str) -> DataFrame:

@@ -33,13 +33,24 @@ def current_plays(store: Store, before: int | None = None) -> DataFrame:
     return latest.select(PLAY_KEY, "play.*")
 
 
-def _judged(plays: DataFrame, songs: DataFrame, shows: DataFrame) -> DataFrame:
-    """Each row with its ``load_id`` and, if it does not count, its ``outcome``: rejected or superseded."""
+def _judged(plays: DataFrame, known: DataFrame, songs: DataFrame, shows: DataFrame) -> DataFrame:
+    """Each row of ``plays`` with its ``outcome``, given the ``known`` versions of these plays.
+
+    The rows of a play are brought together once; both windows work on them there.
+    """
     rows = with_broken_rules(plays, known_ids(songs, "song_id", "_song"), known_ids(shows, "show_id", "_show"))
+    earlier = known.withColumnsRenamed({"start_time": "_start", "end_time": "_end"}).withColumn("rules", F.array().cast("array<string>"))
+    rows = rows.select(*plays.columns, "_start", "_end", "rules").unionByName(earlier, allowMissingColumns=True).repartition(PLAY_KEY)
+
     sound = F.size("rules") == 0
     best = Window.partitionBy(PLAY_KEY, "load_id", sound).orderBy(
         F.col("received_at").desc(), F.col("num_of_listeners").desc_nulls_last(), *tie_break(plays))
-    return rows.withColumn("outcome", F.when(~sound, "rejected").when(F.row_number().over(best) > 1, "superseded"))
+    rows = rows.withColumn("outcome", F.when(~sound, "rejected").when(F.row_number().over(best) > 1, "superseded"))
+
+    play = F.struct("song_id", "show_id", "num_of_listeners", "_start", "_end")
+    before = F.lag(play).over(Window.partitionBy(PLAY_KEY, F.col("outcome").isNull()).orderBy(F.col("load_id").asc_nulls_first()))
+    merged = F.when(before.isNull(), "inserted").when(before == play, "unchanged").otherwise("updated")
+    return rows.withColumn("outcome", F.coalesce("outcome", merged)).where("load_id is not null")
 
 
 def merge_deliveries(store: Store, plays: DataFrame, songs: DataFrame, shows: DataFrame, who: str | None = None,
@@ -58,25 +69,16 @@ def merge_deliveries(store: Store, plays: DataFrame, songs: DataFrame, shows: Da
     """
     dated = plays.where("received_at is not null").withColumn("load_id", F.unix_date(F.to_date("received_at")).cast("long"))
     first = dated.agg(F.min("load_id")).first()[0]
-    judged = stored(_judged(dated, songs, shows), "judged-plays")
-
-    typed = (judged.where("outcome is null").withColumn("start_time", F.col("_start")).withColumn("end_time", F.col("_end"))
-                   .select("load_id", PLAY_KEY, "received_at", F.struct(*FIGURES).alias("play")))
-    known = current_plays(store, before=first or 0).join(typed.select(PLAY_KEY).distinct(), PLAY_KEY, "left_semi")
-    known = known.select(F.lit(None).cast("long").alias("load_id"), PLAY_KEY, F.lit(None).cast("timestamp").alias("received_at"),
-                         F.struct(*FIGURES).alias("play"))
-    before = F.lag("play").over(Window.partitionBy(PLAY_KEY).orderBy(F.col("load_id").asc_nulls_first()))
-    outcome = F.when(before.isNull(), "inserted").when(before == F.col("play"), "unchanged").otherwise("updated")
-    merged = stored(known.unionByName(typed).withColumn("outcome", outcome).where("load_id is not null")
-                         .select("load_id", PLAY_KEY, "received_at", "play.*", "outcome"), "merged-plays")
-
-    store.write_each("dailysongs", merged.where("outcome <> 'unchanged'"))
+    known = current_plays(store, before=first or 0).join(dated.select(PLAY_KEY).distinct(), PLAY_KEY, "left_semi")
+    judged = stored(_judged(dated, known, songs, shows), "judged-plays")
+
+    changed = judged.where("outcome in ('inserted', 'updated')")
+    store.write_each("dailysongs", changed.withColumn("start_time", F.col("_start")).withColumn("end_time", F.col("_end")))
     store.write_each("dailysongs_quarantine", judged.where("outcome = 'rejected'"))
-    added = merged.where("outcome = 'inserted'")
+    added = judged.where("outcome = 'inserted'")
     last = store.read("dailysongs_audit", with_load_id=True).where(F.col("load_id") < (first or 0)).agg(F.max("dailysongs_audit_id")).first()[0]
-    audit = audit_rows(added, PLAY_KEY, "dailysongs_audit_id", who=who, at=at, order=INSERT_ORDER["dailysongs"], start=last or 0)
-    store.write_each("dailysongs_audit", audit.join(added.select(PLAY_KEY, "load_id"), PLAY_KEY))
+    store.write_each("dailysongs_audit", audit_rows(added, PLAY_KEY, "dailysongs_audit_id", who=who, at=at, order=INSERT_ORDER["dailysongs"],
+                                                    start=last or 0, keep=("load_id",)))
 
-    outcomes = judged.where("outcome is not null").select("load_id", "outcome").unionByName(merged.select("load_id", "outcome"))
-    return (outcomes.groupBy(F.date_from_unix_date(F.col("load_id").cast("int")).alias("delivery_date"))
-                    .agg(F.count(F.lit(1)).alias("delivered"), *[F.count_if(F.col("outcome") == o).alias(o) for o in OUTCOMES]))
+    return (judged.groupBy(F.date_from_unix_date(F.col("load_id").cast("int")).alias("delivery_date"))
+                  .agg(F.count(F.lit(1)).alias("delivered"), *[F.count_if(F.col("outcome") == o).alias(o) for o in OUTCOMES]))
