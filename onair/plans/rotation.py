@@ -6,12 +6,12 @@ import datetime as _dt
 from functools import reduce
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from onair.functions import read_play_time
 from onair.operators.dedupe import latest_delivery
-from onair.session import stored
+from onair.session import kept_together, stored
 
 #: Sketches of 2**14 registers: a standard error of 0.8 %, whatever is merged.
 SKETCH_BITS = 14
@@ -88,17 +88,21 @@ def _hour_solver(slots: DataFrame) -> np.ndarray:
     return np.linalg.pinv(table, rcond=1e-10)
 
 
-def _slot_effects(sums: DataFrame, solver: np.ndarray) -> DataFrame:
-    """The least-squares ``slot`` effect per ``show_id`` and ``hour`` for the ``total`` of values over its ``plays``."""
-    sums = stored(sums, "slot-sums")
-    show = Window.partitionBy("show_id")
-    mean = F.sum("total").over(show) / F.sum("plays").over(show)
-    right = np.zeros(24)
-    for r in sums.select("hour", (F.col("total") - F.col("plays") * mean).alias("rest")).groupBy("hour").agg(F.sum("rest").alias("rest")).collect():
-        right[r.hour] = r.rest
-    hour = F.array(*[F.lit(float(h)) for h in solver @ right])[F.col("hour")]
-    return (sums.withColumn("total", F.col("total") - F.col("plays") * hour)
-                .select("show_id", "hour", (mean + hour).alias("slot")))
+def _hours(values: np.ndarray) -> Column:
+    return F.array(*[F.lit(float(v)) for v in values])
+
+
+def _unexplained(cells: DataFrame, value: Column) -> tuple[DataFrame, np.ndarray]:
+    """What the songs leave of ``value``, a total per cell: ``rest`` per ``show_id``, and its sums for the 24 hours."""
+    song = Window.partitionBy("song_id")
+    valued = cells.select("song_id", "show_id", "hour", "plays", value.alias("value"))
+    rest = F.col("value") - F.col("plays") * F.sum("value").over(song) / (F.sum("plays").over(song) + 1)
+    sums = stored(valued.withColumn("rest", rest).groupingSets([[F.col("show_id")], [F.col("hour")]], "show_id", "hour")
+                        .agg(F.sum("rest").alias("rest")), "slot-sums")
+    hours = np.zeros(24)
+    for r in sums.where("show_id is null").collect():
+        hours[r.hour] = r.rest
+    return sums.where("show_id is not null").select("show_id", "rest"), hours
 
 
 def song_pull(plays: DataFrame, accuracy: float = 1e-7) -> DataFrame:
@@ -106,34 +110,44 @@ def song_pull(plays: DataFrame, accuracy: float = 1e-7) -> DataFrame:
 
     The logarithm of a play's audience is taken as the sum of effects of its
     song, show and hour.  Least squares finds them, with the squares of the
-    song effects added, so that a song played once claims little.  Slots are
-    fitted exactly for given songs, and conjugate gradients find the songs:
-    each step joins the plays, counted by song and slot, with one number per
-    song and one per slot.  Steps end when a song is off its own equation by
-    ``accuracy`` on average.
+    song effects added, so that a song played once claims little.  Songs are
+    fitted exactly for given shows and hours, and conjugate gradients find
+    those.  The plays, counted by song and slot, are kept together by song:
+    each step reads them where they lie and moves only sums per show and hour.
+    Steps end when a play's slot is off by ``accuracy`` on average.
     """
     start = read_play_time("start_time")
-    heard = (latest_delivery(plays).where("num_of_listeners > 0")
+    heard = (latest_delivery(plays.drop("end_time")).where("num_of_listeners > 0")
              .select("song_id", "show_id", F.hour(start).alias("hour"), F.ln("num_of_listeners").alias("y")).dropna())
-    cells = stored(heard.groupBy("song_id", "show_id", "hour").agg(F.count(F.lit(1)).alias("plays"), F.sum("y").alias("y")), "cells")
-    slots = cells.groupBy("show_id", "hour").agg(F.sum("plays").alias("plays"), F.sum("y").alias("total"))
+    cells = kept_together(heard.groupBy("song_id", "show_id", "hour").agg(F.count(F.lit(1)).alias("plays"), F.sum("y").alias("y")), "song_id")
+    slots = stored(cells.groupBy("show_id", "hour").agg(F.sum("plays").alias("plays")), "slots")
     solver = _hour_solver(slots)
-
-    explained = F.col("plays") * F.col("slot")
-    first = (cells.join(_slot_effects(slots, solver), ["show_id", "hour"]).groupBy("song_id")
-                  .agg(F.sum("plays").alias("plays"), (F.sum(F.col("y") - explained) / (F.sum("plays") + 1)).alias("off")))
-    songs = stored(first.select("song_id", "plays", F.lit(0.0).alias("effect"), "off", F.col("off").alias("way")), "songs")
-    weight = F.col("plays") + 1
-    size, off = songs.select(F.sum(weight), F.sum(weight * F.col("off") ** 2)).first()
-    while size and off > size * accuracy ** 2:
-        sums = cells.join(songs.select("song_id", "way"), "song_id").groupBy("show_id", "hour").agg(
-            F.sum("plays").alias("plays"), F.sum(F.col("plays") * F.col("way")).alias("total"))
-        taken = (cells.join(_slot_effects(sums, solver), ["show_id", "hour"]).groupBy("song_id").agg(F.sum(explained).alias("taken")))
-        change = F.col("way") - F.col("taken") / weight
-        songs = stored(songs.join(taken, "song_id").withColumn("change", change).drop("taken"), "songs")
-        step = off / songs.select(F.sum(weight * F.col("way") * F.col("change"))).first()[0]
-        left = F.col("off") - step * F.col("change")
-        before, off = off, songs.select(F.sum(weight * left ** 2)).first()[0]
-        songs = songs.select("song_id", "plays", (F.col("effect") + step * F.col("way")).alias("effect"), left.alias("off"),
-                             (left + off / before * F.col("way")).alias("way"))
-    return songs.select("song_id", "plays", F.exp("effect").alias("pull"))
+    total = slots.agg(F.sum("plays")).first()[0] or 0
+
+    by_hour = F.array(*[F.sum(F.when(F.col("hour") == h, F.col("plays")).otherwise(0)) for h in range(24)])
+    rest, hour_off = _unexplained(cells, F.col("y"))
+    shows = (slots.groupBy("show_id").agg(F.sum("plays").alias("plays"), by_hour.alias("hours")).join(rest, "show_id")
+                  .select("show_id", "plays", "hours", F.col("rest").alias("off"), F.lit(0.0).alias("effect"), F.lit(0.0).alias("way")))
+    hour_effect, hour_way, before = np.zeros(24), np.zeros(24), None
+    while True:
+        shows = stored(shows, "shows")
+        shared = shows.select(*[F.coalesce(F.sum(F.col("hours")[h] * F.col("off") / F.col("plays")), F.lit(0.0)) for h in range(24)]).first()
+        hour_fit = solver @ (hour_off - np.array(shared))
+        fit = (F.col("off") - sum(F.col("hours")[h] * float(hour_fit[h]) for h in range(24))) / F.col("plays")
+        off = (shows.select(F.sum(F.col("off") * fit)).first()[0] or 0.0) + hour_off @ hour_fit
+        if off <= total * accuracy ** 2:
+            break
+        turn = off / before if before else 0.0
+        shows = stored(shows.withColumn("way", fit + turn * F.col("way")), "shows")
+        hour_way, before = hour_fit + turn * hour_way, off
+        slot = F.col("way") + _hours(hour_way)[F.col("hour")]
+        rest, hour_rest = _unexplained(cells.join(shows.select("show_id", "way"), "show_id"), F.col("plays") * slot)
+        shows = shows.join(rest, "show_id")
+        step = float(off / (shows.select(F.sum(F.col("way") * F.col("rest"))).first()[0] + hour_way @ hour_rest))
+        shows = shows.select("show_id", "plays", "hours", (F.col("off") - step * F.col("rest")).alias("off"),
+                             (F.col("effect") + step * F.col("way")).alias("effect"), "way")
+        hour_off, hour_effect = hour_off - step * hour_rest, hour_effect + step * hour_way
+
+    slot = F.col("effect") + _hours(hour_effect)[F.col("hour")]
+    pull = F.exp(F.sum(F.col("y") - F.col("plays") * slot) / (F.sum("plays") + 1))
+    return cells.join(shows.select("show_id", "effect"), "show_id").groupBy("song_id").agg(F.sum("plays").alias("plays"), pull.alias("pull"))

@@ -15,6 +15,7 @@ from onair import jobs
 from onair.functions import read_play_time
 from onair.operators.dedupe import latest_delivery
 from onair.plans import rotation
+from onair.session import kept_together
 from onair.sources.schemas import RAW
 from onair.sources.tables import read_raw
 from tests.conftest import folder
@@ -138,3 +139,10 @@ def test_pull_when_shows_keep_their_own_hours(spark):
     assert {r.song_id: r.pull for r in got.collect()} == {s: pytest.approx(p, rel=1e-4) for s, p in pulls(plays).items()}
     assert got.agg(F.sum("plays")).first()[0] == 300
     assert rotation.song_pull(plays.limit(0)).collect() == []
+
+
+def test_rows_kept_together_are_not_moved_again(spark):
+    rows = kept_together(spark.range(1000).selectExpr("id % 7 AS song_id", "id"), "song_id")
+    sums = rows.groupBy("song_id").agg(F.sum("id").alias("total"))
+    assert "Exchange" not in sums._jdf.queryExecution().toString()
+    assert {r.song_id: r.total for r in sums.collect()} == {k: sum(range(k, 1000, 7)) for k in range(7)}
