@@ -5,7 +5,7 @@ unique or foreign keys, so each rule is a DataFrame operator that returns the
 violating rows.  Row rules are plain column predicates, evaluated together in
 one projection; a rule is broken only when its failing condition is *true*,
 so NULL passes every rule except ``not_null``.  Key rules aggregate first
-(map-side combine absorbs hot keys) and join back only the offending keys.
+(map-side combine absorbs hot keys) and give out only the offending keys.
 """
 
 from __future__ import annotations
@@ -68,9 +68,9 @@ def rows_with_repeated_key(batch: DataFrame, keys: list[str], stored: DataFrame
     """The key of every batch row whose key repeats in the batch or is already stored.
 
     Batch and stored keys are counted together in one aggregation (combined
-    map-side, so a hot key costs one row per task before the shuffle); the
-    batch keys are then semi-joined to the offending keys, a join whose hot
-    keys AQE splits across tasks.  NULL keys never match.
+    map-side, so a hot key costs one row per task before the shuffle).  A key
+    is then given out as often as it was counted, a thousand times a step, so
+    the batch is neither sorted nor joined.  NULL keys never match.
     """
     mine = batch.select(*keys, F.lit(1).alias("_b"))
     if stored is not None:
@@ -80,8 +80,9 @@ def rows_with_repeated_key(batch: DataFrame, keys: list[str], stored: DataFrame
         no_null = no_null & F.col(k).isNotNull()
     counted = (mine.where(no_null)
                    .groupBy(*keys).agg(F.sum("_b").alias("_n"), F.count(F.lit(1)).alias("_all")))
-    bad = counted.where((F.col("_n") > 0) & (F.col("_all") > 1)).select(*keys)
-    return batch.select(*keys).join(bad, keys, "left_semi")
+    bad = counted.where((F.col("_n") > 0) & (F.col("_all") > 1))
+    steps = bad.select(*keys, "_n", F.explode(F.expr("sequence(0L, _n - 1, 1000L)")).alias("_from"))
+    return steps.select(*keys, F.explode(F.expr("array_repeat(1, int(least(1000, _n - _from)))")).alias("_row")).select(*keys)
 
 
 def missing_references(child: DataFrame, column: str, parent_keys: DataFrame, parent_column: str) -> DataFrame:
