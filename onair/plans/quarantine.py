@@ -73,9 +73,11 @@ def load_sound_rows(store: Store, table: str, batch: DataFrame, load_id: int, wh
     if table in PAIR:
         same &= F.col(PAIR[table]).eqNullSafe(F.col("row_key2"))
 
-    held = rows.join(reasons, same)
+    # The rows are matched with their reasons once; both writes and the audit read the result.
+    judged = stored(rows.join(reasons, same, "left").select(*rows.columns, "rules", "orphaned"), f"{table}-judged")
+    held = judged.where("rules is not null")
     store.write(f"{table}_quarantine", held, load_id)
-    sound = conform.typed(table, rows.join(reasons, same, "left_anti"))
+    sound = conform.typed(table, judged.where("rules is null").select(*rows.columns))
     store.write(table, known_favourites(sound) if table == "artists" else sound, load_id)
     if table in AUDITED:
         write_audit(store, table, sound, load_id, who, at, INSERT_ORDER.get(table))
