@@ -27,7 +27,7 @@ from onair.operators.rules import (
 )
 from onair.plans import conform
 from onair.plans.audit import audit_rows
-from onair.session import cut_lineage
+from onair.session import cut_lineage, small_tasks
 from onair.sources.schemas import AUDITED, KEY, LOAD_ORDER, RAW, STORED, VIOLATION
 from onair.sources.store import Store
 
@@ -332,7 +332,8 @@ def load_batch(store: Store, table: str, batch: DataFrame, load_id: int, who: st
     batch = completed(table, batch, stored[table])
     for p in PARENTS[table]:
         stored[p] = parents[p] if parents and p in parents else store.read(p)
-    found = cut_lineage(violations(table, batch, stored))
+    with small_tasks(spark):
+        found = cut_lineage(violations(table, batch, stored))
     counts = count_by_rule(found)
     batch_rows = batch.count()
     if counts:
@@ -378,5 +379,6 @@ def reject_summary(tables: Mapping[str, DataFrame]) -> DataFrame:
         for p in PARENTS[table]:
             stored[p] = conform.typed(p, tables[p])
         parts.append(violations(table, batch, stored).select(F.lit(table).alias("table_name"), "rule"))
-    return (_union(parts).groupBy("table_name", "rule")
-                         .agg(F.count(F.lit(1)).alias("violations")))
+    with small_tasks(spark):
+        return cut_lineage(_union(parts).groupBy("table_name", "rule")
+                                        .agg(F.count(F.lit(1)).alias("violations")))

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from onair.operators.dedupe import latest_delivery
 from onair.plans import conform
 from onair.plans.loads import INSERT_ORDER, PARENTS, violations, write_audit
-from onair.session import stored
+from onair.session import small_tasks, stored
 from onair.sources.schemas import AUDITED, KEY, LOAD_ORDER
 from onair.sources.store import Store
 
@@ -68,7 +68,8 @@ def load_sound_rows(store: Store, table: str, batch: DataFrame, load_id: int, wh
     reason = F.concat_ws(": ", "rule", "column_name")
     reasons = (found.groupBy("row_key", "row_key2")
                     .agg(F.array_sort(F.collect_set(reason)).alias("rules"), F.bool_and(F.col("rule") == REFERENCE).alias("orphaned")))
-    reasons = stored(reasons, f"{table}-reasons")
+    with small_tasks(batch.sparkSession):
+        reasons = stored(reasons, f"{table}-reasons")
     same = F.col(KEY[table]).eqNullSafe(F.col("row_key"))
     if table in PAIR:
         same &= F.col(PAIR[table]).eqNullSafe(F.col("row_key2"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from onair import jobs
+from onair import jobs, session
 from onair.functions.timecodes import read_hms, read_money
 from onair.plans import loads
 from onair.session import scratch_path
@@ -59,3 +59,13 @@ def test_loads_without_key_or_optional_columns_number_their_rows(spark):
         (i, n, 180, None) for i, n in enumerate("CABED", 1)]
     audit = store.read("songs_audit").orderBy("songs_audit_id").collect()
     assert [(r.songs_audit_id, r.song_id) for r in audit] == [(i, i) for i in range(1, 6)]
+
+
+def test_batches_are_checked_in_small_tasks(spark, monkeypatch):
+    monkeypatch.setattr(session, "SMALL_TASKS", {"spark.sql.files.maxPartitionBytes": 20_000}, raising=False)
+    path, before = scratch_path(spark, "genres"), spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.range(200_000).selectExpr("id genre_id", "string(null) genre_name").coalesce(1).write.parquet(path)
+    result = loads.load_batch(Store(spark, scratch_path(spark, "small")), "genres", spark.read.parquet(path), load_id=1, raise_on_reject=False)
+    assert result.counts == {"not_null": 200_000}
+    assert result.violations.rdd.getNumPartitions() > 20
+    assert spark.conf.get("spark.sql.files.maxPartitionBytes") == before
