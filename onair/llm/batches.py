@@ -35,6 +35,11 @@ def filled(texts: pa.Array) -> pa.Array:
     return pc.fill_null(texts, "")
 
 
+def release_memory() -> None:
+    """Give back what Arrow keeps of freed memory, since Python workers live on between tasks beside Spark's own heap."""
+    pa.default_memory_pool().release_unused()
+
+
 def slices(texts: pa.Array, most: int = SLICE_BYTES) -> Iterator[tuple[int, int]]:
     """Ranges of consecutive rows that hold ``most`` bytes of text at most, or one row."""
     ends = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False).astype(np.int64))

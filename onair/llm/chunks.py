@@ -20,7 +20,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from onair.llm.batches import filled, slices
+from onair.llm.batches import filled, release_memory, slices
 
 TABLE_CHUNKS = 500_000
 WORDS_PER_LINE = 200
@@ -42,6 +42,7 @@ class ChunkTable:
     def forget(self) -> None:
         """Free the memory of all chunks; the tokenizer stays loaded."""
         self._recent, self._older = {}, {}
+        release_memory()
 
     def ids_of(self, chunks: list[str]) -> list[bytes]:
         """The ids of each of these distinct chunks."""
@@ -135,6 +136,7 @@ def encode_words(texts: pa.Array, table: ChunkTable, end_id: int):
     texts = filled(texts)
     for lo, hi in slices(texts):
         ids, offsets = table.encode(pc.ascii_split_whitespace(texts.slice(lo, hi - lo)), word_parts)
+        release_memory()
         yield lo, np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
 
 

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from types import SimpleNamespace
+
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 
 from onair.llm import language_id, merkle, nearest, quality
-from onair.llm.chunks import read_model
+from onair.llm.chunks import ChunkTable, encode_words, packed, read_model
 from onair.llm.nearest import largest_inner_products
 from onair.llm.packing import binary_lengths, pack
 from onair.llm.pieces import decode_pieces, encode_pieces
@@ -211,3 +214,13 @@ def test_quality_sees_words_and_repetition_and_not_only_their_shape(spark):
     for kind in set(kinds):
         right = [(r.quality_score > 0.5) == bool(r.quality) for r in held if kinds[r.doc_id % 6] == kind]
         assert np.mean(right) > 0.95, kind
+
+
+def test_encoding_gives_memory_back_after_each_slice_and_at_the_end(monkeypatch):
+    given_back = []
+    monkeypatch.setattr(pa, "default_memory_pool", lambda: SimpleNamespace(release_unused=lambda: given_back.append(1)))
+    table = ChunkTable(lambda words: packed([[len(w)] if w else [] for w in words]))
+    assert [ids.tolist() for _, ids, _ in encode_words(pa.array(["one three", None]), table, 0)] == [[3, 5, 0, 0]]
+    assert len(given_back) == 1
+    table.forget()
+    assert len(given_back) == 2
